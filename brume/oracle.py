@@ -1,0 +1,8 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each entry is a query over views named after the project's tables
+(``locations``, ``raw_payloads``, ``weather_lake``, ``load_runs``).  The
+tests run them in DuckDB and compare with the Spark jobs.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
