@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from brume.functions.dates import feed_window
 from brume.functions.instants import utc_day
 from brume.functions.text import slug
-from brume.operators.snapshots import SNAPSHOT_KEY, STATUS_NO_DAILY, STATUS_NO_DAYS, with_status
+from brume.operators.merge import MERGE_RUN_BATCH_SQL
+from brume.operators.snapshots import (
+    CURRENT_SNAPSHOTS_SQL,
+    SNAPSHOT_KEY,
+    STATUS_NO_DAILY,
+    STATUS_NO_DAYS,
+    with_status,
+)
 from brume.schemas import ARCHIVE, FEEDS, FORECAST, MEASURES, REQUEST_DAILY, REQUEST_TIMEZONE
 from brume.sources.registry import check_no_collisions, fetchable
 
@@ -175,3 +182,96 @@ def lake_changes(lake: DataFrame, batch: DataFrame) -> DataFrame:
         same = same & F.col(c).eqNullSafe(F.col("l.l_" + c))
     change = F.when(lake_rows == 0, F.lit("insert")).when((lake_rows == 1) & same, F.lit("same")).otherwise(F.lit("update"))
     return j.select("date", "city", change.alias("change"), lake_rows.alias("lake_rows"), "source", *m)
+
+
+# Reference SQL (DuckDB) for the audits.  Slugs: lower case, spaces to '_'.
+
+REQUEST_FANOUT_SQL = """
+SELECT f.source, DATE '2024-02-10' AS run_date, replace(lower(city), ' ', '_') AS city,
+       lat AS latitude, lon AS longitude,
+       CAST(DATE '2024-02-10' + f.s AS DATE) AS start_date, CAST(DATE '2024-02-10' + f.e AS DATE) AS end_date,
+       'temperature_2m_max,temperature_2m_min,precipitation_sum' AS daily, 'Europe/Paris' AS timezone
+FROM locations, (VALUES ('archive', -30, -1), ('forecast', 0, 7)) f(source, s, e)
+WHERE lat IS NOT NULL AND lon IS NOT NULL
+"""
+
+MISSING_PAYLOADS_SQL = """
+WITH reg AS (SELECT replace(lower(city), ' ', '_') AS city FROM locations WHERE lat IS NOT NULL AND lon IS NOT NULL),
+exp AS (
+  SELECT s.source, r.run_date, reg.city
+  FROM reg, (SELECT DISTINCT run_date FROM raw_payloads) r, (VALUES ('archive'), ('forecast')) s(source)
+)
+SELECT * FROM exp
+WHERE NOT EXISTS (SELECT 1 FROM raw_payloads p WHERE p.source = exp.source AND p.run_date = exp.run_date AND p.city = exp.city)
+"""
+
+RUN_AUDIT_SQL = f"""
+WITH cur AS ({CURRENT_SNAPSHOTS_SQL}),
+st AS (
+  SELECT source, run_date, city,
+    CASE WHEN json_type(payload, '$.daily') IS DISTINCT FROM 'OBJECT' OR json_keys(payload, '$.daily') = [] THEN 'no_daily'
+         WHEN coalesce(json_array_length(payload, '$.daily.time'), 0) = 0 THEN 'no_days' ELSE 'ok' END AS status,
+    coalesce(json_array_length(payload, '$.daily.time'), 0) AS n
+  FROM cur
+),
+grid AS (SELECT run_date, s.source FROM (SELECT DISTINCT run_date FROM raw_payloads), (VALUES ('archive'), ('forecast')) s(source)),
+slugs AS (SELECT DISTINCT replace(lower(city), ' ', '_') AS city FROM locations)
+SELECT g.source, g.run_date,
+  (SELECT count(*) FROM locations WHERE lat IS NOT NULL AND lon IS NOT NULL) AS expected,
+  (SELECT count(*) FROM raw_payloads p WHERE p.source = g.source AND p.run_date = g.run_date) AS landed_lines,
+  (SELECT count(DISTINCT city) FROM raw_payloads p WHERE p.source = g.source AND p.run_date = g.run_date) AS cities,
+  (SELECT count(DISTINCT city) FROM raw_payloads p WHERE p.source = g.source AND p.run_date = g.run_date
+      AND city NOT IN (SELECT city FROM slugs)) AS unknown_cities,
+  (SELECT count(*) FROM st WHERE st.source = g.source AND st.run_date = g.run_date AND status = 'no_daily') AS rejected,
+  (SELECT count(*) FROM st WHERE st.source = g.source AND st.run_date = g.run_date AND status = 'no_days') AS empty,
+  (SELECT coalesce(sum(n), 0) FROM st WHERE st.source = g.source AND st.run_date = g.run_date AND status = 'ok') AS day_rows,
+  (SELECT count(*) FROM raw_payloads p WHERE p.source = g.source AND p.run_date = g.run_date
+      AND CAST(timezone('UTC', p.fetched_at) AS DATE) > p.run_date) AS late_lines
+FROM grid g
+"""
+
+ORPHAN_CITIES_SQL = """
+WITH slugs AS (SELECT DISTINCT replace(lower(city), ' ', '_') AS city FROM locations),
+l AS (SELECT city, count(*) AS lake_rows, max(date) AS last_lake_date FROM weather_lake GROUP BY city),
+r AS (SELECT city, count(*) AS raw_rows, max(run_date) AS last_run_date FROM raw_payloads GROUP BY city)
+SELECT coalesce(l.city, r.city) AS city, coalesce(lake_rows, 0) AS lake_rows, last_lake_date,
+       coalesce(raw_rows, 0) AS raw_rows, last_run_date
+FROM l FULL OUTER JOIN r ON l.city = r.city
+WHERE coalesce(l.city, r.city) NOT IN (SELECT city FROM slugs)
+"""
+
+EXTRA_VARIABLES_SQL = f"""
+WITH cur AS ({CURRENT_SNAPSHOTS_SQL}),
+k AS (
+  SELECT unnest(list_distinct(json_keys(payload, '$.daily'))) AS variable FROM cur
+  WHERE json_type(payload, '$.daily') = 'OBJECT'
+)
+SELECT variable, count(*) AS n_documents,
+       variable IN ('temperature_2m_max', 'temperature_2m_min', 'precipitation_sum') AS required
+FROM k WHERE variable <> 'time' GROUP BY variable
+"""
+
+PARTITION_GRID_SQL = f"""
+WITH batch AS ({MERGE_RUN_BATCH_SQL})
+SELECT DISTINCT l.date, l.city,
+  EXISTS (SELECT 1 FROM batch b WHERE b.date = l.date AND b.city = l.city) AS in_batch
+FROM weather_lake l
+WHERE l.date IN (SELECT date FROM batch) AND l.city IN (SELECT city FROM batch)
+"""
+
+LAKE_CHANGES_FOR_RUN_SQL = f"""
+WITH batch AS ({MERGE_RUN_BATCH_SQL}),
+k AS (
+  SELECT b.date, b.city, count(l.city) AS lake_rows,
+    bool_or(l.source IS NOT DISTINCT FROM b.source
+            AND l.temperature_2m_max IS NOT DISTINCT FROM b.temperature_2m_max
+            AND l.temperature_2m_min IS NOT DISTINCT FROM b.temperature_2m_min
+            AND l.precipitation_sum IS NOT DISTINCT FROM b.precipitation_sum) AS eq
+  FROM batch b LEFT JOIN weather_lake l ON l.date = b.date AND l.city = b.city
+  GROUP BY b.date, b.city
+)
+SELECT b.date, b.city,
+  CASE WHEN k.lake_rows = 0 THEN 'insert' WHEN k.lake_rows = 1 AND k.eq THEN 'same' ELSE 'update' END AS change,
+  k.lake_rows, b.source, b.temperature_2m_max, b.temperature_2m_min, b.precipitation_sum
+FROM batch b JOIN k USING (date, city)
+"""

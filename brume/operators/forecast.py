@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from brume.operators.reports import MEASURE_SCALE
+from brume.operators.snapshots import UNNESTED_DAYS_SQL as _DAYS
 from brume.schemas import MEASURES
 
 M = list(MEASURES)
@@ -138,3 +139,82 @@ def bias_correction(days: DataFrame, min_pairs: int = 3) -> DataFrame:
     )
     rmse = resid.groupBy("city").agg(F.sqrt(F.avg(F.col("_e") * F.col("_e"))).alias("rmse"))
     return fit.join(rmse, "city").select("city", "n", "slope", "intercept", "rmse")
+
+
+
+
+# Reference SQL (DuckDB) for forecast skill.  Differences are taken on decimals.
+_VALUES_SQL = f"""
+days AS ({_DAYS}),
+fv AS (
+  SELECT run_date, city, date, arg_min_null(temperature_2m_max, position) AS f
+  FROM days WHERE source = 'forecast' GROUP BY run_date, city, date
+),
+ov AS (
+  SELECT city, date, arg_min_null(temperature_2m_max, struct_pack(r := -(run_date - DATE '1970-01-01'), p := position)) AS o
+  FROM days WHERE source = 'archive' GROUP BY city, date
+),
+pairs AS (
+  SELECT fv.city, fv.date, fv.run_date, CAST(fv.date - fv.run_date AS INTEGER) AS lead, f, o,
+         CAST(f AS DECIMAL(28,1)) - CAST(o AS DECIMAL(28,1)) AS diff
+  FROM fv JOIN ov USING (city, date) WHERE f IS NOT NULL AND o IS NOT NULL
+)"""
+
+FORECAST_ERROR_BY_LEAD_DAY_SQL = f"""
+WITH {_VALUES_SQL}
+SELECT lead, count(*) AS n, CAST(sum(abs(diff)) AS DOUBLE) / count(*) AS mae,
+       CAST(sum(diff) AS DOUBLE) / count(*) AS bias
+FROM pairs GROUP BY lead
+"""
+
+FORECAST_ERROR_BY_CITY_SQL = f"""
+WITH {_VALUES_SQL}
+SELECT city, count(*) AS n, CAST(sum(abs(diff)) AS DOUBLE) / count(*) AS mae,
+       CAST(sum(diff) AS DOUBLE) / count(*) AS bias, CAST(max(abs(diff)) AS DOUBLE) AS worst_error
+FROM pairs GROUP BY city
+"""
+
+FORECAST_BIAS_CORRECTION_SQL = f"""
+WITH {_VALUES_SQL},
+fit AS (
+  SELECT city, count(*) AS n, regr_slope(o, f) AS slope, regr_intercept(o, f) AS intercept
+  FROM pairs GROUP BY city HAVING count(*) >= 3 AND count(DISTINCT f) >= 2
+)
+SELECT fit.city, fit.n, slope, intercept,
+       sqrt(avg(power(o - (intercept + slope * f), 2))) AS rmse
+FROM fit JOIN pairs USING (city) GROUP BY fit.city, fit.n, slope, intercept
+"""
+
+FORECAST_REVISIONS_SQL = f"""
+WITH days AS ({_DAYS}),
+fv AS (
+  SELECT run_date, city, date, arg_min_null(temperature_2m_max, position) AS v
+  FROM days WHERE source = 'forecast' GROUP BY run_date, city, date
+),
+nn AS (
+  SELECT *, abs(CAST(v AS DECIMAL(28,1)) - lag(CAST(v AS DECIMAL(28,1))) OVER (PARTITION BY city, date ORDER BY run_date)) AS step
+  FROM fv WHERE v IS NOT NULL
+)
+SELECT city, date, count(*) AS runs, arg_min(v, run_date) AS first_value, arg_max(v, run_date) AS last_value,
+       CAST(max(step) AS DOUBLE) AS max_change
+FROM nn GROUP BY city, date HAVING count(*) >= 2
+"""
+
+ARCHIVE_REVISIONS_SQL = f"""
+WITH days AS ({_DAYS}),
+av AS (
+  SELECT run_date, city, date,
+    arg_min_null(temperature_2m_max, position) AS temperature_2m_max,
+    arg_min_null(temperature_2m_min, position) AS temperature_2m_min,
+    arg_min_null(precipitation_sum, position) AS precipitation_sum
+  FROM days WHERE source = 'archive' GROUP BY run_date, city, date
+),
+s AS (
+  SELECT city, date, run_date, 'temperature_2m_max' AS measure, temperature_2m_max AS value FROM av
+  UNION ALL SELECT city, date, run_date, 'temperature_2m_min', temperature_2m_min FROM av
+  UNION ALL SELECT city, date, run_date, 'precipitation_sum', precipitation_sum FROM av
+)
+SELECT city, date, measure, count(value) AS runs, min(value) AS min_value, max(value) AS max_value,
+       arg_max_null(value, run_date) AS last_value
+FROM s GROUP BY city, date, measure HAVING count(value) >= 2 AND min(value) <> max(value)
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from brume.functions.geo import EARTH_RADIUS_KM, haversine_km
 from brume.functions.text import slug
+from brume.operators.snapshots import CURRENT_SNAPSHOTS_SQL
 
 
 def coordinate_drift(locations: DataFrame, docs: DataFrame) -> DataFrame:
@@ -102,3 +103,19 @@ def neighbour_components(locations: DataFrame, d_km: float = 5.0) -> DataFrame:
     labels = connected_components(pts.select(F.col("city").alias("id")), links)
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "component").select(F.col("id").alias("city"), "component", "size")
+
+
+# Reference SQL (DuckDB): km from each current snapshot's grid point to its registry coordinates.
+COORDINATE_DRIFT_SQL = f"""
+WITH cur AS ({CURRENT_SNAPSHOTS_SQL}),
+reg AS (SELECT replace(lower(city), ' ', '_') AS city, lat, lon FROM locations WHERE lat IS NOT NULL AND lon IS NOT NULL),
+j AS (
+  SELECT source, run_date, cur.city, lat, lon,
+         CAST(json_extract(payload, '$.latitude') AS DOUBLE) AS y, CAST(json_extract(payload, '$.longitude') AS DOUBLE) AS x
+  FROM cur JOIN reg ON reg.city = cur.city
+)
+SELECT source, run_date, city,
+  2 * 6371.0 * asin(least(1.0, sqrt(power(sin((radians(y) - radians(lat)) / 2), 2)
+     + cos(radians(lat)) * cos(radians(y)) * power(sin((radians(x) - radians(lon)) / 2), 2)))) AS distance_km
+FROM j
+"""

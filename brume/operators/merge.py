@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from brume.operators.snapshots import UNNESTED_DAYS_SQL
 from brume.schemas import FEEDS, LAKE_COLUMNS, MEASURES
 
 
@@ -73,3 +74,32 @@ def check_batch(presence_row, n_rows: int) -> None:
         raise MissingMeasureError(
             "measure(s) absent from every document of the batch: " + ", ".join(missing)
         )
+
+
+
+
+# Reference SQL (DuckDB): the merged batch of run 2024-02-10, archive first.
+MERGE_RUN_BATCH_SQL = f"""
+WITH days AS ({UNNESTED_DAYS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date, city
+           ORDER BY CASE source WHEN 'archive' THEN 0 ELSE 1 END, position) AS rn
+  FROM days WHERE run_date = DATE '2024-02-10' AND date IS NOT NULL
+)
+SELECT date, city, source, temperature_2m_max, temperature_2m_min, precipitation_sum,
+       windspeed_10m_max, longitude, latitude, altitude
+FROM ranked WHERE rn = 1
+"""
+
+# Reference SQL (DuckDB): every run merged, the latest run winning per key.
+MERGED_RUNS_SQL = f"""
+WITH days AS ({UNNESTED_DAYS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date, city
+           ORDER BY run_date DESC, CASE source WHEN 'archive' THEN 0 ELSE 1 END, position) AS rn
+  FROM days WHERE date IS NOT NULL
+)
+SELECT date, city, source, temperature_2m_max, temperature_2m_min, precipitation_sum,
+       windspeed_10m_max, longitude, latitude, altitude, run_date
+FROM ranked WHERE rn = 1
+"""

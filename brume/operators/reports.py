@@ -205,3 +205,124 @@ def same_grid_cells(rows: DataFrame) -> DataFrame:
 def serving_projection(rows: DataFrame) -> DataFrame:
     """The serving table's columns: date, city and the three measures."""
     return rows.select("date", "city", "temperature_2m_max", "temperature_2m_min", "precipitation_sum")
+
+
+# Reference SQL (DuckDB) for the lake reports.  Means are exact decimal sums
+# divided by the count, as the Spark jobs compute them.
+
+HOTTEST_DAYS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY temperature_2m_max DESC NULLS LAST, date, city) AS INTEGER) AS rank,
+       date, city, temperature_2m_max
+FROM weather_lake
+ORDER BY temperature_2m_max DESC NULLS LAST, date, city
+LIMIT 5
+"""
+
+COLDEST_NIGHTS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY temperature_2m_min ASC NULLS LAST, date, city) AS INTEGER) AS rank,
+       date, city, temperature_2m_min
+FROM weather_lake
+ORDER BY temperature_2m_min ASC NULLS LAST, date, city
+LIMIT 10
+"""
+
+AVG_PRECIPITATION_BY_CITY_SQL = """
+WITH m AS (
+  SELECT city, CAST(sum(CAST(precipitation_sum AS DECIMAL(28,1))) AS DOUBLE)
+               / nullif(count(precipitation_sum), 0) AS mean_precipitation
+  FROM weather_lake GROUP BY city
+)
+SELECT CAST(row_number() OVER (ORDER BY mean_precipitation DESC NULLS LAST, city) AS INTEGER) AS rank,
+       city, mean_precipitation
+FROM m
+"""
+
+AVG_MAX_TEMPERATURE_BY_CITY_SQL = """
+WITH m AS (
+  SELECT city, CAST(sum(CAST(temperature_2m_max AS DECIMAL(28,1))) AS DOUBLE)
+               / nullif(count(temperature_2m_max), 0) AS mean_max
+  FROM weather_lake GROUP BY city
+)
+SELECT CAST(row_number() OVER (ORDER BY mean_max DESC NULLS LAST, city) AS INTEGER) AS rank,
+       city, mean_max
+FROM m
+"""
+
+HOTTEST_DAY_PER_CITY_SQL = """
+SELECT city, date, source, temperature_2m_max FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY temperature_2m_max DESC, date, source) AS rn
+  FROM weather_lake WHERE temperature_2m_max IS NOT NULL
+) WHERE rn = 1
+"""
+
+MONTHLY_CITY_SUMMARY_SQL = """
+SELECT city, CAST(date_trunc('month', date) AS DATE) AS month,
+       count(*) AS days,
+       CAST(sum(CAST(temperature_2m_max AS DECIMAL(28,1))) AS DOUBLE) / nullif(count(temperature_2m_max), 0) AS mean_max,
+       CAST(sum(CAST(temperature_2m_min AS DECIMAL(28,1))) AS DOUBLE) / nullif(count(temperature_2m_min), 0) AS mean_min,
+       CAST(sum(CAST(precipitation_sum AS DECIMAL(28,1))) AS DOUBLE) AS total_precipitation,
+       count(*) FILTER (WHERE precipitation_sum > 0) AS wet_days
+FROM weather_lake GROUP BY ALL
+"""
+
+DAILY_EXTREMES_ACROSS_CITIES_SQL = """
+SELECT date,
+  max(temperature_2m_max) AS max_temperature,
+  arg_min(city, struct_pack(k := -temperature_2m_max, c := city)) FILTER (WHERE temperature_2m_max IS NOT NULL) AS hottest_city,
+  min(temperature_2m_min) AS min_temperature,
+  arg_min(city, struct_pack(k := temperature_2m_min, c := city)) FILTER (WHERE temperature_2m_min IS NOT NULL) AS coldest_city,
+  count(DISTINCT city) AS cities
+FROM weather_lake GROUP BY date
+"""
+
+SEVEN_DAY_MEAN_MAX_SQL = """
+WITH k AS (SELECT DISTINCT date, city FROM weather_lake),
+w AS (
+  SELECT k.date, k.city,
+         sum(CAST(l.temperature_2m_max AS DECIMAL(28,1))) AS s,
+         count(l.temperature_2m_max) AS n
+  FROM k JOIN weather_lake l
+    ON l.city = k.city AND l.date BETWEEN k.date - INTERVAL 6 DAY AND k.date
+  GROUP BY k.date, k.city
+)
+SELECT date, city, CAST(s AS DOUBLE) / nullif(n, 0) AS mean_max_7d, n AS n_values FROM w
+"""
+
+LATEST_OBSERVED_DAY_SQL = """
+WITH c AS (
+  SELECT city,
+    max(date) FILTER (WHERE source = 'archive') AS last_archive_date,
+    max(date) FILTER (WHERE source = 'archive' AND temperature_2m_max IS NOT NULL) AS last_observed_date,
+    max(date) AS last_date
+  FROM weather_lake GROUP BY city
+)
+SELECT c.city, last_archive_date, last_observed_date, last_date,
+  (SELECT count(*) FROM weather_lake f WHERE f.city = c.city AND f.source = 'forecast'
+     AND (c.last_archive_date IS NULL OR f.date > c.last_archive_date)) AS forecast_days
+FROM c
+"""
+
+SOURCE_MIX_BY_DATE_SQL = """
+SELECT date,
+  count(*) FILTER (WHERE source = 'archive') AS archive_rows,
+  count(*) FILTER (WHERE source = 'forecast') AS forecast_rows,
+  count(DISTINCT city) AS cities,
+  count(*) FILTER (WHERE temperature_2m_max IS NULL) AS null_max
+FROM weather_lake GROUP BY date
+"""
+
+LAKE_KEY_CONFLICTS_SQL = """
+SELECT date, city, count(*) AS n_rows, list_sort(list(source)) AS sources
+FROM weather_lake GROUP BY date, city HAVING count(*) >= 2
+"""
+
+SAME_GRID_CELLS_SQL = """
+SELECT latitude, longitude, count(*) AS n_cities, list_sort(list(city)) AS cities
+FROM (SELECT DISTINCT latitude, longitude, city FROM weather_lake
+      WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+GROUP BY latitude, longitude HAVING count(*) >= 2
+"""
+
+PUBLISH_AND_REPORT_SQL = """
+SELECT date, city, temperature_2m_max, temperature_2m_min, precipitation_sum FROM weather_lake
+"""

@@ -142,3 +142,76 @@ def temperature_anomalies(
         "mad",
         ((F.col("temperature_2m_max") - F.col("median")) / F.col("mad")).alias("score"),
     )
+
+
+# Reference SQL (DuckDB) for the series analytics.
+
+DATA_GAPS_SQL = """
+WITH d AS (SELECT DISTINCT city, date FROM weather_lake),
+p AS (SELECT city, date, lag(date) OVER (PARTITION BY city ORDER BY date) AS prev FROM d)
+SELECT city, CAST(prev + INTERVAL 1 DAY AS DATE) AS gap_start, CAST(date - INTERVAL 1 DAY AS DATE) AS gap_end,
+       CAST(date - prev - 1 AS INTEGER) AS days
+FROM p WHERE prev IS NOT NULL AND date - prev > 1
+"""
+
+DRY_SPELLS_SQL = """
+WITH d AS (
+  SELECT city, date FROM weather_lake GROUP BY city, date
+  HAVING bool_and(coalesce(precipitation_sum = 0, false))
+),
+i AS (SELECT city, date, date - CAST(row_number() OVER (PARTITION BY city ORDER BY date) AS INTEGER) AS g FROM d),
+s AS (SELECT city, min(date) AS spell_start, max(date) AS spell_end, count(*) AS n FROM i GROUP BY city, g)
+SELECT city, CAST(n AS INTEGER) AS spell_days, spell_start, spell_end FROM (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY n DESC, spell_start) AS rn FROM s
+) WHERE rn = 1
+"""
+
+FROST_SPELLS_SQL = """
+WITH d AS (
+  SELECT city, date, min(temperature_2m_min) AS tmin FROM weather_lake GROUP BY city, date
+  HAVING bool_and(coalesce(temperature_2m_min < 0, false))
+),
+i AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY city ORDER BY date) AS INTEGER) AS g FROM d)
+SELECT city, min(date) AS spell_start, max(date) AS spell_end, CAST(count(*) AS INTEGER) AS days,
+       min(tmin) AS coldest
+FROM i GROUP BY city, g HAVING count(*) >= 2
+"""
+
+GAP_FILL_LINEAR_SQL = """
+WITH known AS (
+  SELECT city, date, CAST(sum(CAST(temperature_2m_max AS DECIMAL(28,1))) AS DOUBLE)
+                     / nullif(count(temperature_2m_max), 0) AS v
+  FROM weather_lake GROUP BY city, date
+),
+span AS (SELECT city, min(date) AS lo, max(date) AS hi FROM weather_lake GROUP BY city),
+cal AS (SELECT city, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS date FROM span),
+s AS (
+  SELECT cal.city, cal.date, k.v FROM cal LEFT JOIN known k USING (city, date)
+),
+n AS (
+  SELECT *,
+    (SELECT max(date) FROM s s1 WHERE s1.city = s.city AND s1.date <= s.date AND s1.v IS NOT NULL) AS d1,
+    (SELECT min(date) FROM s s2 WHERE s2.city = s.city AND s2.date >= s.date AND s2.v IS NOT NULL) AS d2
+  FROM s
+),
+f AS (
+  SELECT n.*, a.v AS v1, b.v AS v2 FROM n
+  LEFT JOIN s a ON a.city = n.city AND a.date = n.d1
+  LEFT JOIN s b ON b.city = n.city AND b.date = n.d2
+)
+SELECT city, date,
+  CASE WHEN v IS NOT NULL THEN v
+       WHEN v1 IS NOT NULL AND v2 IS NOT NULL
+       THEN v1 + (v2 - v1) * CAST(date - d1 AS DOUBLE) / CAST(d2 - d1 AS DOUBLE) END AS temperature_2m_max,
+  (v IS NULL AND v1 IS NOT NULL AND v2 IS NOT NULL) AS filled
+FROM f
+"""
+
+TEMPERATURE_ANOMALIES_SQL = """
+WITH v AS (SELECT * FROM weather_lake WHERE temperature_2m_max IS NOT NULL),
+m AS (SELECT city, median(temperature_2m_max) AS median FROM v GROUP BY city HAVING count(*) >= 10),
+d AS (SELECT v.*, m.median, abs(v.temperature_2m_max - m.median) AS ad FROM v JOIN m USING (city)),
+mad AS (SELECT city, median(ad) AS mad FROM d GROUP BY city HAVING median(ad) > 0)
+SELECT date, city, source, temperature_2m_max, median, mad, (temperature_2m_max - median) / mad AS score
+FROM d JOIN mad USING (city) WHERE ad > 5 * mad
+"""

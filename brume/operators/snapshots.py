@@ -105,3 +105,69 @@ def measure_presence(docs: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("documents"),
         *[F.count_if(F.map_contains_key(daily, m)).alias(m) for m in MEASURES],
     )
+
+
+# Reference SQL (DuckDB) for the current snapshot of every key.
+CURRENT_SNAPSHOTS_SQL = """
+SELECT source, run_date, city, max(fetched_at) AS fetched_at,
+       arg_max(payload, fetched_at) AS payload, count(*) AS n_lines
+FROM raw_payloads
+GROUP BY source, run_date, city
+"""
+
+# Reference SQL (DuckDB) for the validation report of every current snapshot.
+PAYLOAD_VALIDATION_SQL = f"""
+WITH cur AS ({CURRENT_SNAPSHOTS_SQL}),
+d AS (
+  SELECT *, json_extract(payload, '$.daily') AS daily FROM cur
+),
+k AS (
+  SELECT *,
+    CASE WHEN daily IS NULL OR json_type(daily) <> 'OBJECT' OR json_keys(daily) = [] THEN 'no_daily'
+         WHEN coalesce(json_array_length(daily, '$.time'), 0) = 0 THEN 'no_days'
+         ELSE 'ok' END AS status,
+    CASE WHEN daily IS NULL OR json_type(daily) <> 'OBJECT' THEN []::VARCHAR[] ELSE json_keys(daily) END AS keys
+  FROM d
+)
+SELECT k.source, k.run_date, k.city, k.fetched_at, k.status,
+  CAST(CASE WHEN status = 'ok' THEN json_array_length(daily, '$.time') ELSE 0 END AS INTEGER) AS n_days,
+  CAST(CASE WHEN status = 'no_daily' THEN 0 ELSE
+    coalesce(len(list_filter(json_extract(daily, '$.temperature_2m_max[*]'), lambda c: json_type(c) = 'VARCHAR')), 0)
+    + coalesce(len(list_filter(json_extract(daily, '$.temperature_2m_min[*]'), lambda c: json_type(c) = 'VARCHAR')), 0)
+    + coalesce(len(list_filter(json_extract(daily, '$.precipitation_sum[*]'), lambda c: json_type(c) = 'VARCHAR')), 0)
+    END AS INTEGER) AS bad_cells,
+  list_sort(list_filter(['precipitation_sum', 'temperature_2m_max', 'temperature_2m_min'],
+            lambda m: status = 'no_daily' OR NOT list_contains(keys, m))) AS missing_measures,
+  list_sort(list_filter(keys, lambda x: x <> 'time')) AS variables
+FROM k
+"""
+
+
+def _cell_sql(name: str) -> str:
+    p = f"'$.daily.{name}[' || position || ']'"
+    return (
+        f"CASE WHEN json_type(payload, {p}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
+        f"THEN CAST(json_extract(payload, {p}) AS DOUBLE) END AS {name}"
+    )
+
+
+# Reference SQL (DuckDB) for every current snapshot unnested into daily rows.
+UNNESTED_DAYS_SQL = f"""
+WITH cur AS ({CURRENT_SNAPSHOTS_SQL}),
+pos AS (
+  SELECT source, run_date, city, fetched_at, payload,
+         unnest(range(CAST(coalesce(json_array_length(payload, '$.daily.time'), 0) AS BIGINT))) AS position
+  FROM cur
+  WHERE json_type(payload, '$.daily') = 'OBJECT'
+)
+SELECT source, run_date, city, fetched_at, CAST(position AS INTEGER) AS position,
+  CAST(substr(json_extract_string(payload, '$.daily.time[' || position || ']'), 1, 10) AS DATE) AS date,
+  {_cell_sql("temperature_2m_max")},
+  {_cell_sql("temperature_2m_min")},
+  {_cell_sql("precipitation_sum")},
+  {_cell_sql("windspeed_10m_max")},
+  CAST(json_extract(payload, '$.longitude') AS DOUBLE) AS longitude,
+  CAST(json_extract(payload, '$.latitude') AS DOUBLE) AS latitude,
+  CAST(json_extract(payload, '$.elevation') AS DOUBLE) AS altitude
+FROM pos
+"""

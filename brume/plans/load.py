@@ -17,7 +17,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brume.operators.merge import check_batch, merge_batch, merge_runs
+from brume.operators.merge import MERGE_RUN_BATCH_SQL, MERGED_RUNS_SQL, check_batch, merge_batch, merge_runs
 from brume.operators.snapshots import current_snapshots, documents, measure_presence, rejected
 from brume.operators.unnest import unnest
 from brume.schemas import LAKE, LAKE_COLUMNS, LOAD_RUNS
@@ -198,3 +198,52 @@ def initial_lake(spark: SparkSession, lake: DataFrame, root: str) -> None:
 def lake_after(spark: SparkSession, root: str) -> DataFrame:
     """The lake's rows after a load, in lake columns."""
     return read_lake(spark, root)
+
+
+_LAKE_OUT = """date, city, source, temperature_2m_max, temperature_2m_min, precipitation_sum,
+       windspeed_10m_max, longitude, latitude, altitude"""
+_LEGACY_OUT = """date, city, source, temperature_2m_max, temperature_2m_min, precipitation_sum,
+       CAST(NULL AS DOUBLE) AS windspeed_10m_max, longitude, latitude, altitude"""
+
+# Reference SQL (DuckDB): the lake after loading run 2024-02-10, key scope.
+DAILY_LOAD_SQL = f"""
+WITH batch AS ({MERGE_RUN_BATCH_SQL})
+SELECT {_LEGACY_OUT} FROM weather_lake l
+WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE b.date = l.date AND b.city = l.city)
+UNION ALL
+SELECT {_LAKE_OUT} FROM batch
+"""
+
+# Reference SQL (DuckDB): the lake after loading run 2024-02-10, grid scope.
+LAKE_REPLACE_GRID_SQL = f"""
+WITH batch AS ({MERGE_RUN_BATCH_SQL})
+SELECT {_LEGACY_OUT} FROM weather_lake l
+WHERE l.date NOT IN (SELECT date FROM batch) OR l.city NOT IN (SELECT city FROM batch)
+UNION ALL
+SELECT {_LAKE_OUT} FROM batch
+"""
+
+# Reference SQL (DuckDB): the lake after replaying every landed run in order.
+BACKFILL_RUN_DATES_SQL = f"""
+WITH merged AS ({MERGED_RUNS_SQL})
+SELECT {_LEGACY_OUT} FROM weather_lake l
+WHERE NOT EXISTS (SELECT 1 FROM merged b WHERE b.date = l.date AND b.city = l.city)
+UNION ALL
+SELECT {_LAKE_OUT} FROM merged
+"""
+
+# Reference SQL (DuckDB): the lake after loading every run later than the last succeeded load.
+RESUME_AFTER_STOP_SQL = f"""
+WITH last AS (
+  SELECT max(run_date) AS l FROM load_runs
+  WHERE job = 'load' AND status = 'succeeded' AND finished_at IS NOT NULL
+),
+merged AS (
+  SELECT * FROM ({MERGED_RUNS_SQL.replace("FROM days WHERE date IS NOT NULL",
+    "FROM days WHERE date IS NOT NULL AND (run_date > (SELECT l FROM last) OR (SELECT l FROM last) IS NULL)")})
+)
+SELECT {_LEGACY_OUT} FROM weather_lake l
+WHERE NOT EXISTS (SELECT 1 FROM merged b WHERE b.date = l.date AND b.city = l.city)
+UNION ALL
+SELECT {_LAKE_OUT} FROM merged
+"""

@@ -75,3 +75,9 @@ def current_lines(spark: SparkSession, root: str, run_date: dt.date | None = Non
     if run_date is not None:
         df = df.where(F.col("run_date") == F.lit(run_date))
     return df
+
+
+# Reference SQL (DuckDB): the landing zone after expiring runs before 2024-02-20.
+RAW_RETENTION_SQL = """
+SELECT source, run_date, city, fetched_at, payload FROM raw_payloads WHERE run_date >= DATE '2024-02-20'
+"""

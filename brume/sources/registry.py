@@ -53,3 +53,14 @@ def fetchable(locations: DataFrame) -> DataFrame:
         locations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
         .select(slug("city").alias("city"), "lat", "lon")
     )
+
+
+# Reference SQL (DuckDB) for the registry jobs.
+LOCATION_SCAN_SQL = """
+SELECT city, replace(lower(city), ' ', '_') AS slug, lat, lon FROM locations
+"""
+
+REGISTRY_SLUG_COLLISIONS_SQL = """
+SELECT replace(lower(city), ' ', '_') AS slug, count(*) AS n_names, list_sort(list(city)) AS names
+FROM locations GROUP BY 1 HAVING count(*) >= 2
+"""
