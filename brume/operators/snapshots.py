@@ -143,7 +143,7 @@ FROM k
 """
 
 
-def _cell_sql(name: str) -> str:
+def cell_sql(name: str) -> str:
     p = f"'$.daily.{name}[' || position || ']'"
     return (
         f"CASE WHEN json_type(payload, {p}) IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT') "
@@ -162,10 +162,10 @@ pos AS (
 )
 SELECT source, run_date, city, fetched_at, CAST(position AS INTEGER) AS position,
   CAST(substr(json_extract_string(payload, '$.daily.time[' || position || ']'), 1, 10) AS DATE) AS date,
-  {_cell_sql("temperature_2m_max")},
-  {_cell_sql("temperature_2m_min")},
-  {_cell_sql("precipitation_sum")},
-  {_cell_sql("windspeed_10m_max")},
+  {cell_sql("temperature_2m_max")},
+  {cell_sql("temperature_2m_min")},
+  {cell_sql("precipitation_sum")},
+  {cell_sql("windspeed_10m_max")},
   CAST(json_extract(payload, '$.longitude') AS DOUBLE) AS longitude,
   CAST(json_extract(payload, '$.latitude') AS DOUBLE) AS latitude,
   CAST(json_extract(payload, '$.elevation') AS DOUBLE) AS altitude
