@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from brume.operators.merge import MERGE_RUN_BATCH_SQL, MERGED_RUNS_SQL, check_batch, merge_batch, merge_runs
 from brume.operators.snapshots import current_snapshots, documents, measure_presence, rejected
 from brume.operators.unnest import unnest
-from brume.schemas import LAKE, LAKE_COLUMNS, LOAD_RUNS
+from brume.schemas import LAKE, LAKE_COLUMNS, LOAD_RUNS, MEASURES
 from brume.sources import hadoop, landing
 from brume.sources.lake import conform, read_lake, replace_keys, write_table
 from brume.workspace import new_folder
@@ -247,3 +247,42 @@ WHERE NOT EXISTS (SELECT 1 FROM merged b WHERE b.date = l.date AND b.city = l.ci
 UNION ALL
 SELECT {_LAKE_OUT} FROM merged
 """
+
+
+def load_staged_run(
+    spark: SparkSession,
+    staging_root: str,
+    lake_root: str,
+    run_date: dt.date,
+    *,
+    scope: str = "keys",
+) -> LoadResult:
+    """Load one run from its staged CSV files (both feeds) into the lake.
+
+    Rows are merged archive first, then by position.  Fails before writing
+    when both feeds are empty, or when a required measure holds no value in
+    any staged row (CSV cannot tell an absent column from an empty one).
+    """
+    from brume.operators.merge import EmptyBatchError, MissingMeasureError
+    from brume.sources.staging import read_staged
+
+    rows = read_staged(spark, staging_root, "archive", run_date).unionByName(
+        read_staged(spark, staging_root, "forecast", run_date)
+    )
+    stage = new_folder(spark, "staged-batch")
+    rows.write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage)
+    counts = staged.agg(F.count(F.lit(1)).alias("rows"), *[F.count(m).alias(m) for m in MEASURES]).first()
+    if counts is None or counts["rows"] == 0:
+        raise EmptyBatchError(f"no staged rows for run {run_date}; the lake was not touched")
+    missing = [m for m in MEASURES if counts[m] == 0]
+    if missing:
+        raise MissingMeasureError("measure(s) absent from every staged file: " + ", ".join(missing))
+    batch_stage = new_folder(spark, "staged-batch")
+    merge_batch(staged).write.mode("overwrite").parquet(batch_stage)
+    batch = spark.read.schema(LAKE).parquet(batch_stage).select(*LAKE_COLUMNS)
+    result = LoadResult([run_date])
+    result.rows_written = replace_keys(spark, lake_root, batch, scope=scope)
+    hadoop.delete(spark, stage)
+    hadoop.delete(spark, batch_stage)
+    return result
