@@ -379,3 +379,26 @@ def stream_run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, _t(spark, tables_dir, "locations"), *_stream_paths(spark, tables_dir, "completeness"),
         STREAM_FILES_PER_TRIGGER,
     )
+
+
+# --- models ----------------------------------------------------------------
+
+
+def wet_day_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from brume.operators import learn
+
+    scores, _ = learn.wet_day_classifier(_days(spark, tables_dir))
+    return scores
+
+
+def next_day_max_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from brume.operators import learn
+
+    scores, _ = learn.next_day_max_model(_days(spark, tables_dir), _lake(spark, tables_dir))
+    return scores
+
+
+def climate_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFrame:
+    from brume.operators import learn
+
+    return learn.climate_clusters(_lake(spark, tables_dir), k)
