@@ -31,7 +31,11 @@ def test_top_k_needs_no_global_sort(spark, sf_dir):
 
 
 def test_reports_read_only_the_columns_they_use(spark, sf_dir):
-    p = _plan(jobs.monthly_city_summary(spark, sf_dir))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        p = _plan(jobs.monthly_city_summary(spark, sf_dir))
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     schema = p[p.index("ReadSchema: "):].split("\n")[0]
     assert "precipitation_sum" in schema
     assert "source" not in schema and "longitude" not in schema and "altitude" not in schema
