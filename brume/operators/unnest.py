@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brume.functions.dates import iso_day
-from brume.functions.payload import measure_at
-from brume.operators.snapshots import loadable
+from brume.functions.payload import to_measure
 from brume.schemas import ALL_MEASURES
 
 DAY_COLUMNS = ("position", "date", *ALL_MEASURES, "longitude", "latitude", "altitude")
@@ -20,22 +19,43 @@ def unnest(docs: DataFrame, keep: tuple[str, ...] = ("source", "run_date", "city
     number at that position, NULL for null, text, NaN or an absent array.
     Longitude, latitude and altitude (the document's elevation) repeat on
     every row.  Documents without daily data and empty arrays give no rows;
-    a day listed twice gives two rows.
+    a day listed twice gives two rows.  An array whose length differs from
+    ``daily.time`` raises.
+
+    Each document's arrays are typed once (``transform``), zipped by position
+    and expanded with ``inline``, so the generated rows carry only scalars,
+    never a copy of the document.
     """
     daily = F.col("doc.daily")
-    exploded = loadable(docs).select(
-        *keep,
-        "doc",
-        F.size(daily["time"]).alias("_n"),
-        F.posexplode(daily["time"]).alias("position", "_t"),
+    n = F.size(daily["time"])
+
+    def typed(m: str) -> F.Column:
+        arr = daily[m]
+        checked = F.when(
+            arr.isNotNull() & (F.size(arr) != n),
+            F.raise_error(F.lit(f"daily arrays of unequal length: {m}")),
+        ).otherwise(arr)
+        return F.coalesce(F.transform(checked, to_measure), F.array_repeat(F.lit(None).cast("double"), n))
+
+    zipped = F.arrays_zip(
+        F.sequence(F.lit(0), n - 1).alias("position"),
+        daily["time"].alias("t"),
+        *[typed(m).alias(m) for m in ALL_MEASURES],
     )
-    d = F.col("doc.daily")
-    return exploded.select(
+    has_days = daily.isNotNull() & (F.size(daily) > 0) & (F.coalesce(n, F.lit(0)) > 0)
+    rows = docs.where(has_days).select(
         *keep,
-        F.col("position").cast("int").alias("position"),
-        iso_day("_t").alias("date"),
-        *[measure_at(d, m, F.col("position"), F.col("_n")).alias(m) for m in ALL_MEASURES],
         F.col("doc.longitude").alias("longitude"),
         F.col("doc.latitude").alias("latitude"),
         F.col("doc.elevation").alias("altitude"),
+        F.inline(zipped),
+    )
+    return rows.select(
+        *keep,
+        F.col("position").cast("int").alias("position"),
+        iso_day("t").alias("date"),
+        *ALL_MEASURES,
+        "longitude",
+        "latitude",
+        "altitude",
     )

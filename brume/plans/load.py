@@ -17,7 +17,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brume.operators.merge import MERGE_RUN_BATCH_SQL, MERGED_RUNS_SQL, check_batch, merge_batch, merge_runs
+from brume.operators.merge import (
+    MERGE_RUN_BATCH_SQL,
+    MERGED_RUNS_SQL,
+    EmptyBatchError,
+    check_batch,
+    merge_batch,
+    merge_runs,
+)
 from brume.operators.snapshots import current_snapshots, documents, measure_presence, rejected
 from brume.operators.unnest import unnest
 from brume.schemas import LAKE, LAKE_COLUMNS, LOAD_RUNS, MEASURES
@@ -47,6 +54,17 @@ def run_batch(raw: DataFrame, run_date: dt.date) -> DataFrame:
     return merge_batch(unnest(run_documents(raw, run_date)))
 
 
+def _checked_stage(spark: SparkSession, docs: DataFrame, run_date: dt.date) -> DataFrame:
+    presence = measure_presence(docs).first()
+    check_batch(presence, 1 if presence and presence["documents"] else 0)
+    stage = new_folder(spark, "batch")
+    merge_batch(unnest(docs)).write.mode("overwrite").parquet(stage)
+    batch = spark.read.schema(LAKE).parquet(stage).select(*LAKE_COLUMNS)
+    if batch.isEmpty():
+        raise EmptyBatchError(f"run {run_date} gives no rows; the lake was not touched")
+    return batch
+
+
 def checked_batch(spark: SparkSession, raw: DataFrame, run_date: dt.date) -> DataFrame:
     """The merged batch of one run, staged to the shared folder after its checks pass.
 
@@ -55,22 +73,14 @@ def checked_batch(spark: SparkSession, raw: DataFrame, run_date: dt.date) -> Dat
     """
     docs = run_documents(raw, run_date).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        presence = measure_presence(docs).first()
-        check_batch(presence, 1 if presence and presence["documents"] else 0)
-        stage = new_folder(spark, "batch")
-        merge_batch(unnest(docs)).write.mode("overwrite").parquet(stage)
+        return _checked_stage(spark, docs, run_date)
     finally:
         docs.unpersist()
-    batch = spark.read.schema(LAKE).parquet(stage).select(*LAKE_COLUMNS)
-    if batch.isEmpty():
-        from brume.operators.merge import EmptyBatchError
-
-        raise EmptyBatchError(f"run {run_date} gives no rows; the lake was not touched")
-    return batch
 
 
 def quarantine(docs: DataFrame, root: str) -> int:
-    """Write documents without daily data, with their reason, partitioned by run date."""
+    """Write documents without daily data, with their reason, partitioned by run date;
+    return how many there were."""
     bad = rejected(docs)
     (
         bad.repartition("run_date")
@@ -95,16 +105,21 @@ def daily_load(
 ) -> LoadResult:
     """Load run ``run_date`` into the lake at ``lake_root``.
 
-    ``scope="keys"`` replaces only the batch's (date, city) keys; ``"grid"``
-    clears the whole dates × cities grid of the batch first.  Rejected
-    documents go to ``quarantine_root`` when given.  After a successful write,
-    landing partitions older than ``run_date - keep_days`` are expired when
-    ``landing_root`` is given.
+    The run's documents are parsed once and kept (memory and disk) for the
+    checks, the quarantine and the batch.  ``scope="keys"`` replaces only
+    the batch's (date, city) keys; ``"grid"`` clears the whole dates × cities
+    grid of the batch first.  Rejected documents go to ``quarantine_root``
+    when given.  After a successful write, landing partitions older than
+    ``run_date - keep_days`` are expired when ``landing_root`` is given.
     """
-    batch = checked_batch(spark, raw, run_date)
-    result = LoadResult([run_date])
-    if quarantine_root:
-        result.rejected_documents = quarantine(run_documents(raw, run_date), quarantine_root)
+    docs = run_documents(raw, run_date).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch = _checked_stage(spark, docs, run_date)
+        result = LoadResult([run_date])
+        if quarantine_root:
+            result.rejected_documents = quarantine(docs, quarantine_root)
+    finally:
+        docs.unpersist()
     result.rows_written = replace_keys(spark, lake_root, batch, scope=scope)
     if landing_root:
         result.expired = landing.expire(spark, landing_root, run_date - dt.timedelta(days=keep_days))

@@ -119,25 +119,36 @@ def replace_keys(
     schema: T.StructType = LAKE,
     scope: str = "keys",
 ) -> int:
-    """Replace the rows of ``batch``'s keys in the table at ``root``; return rows written.
+    """Replace the rows of ``batch``'s keys in the table at ``root``; return the batch's rows.
 
     Only date partitions between the batch's first and last date are read and
-    rewritten; every other partition is untouched.  ``batch`` should already
-    be materialised (the plans stage it), since it is read twice.
+    rewritten; every other partition is untouched.  The new contents of those
+    partitions are staged first and then swapped in by a dynamic partition
+    overwrite.  ``batch`` should already be materialised (the plans stage it),
+    since it is read more than once.
     """
     batch = conform(batch, schema)
-    bounds = batch.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
+    b = batch.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if b is None or b["n"] == 0:
         return 0
-    old = read_table_at(spark, root, schema).where(F.col("date").between(bounds["lo"], bounds["hi"]))
+    old = read_table_at(spark, root, schema).where(F.col("date").between(b["lo"], b["hi"]))
     new = kept_rows(old, batch, scope=scope).unionByName(batch)
     stage = new_folder(spark, "stage")
     write_table(new, stage, dynamic=False)
-    staged = spark.read.schema(schema).parquet(stage).select(*[f.name for f in schema.fields])
-    write_table(staged, root, mode="overwrite", dynamic=True)
-    n = spark.read.schema(schema).parquet(stage).count()
+    # The staged files are already clustered by (date, city), so the swap
+    # writes them as they are, without another shuffle.
+    (
+        spark.read.schema(schema)
+        .parquet(stage)
+        .select(*[f.name for f in schema.fields])
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "snappy")
+        .partitionBy("date")
+        .parquet(root)
+    )
     hadoop.delete(spark, stage)
-    return n
+    return int(b["n"])
 
 
 def lake_columns() -> tuple[str, ...]:

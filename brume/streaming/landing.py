@@ -16,9 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brume.functions.dates import iso_day
 from brume.functions.instants import utc_day, utc_hour
-from brume.functions.payload import measure_at
 from brume.operators.merge import merge_runs
 from brume.operators.snapshots import cell_sql, current_snapshots, documents
 from brume.operators.unnest import unnest
@@ -124,15 +122,7 @@ def latest_forecast(
     Each micro-batch's updated keys replace theirs in a date-partitioned table.
     """
     lines = read_landing_stream(spark, landing_root, files_per_trigger).where(F.col("source") == "forecast")
-    docs = lines.withColumn("doc", F.from_json("payload", "latitude double, longitude double, elevation double, daily map<string, array<string>>"))
-    daily = F.col("doc.daily")
-    days = docs.where(daily.isNotNull()).select(
-        "run_date", "city", "fetched_at", "doc", F.size(daily["time"]).alias("_n"),
-        F.posexplode(daily["time"]).alias("position", "_t"),
-    ).select(
-        "run_date", "city", "fetched_at", "position", iso_day("_t").alias("date"),
-        *[measure_at(F.col("doc.daily"), m, F.col("position"), F.col("_n")).alias(m) for m in MEASURES],
-    )
+    days = unnest(documents(lines), keep=("run_date", "city", "fetched_at"))
     best = days.groupBy("city", "date").agg(
         F.max(F.struct("run_date", "fetched_at", (-F.col("position")).alias("_p"), *MEASURES)).alias("_b")
     )
