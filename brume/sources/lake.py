@@ -2,10 +2,11 @@
 
 One folder per date (not per date and city) keeps the file count proportional
 to the days covered rather than to the rows.  Loads replace keys by rewriting
-only the date partitions a batch touches: the new contents of those
-partitions are first written to a staging folder, and then swapped in with a
-dynamic partition overwrite, so the lake is never read and overwritten by
-the same job and a failed load leaves it as it was.
+only the date partitions a batch touches, with a dynamic partition overwrite:
+the new files are written to a job staging folder and the touched partitions
+are swapped in at commit, so readers never see a half-written partition and a
+job that fails before its commit leaves the lake as it was.  Loads are
+idempotent, so a rerun after a failure during the commit repairs it.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from pyspark.sql import types as T
 
 from brume.schemas import LAKE, LAKE_COLUMNS
 from brume.sources import hadoop
-from brume.workspace import new_folder
 
 
 def conform(df: DataFrame, schema: T.StructType = LAKE) -> DataFrame:
@@ -45,10 +45,10 @@ def read_lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _clustered(df: DataFrame, partition_by: Sequence[str], cluster_by: Sequence[str]) -> DataFrame:
-    # Range partitioning keeps one task's rows within a few dates, so each
-    # task writes few files, and big dates are still split across tasks.
-    keys = [*partition_by, *cluster_by]
-    return df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    # REBALANCE groups rows by partition value and lets AQE split an oversized
+    # date over several tasks and merge small ones, without the extra pass a
+    # range partitioner needs to sample its bounds.
+    return df.hint("rebalance", *partition_by).sortWithinPartitions(*partition_by, *cluster_by)
 
 
 def write_table(
@@ -122,10 +122,9 @@ def replace_keys(
     """Replace the rows of ``batch``'s keys in the table at ``root``; return the batch's rows.
 
     Only date partitions between the batch's first and last date are read and
-    rewritten; every other partition is untouched.  The new contents of those
-    partitions are staged first and then swapped in by a dynamic partition
-    overwrite.  ``batch`` should already be materialised (the plans stage it),
-    since it is read more than once.
+    rewritten (a partition filter at the scan); every other partition is
+    untouched.  ``batch`` should already be materialised (the plans stage
+    it), since it is read more than once.
     """
     batch = conform(batch, schema)
     b = batch.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
@@ -133,21 +132,7 @@ def replace_keys(
         return 0
     old = read_table_at(spark, root, schema).where(F.col("date").between(b["lo"], b["hi"]))
     new = kept_rows(old, batch, scope=scope).unionByName(batch)
-    stage = new_folder(spark, "stage")
-    write_table(new, stage, dynamic=False)
-    # The staged files are already clustered by (date, city), so the swap
-    # writes them as they are, without another shuffle.
-    (
-        spark.read.schema(schema)
-        .parquet(stage)
-        .select(*[f.name for f in schema.fields])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy("date")
-        .parquet(root)
-    )
-    hadoop.delete(spark, stage)
+    write_table(new, root, mode="overwrite", dynamic=True)
     return int(b["n"])
 
 

@@ -20,11 +20,17 @@ RAW_COLUMNS = tuple(f.name for f in RAW.fields)
 
 
 def land(lines: DataFrame, root: str) -> None:
-    """Append raw lines (``source, run_date, city, fetched_at, payload``) to the landing zone."""
+    """Append raw lines (``source, run_date, city, fetched_at, payload``) to the landing zone.
+
+    Lines are range-partitioned on the full sort key, so a large run, or a
+    location probed all day, is split over many tasks and files instead of
+    landing in one.
+    """
+    keys = ("source", "run_date", "city", "fetched_at")
     (
         lines.select(*RAW_COLUMNS)
-        .repartition("source", "run_date")
-        .sortWithinPartitions("source", "run_date", "city", "fetched_at")
+        .repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
         .write.mode("append")
         .option("compression", "snappy")
         .partitionBy("source", "run_date")

@@ -163,10 +163,7 @@ def _replace_by_key(spark: SparkSession, rows: DataFrame, root: str, keys: list[
             else spark.createDataFrame([], schema)
         )
         merged = old.join(staged.select(*keys), keys, "left_anti").unionByName(staged)
-        stage2 = new_folder(spark, "upsert")
-        write_table(merged, stage2, dynamic=False)
-        write_table(spark.read.schema(schema).parquet(stage2).select(*cols), root, dynamic=True)
-        hadoop.delete(spark, stage2)
+        write_table(merged.select(*cols), root, dynamic=True)
     hadoop.delete(spark, stage)
 
 
