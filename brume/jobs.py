@@ -402,3 +402,18 @@ def climate_clusters(spark: SparkSession, tables_dir: str, k: int = 4) -> DataFr
     from brume.operators import learn
 
     return learn.climate_clusters(_lake(spark, tables_dir), k)
+
+
+# --- data quality ----------------------------------------------------------
+
+
+def observation_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from brume.operators import quality
+
+    return quality.observation_lag(_days(spark, tables_dir))
+
+
+def measure_inversions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from brume.operators import quality
+
+    return quality.measure_inversions(_days(spark, tables_dir))
