@@ -62,34 +62,41 @@ def neighbour_links(points: DataFrame, d_km: float) -> DataFrame:
     ).select("a", "b")
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id reachable from it.
 
-    Minimum-label propagation over an undirected edge list, one join and one
-    aggregation per round, checkpointed each round so the lineage stays short.
-    Returns ``(id, component)``.
+    Each round sends every vertex's label across its edges, keeps the minimum,
+    and then lets each vertex adopt its label's own label (pointer jumping),
+    which shortens long chains.  Labels only decrease and are bounded below,
+    so the loop ends after at most the graph's diameter in rounds.  Each
+    round is checkpointed so the lineage stays short.  Returns ``(id, component)``.
     """
     und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     und = und.checkpoint(eager=True)
     labels = vertices.select(F.col("id"), F.col("id").alias("component")).checkpoint(eager=True)
-    for _ in range(max_iter):
+    while True:
         proposed = (
             und.join(labels.withColumnRenamed("id", "a"), "a")
             .groupBy(F.col("b").alias("id"))
             .agg(F.min("component").alias("_p"))
         )
-        new = (
-            labels.join(proposed, "id", "left")
-            .select("id", F.least("component", F.coalesce("_p", "component")).alias("component"))
+        step = labels.join(proposed, "id", "left").select(
+            "id", F.least("component", F.coalesce("_p", "component")).alias("component")
+        )
+        jumped = (
+            step.join(step.select(F.col("id").alias("component"), F.col("component").alias("_c2")), "component", "left")
+            .select("id", F.least("component", F.coalesce("_c2", "component")).alias("component"))
             .checkpoint(eager=True)
         )
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "id").where(
-            F.col("component") != F.col("_old")
-        ).limit(1).count()
-        labels = new
+        changed = (
+            jumped.join(labels.withColumnRenamed("component", "_old"), "id")
+            .where(F.col("component") != F.col("_old"))
+            .limit(1)
+            .count()
+        )
+        labels = jumped
         if changed == 0:
-            break
-    return labels
+            return labels
 
 
 def neighbour_components(locations: DataFrame, d_km: float = 5.0) -> DataFrame:

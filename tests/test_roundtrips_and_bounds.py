@@ -104,3 +104,13 @@ def test_approx_answers_hold_their_bounds(spark, data_root, scale):
 def test_heavy_cities_finds_the_probed_city(spark, sf_dir):
     top = jobs.approx_heavy_cities(spark, sf_dir).orderBy(F.col("lines").desc()).first()
     assert top["city"] == "mont_aubrelle"
+
+
+def test_long_chain_of_neighbours_is_one_region(spark):
+    from tests.helpers import locations_df
+
+    # Made-up points 0.05° of longitude apart at 45°N (about 3.9 km): one chain.
+    pts = [(f"p{i:03d}", 45.0, 1.0 + 0.05 * i) for i in range(40)] + [("lonely", 40.0, 1.0)]
+    got = {r["city"]: (r["component"], r["size"]) for r in geo.neighbour_components(locations_df(spark, pts), 5.0).collect()}
+    assert all(got[f"p{i:03d}"] == ("p000", 40) for i in range(40))
+    assert got["lonely"] == ("lonely", 1)
