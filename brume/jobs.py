@@ -95,10 +95,21 @@ def current_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The validation report; rejected documents are written to a quarantine first."""
-    docs = _docs(spark, tables_dir)
-    loads.quarantine(docs, new_folder(spark, "quarantine"))
-    return snap.validation_report(docs)
+    """The validation report; rejected documents are written to a quarantine first.
+
+    The report is staged in the shared folder while the parsed documents are
+    kept, so each payload is parsed once for both outputs.
+    """
+    from pyspark import StorageLevel
+
+    docs = _docs(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        loads.quarantine(docs, new_folder(spark, "quarantine"))
+        stage = new_folder(spark, "validation")
+        snap.validation_report(docs).write.parquet(stage)
+    finally:
+        docs.unpersist()
+    return spark.read.parquet(stage)
 
 
 def unnest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
