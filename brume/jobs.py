@@ -206,7 +206,7 @@ def publish_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def serving_merge(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     root = new_folder(spark, "serving")
     serve.refresh_serving(spark, _t(spark, tables_dir, "weather_lake"), root)
-    batch = loads.run_batch(_t(spark, tables_dir, "raw_payloads"), run_date)
+    batch = loads.staged_batch(spark, _t(spark, tables_dir, "raw_payloads"), run_date)
     return serve.serving_merge(spark, root, batch)
 
 

@@ -54,6 +54,14 @@ def run_batch(raw: DataFrame, run_date: dt.date) -> DataFrame:
     return merge_batch(unnest(run_documents(raw, run_date)))
 
 
+def staged_batch(spark: SparkSession, raw: DataFrame, run_date: dt.date) -> DataFrame:
+    """The merged batch of one run written once to the shared folder and read back
+    (no checks), for callers that read it more than once."""
+    stage = new_folder(spark, "batch")
+    run_batch(raw, run_date).write.mode("overwrite").parquet(stage)
+    return spark.read.schema(LAKE).parquet(stage).select(*LAKE_COLUMNS)
+
+
 def _checked_stage(spark: SparkSession, docs: DataFrame, run_date: dt.date) -> DataFrame:
     presence = measure_presence(docs).first()
     check_batch(presence, 1 if presence and presence["documents"] else 0)
