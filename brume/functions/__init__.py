@@ -13,7 +13,7 @@ from brume.functions.payload import (
     text_cell_is_bad,
     to_measure,
 )
-from brume.functions.text import slug
+from brume.functions.text import partition_path, partition_value, slug
 
 __all__ = [
     "EARTH_RADIUS_KM",
@@ -25,6 +25,8 @@ __all__ = [
     "iso_day",
     "measure_at",
     "parse_payload",
+    "partition_path",
+    "partition_value",
     "slug",
     "text_cell_is_bad",
     "to_measure",

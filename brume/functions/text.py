@@ -15,3 +15,16 @@ def slug(name: Column | str) -> Column:
     """
     c = F.col(name) if isinstance(name, str) else name
     return F.replace(F.lower(c), F.lit(" "), F.lit("_"))
+
+
+def partition_path(date: Column | str, city: Column | str) -> Column:
+    """The ``date=<ISO day>/city=<slug>`` folder of a (date, city) key, for reports."""
+    d = F.col(date) if isinstance(date, str) else date
+    c = F.col(city) if isinstance(city, str) else city
+    return F.format_string("date=%s/city=%s", F.date_format(d, "yyyy-MM-dd"), c)
+
+
+def partition_value(path: Column | str, key: str) -> Column:
+    """The value of folder ``<key>=<value>`` in a file path, percent-decoded; empty if absent."""
+    p = F.col(path) if isinstance(path, str) else path
+    return F.url_decode(F.regexp_extract(p, f"/{key}=([^/]+)/", 1))

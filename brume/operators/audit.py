@@ -19,6 +19,7 @@ from brume.operators.snapshots import (
     with_status,
 )
 from brume.schemas import ARCHIVE, FEEDS, FORECAST, MEASURES, REQUEST_DAILY, REQUEST_TIMEZONE
+from brume.sources.lake import distinct_partition_keys
 from brume.sources.registry import check_no_collisions, fetchable
 
 SOURCES = (ARCHIVE, FORECAST)
@@ -150,8 +151,7 @@ def extra_variables(docs: DataFrame) -> DataFrame:
 
 def partition_grid(lake: DataFrame, batch: DataFrame) -> DataFrame:
     """Lake keys in the batch's dates × cities grid, flagged when the batch rewrites them."""
-    dates = batch.select("date").distinct()
-    cities = batch.select("city").distinct()
+    dates, cities = distinct_partition_keys(batch)
     keys = batch.select("date", "city").distinct().withColumn("in_batch", F.lit(True))
     grid = (
         lake.select("date", "city")

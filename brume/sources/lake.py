@@ -83,6 +83,11 @@ def _batch_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batch.select(*keys).distinct()
 
 
+def distinct_partition_keys(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The batch's distinct dates and distinct cities: the two sides of its key grid."""
+    return batch.select("date").distinct(), batch.select("city").distinct()
+
+
 def kept_rows(
     old: DataFrame,
     batch: DataFrame,
@@ -100,8 +105,9 @@ def kept_rows(
     if scope == "keys":
         return old.join(_batch_keys(batch, keys), list(keys), "left_anti")
     if scope == "grid":
-        dates = batch.select("date").distinct().withColumn("_in_dates", F.lit(True))
-        cities = batch.select("city").distinct().withColumn("_in_cities", F.lit(True))
+        d, c = distinct_partition_keys(batch)
+        dates = d.withColumn("_in_dates", F.lit(True))
+        cities = c.withColumn("_in_cities", F.lit(True))
         return (
             old.join(dates, "date", "left")
             .join(cities, "city", "left")
