@@ -45,3 +45,11 @@ def heavy_cities(raw: DataFrame, share: float = 0.01) -> DataFrame:
     return per_city.where(F.col("lines") >= F.lit(share * total)).select(
         "city", "lines", F.lit(total).cast("long").alias("total")
     )
+
+
+# Reference SQL (DuckDB): the exact form of the heavy-city report.
+APPROX_HEAVY_CITIES_SQL = """
+WITH t AS (SELECT count(*) AS n FROM raw_payloads)
+SELECT city, count(*) AS lines, (SELECT n FROM t) AS total
+FROM raw_payloads GROUP BY city HAVING count(*) >= 0.01 * (SELECT n FROM t)
+"""

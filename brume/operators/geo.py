@@ -126,3 +126,22 @@ SELECT source, run_date, city,
      + cos(radians(lat)) * cos(radians(y)) * power(sin((radians(x) - radians(lon)) / 2), 2)))) AS distance_km
 FROM j
 """
+
+
+# Reference SQL (DuckDB): regions by brute force over all pairs, then transitive closure.
+NEIGHBOR_COMPONENTS_SQL = """
+WITH RECURSIVE pts AS (
+  SELECT city, lat, lon FROM locations WHERE lat IS NOT NULL AND lon IS NOT NULL
+),
+links AS (
+  SELECT a.city AS x, b.city AS y FROM pts a JOIN pts b ON a.city <> b.city
+  WHERE 2 * 6371.0 * asin(least(1.0, sqrt(power(sin((radians(b.lat) - radians(a.lat)) / 2), 2)
+        + cos(radians(a.lat)) * cos(radians(b.lat)) * power(sin((radians(b.lon) - radians(a.lon)) / 2), 2)))) <= 5.0
+),
+reach(src, dst) AS (
+  SELECT city, city FROM pts
+  UNION
+  SELECT r.src, l.y FROM reach r JOIN links l ON l.x = r.dst
+)
+SELECT src AS city, min(dst) AS component, count(DISTINCT dst) AS size FROM reach GROUP BY src
+"""
