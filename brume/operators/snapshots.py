@@ -82,9 +82,7 @@ def validation_report(docs: DataFrame) -> DataFrame:
     for m in MEASURES:
         arr = F.coalesce(daily[m], F.array().cast("array<string>"))
         bad_cells = bad_cells + F.size(F.filter(arr, text_cell_is_bad))
-    missing = F.array(
-        *[F.when(daily[m].isNull() | ~F.map_contains_key(daily, m), F.lit(m)) for m in sorted(MEASURES)]
-    )
+    missing = F.array(*[F.when(~F.map_contains_key(daily, m), F.lit(m)) for m in sorted(MEASURES)])
     return d.select(
         *SNAPSHOT_KEY,
         "fetched_at",

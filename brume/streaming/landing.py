@@ -130,7 +130,7 @@ def latest_forecast(
 
     def upsert(batch: DataFrame, _epoch: int) -> None:
         rows = batch.select("city", "date", "_b.run_date", *[F.col("_b." + m).alias(m) for m in MEASURES])
-        _replace_by_key(spark, rows, output_root, ["city", "date"], out_cols)
+        _replace_by_key(spark, rows, output_root, out_cols)
 
     q = (
         best.writeStream.outputMode("update")
@@ -145,25 +145,18 @@ def latest_forecast(
     return spark.read.schema(schema).parquet(output_root).select(*out_cols)
 
 
-def _replace_by_key(spark: SparkSession, rows: DataFrame, root: str, keys: list[str], cols: list[str]) -> None:
-    """Replace ``rows``' keys in the date-partitioned table at ``root`` (created on first use)."""
-    from brume.sources.lake import write_table
+def _replace_by_key(spark: SparkSession, rows: DataFrame, root: str, cols: list[str]) -> None:
+    """Replace ``rows``' (date, city) keys in the date-partitioned table at ``root``.
+
+    The micro-batch's rows are staged once, since the replacement reads them
+    more than once; the table is created on first use.
+    """
     from brume.workspace import new_folder
 
     rows = rows.select(*cols)
-    schema = rows.schema
     stage = new_folder(spark, "upsert")
     rows.write.parquet(stage)
-    staged = spark.read.schema(schema).parquet(stage)
-    bounds = staged.agg(F.min("date"), F.max("date")).first()
-    if bounds[0] is not None:
-        old = (
-            spark.read.schema(schema).parquet(root).where(F.col("date").between(bounds[0], bounds[1]))
-            if hadoop.exists(spark, root)
-            else spark.createDataFrame([], schema)
-        )
-        merged = old.join(staged.select(*keys), keys, "left_anti").unionByName(staged)
-        write_table(merged.select(*cols), root, dynamic=True)
+    replace_keys(spark, root, spark.read.schema(rows.schema).parquet(stage), schema=rows.schema)
     hadoop.delete(spark, stage)
 
 
