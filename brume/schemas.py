@@ -59,7 +59,7 @@ PAYLOAD = T.StructType(
 _MEASURE_FIELDS = [T.StructField(m, T.DoubleType()) for m in MEASURES]
 _GEO_FIELDS = [T.StructField(g, T.DoubleType()) for g in GEO_COLUMNS]
 
-# The lake as this library writes it: the reference columns plus the optional
+# The lake as this library writes it: the columns older loads wrote, plus the optional
 # extra variable.
 LAKE = T.StructType(
     [
