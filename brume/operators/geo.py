@@ -26,34 +26,40 @@ def coordinate_drift(locations: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _cells(points: DataFrame, cell_deg: float) -> DataFrame:
-    return points.withColumn("_ci", F.floor(F.col("lat") / cell_deg).cast("long")).withColumn(
-        "_cj", F.floor(F.col("lon") / cell_deg).cast("long")
+def _with_cells(points: DataFrame, d_km: float) -> tuple[DataFrame, int]:
+    """Add grid cell indices ``_ci``, ``_cj`` and return how many longitude cells a
+    neighbour can be away.
+
+    Cells are ``side`` degrees in both latitude and longitude, with side just
+    under d/√2 of latitude: a degree of longitude is never longer than one of
+    latitude, so every cell spans at most d/√2 km each way and any two of its
+    points are at most ``d_km`` apart.  A neighbour is at most 2 cells away in
+    latitude and ceil(√2 / cos φ) in longitude, φ being the most poleward
+    latitude in reach (capped at 89°).  Longitudes are not wrapped at ±180°.
+    """
+    side = 0.999 * math.degrees(d_km / EARTH_RADIUS_KM) / math.sqrt(2.0)
+    max_abs_lat = points.agg(F.max(F.abs("lat"))).first()[0] or 0.0
+    poleward = min(89.0, abs(max_abs_lat) + 2 * side)
+    reach_j = max(2, int(math.ceil(math.sqrt(2.0) / math.cos(math.radians(poleward)))))
+    cells = points.withColumn("_ci", F.floor(F.col("lat") / side).cast("long")).withColumn(
+        "_cj", F.floor(F.col("lon") / side).cast("long")
     )
+    return cells, reach_j
 
 
 def neighbour_links(points: DataFrame, d_km: float) -> DataFrame:
-    """Pairs (a, b), a < b, of points at most ``d_km`` apart.
+    """Pairs (a, b), a < b, of points at most ``d_km`` apart, found through grid cells.
 
-    Points are bucketed into latitude/longitude cells; each point is compared
-    only with the points of the cells that can hold a neighbour, found by an
-    equi-join on the cell, never with the whole table.
+    Kept for callers that need the point links themselves; the region job
+    uses :func:`cell_links`, which never lists the pairs inside a cell.
     """
-    lat_deg = math.degrees(d_km / EARTH_RADIUS_KM)
-    max_abs_lat = points.agg(F.max(F.abs("lat"))).first()[0] or 0.0
-    # Longitude degrees spanned by d_km at the most poleward point (plus margin).
-    edge = min(89.0, abs(max_abs_lat) + lat_deg)
-    lon_deg = lat_deg / max(math.cos(math.radians(edge)), 1e-6)
-    cell = max(lat_deg, lon_deg)
-    cells = _cells(points, cell)
-    offsets = F.array(*[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    cells, reach = _with_cells(points, d_km)
+    offsets = F.array(
+        *[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in range(-2, 3) for b in range(-reach, reach + 1)]
+    )
     probes = cells.select(
-        F.col("city").alias("a"),
-        F.col("lat").alias("a_lat"),
-        F.col("lon").alias("a_lon"),
-        F.explode(offsets).alias("o"),
-        "_ci",
-        "_cj",
+        F.col("city").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
+        F.explode(offsets).alias("o"), "_ci", "_cj",
     ).select("a", "a_lat", "a_lon", (F.col("_ci") + F.col("o.di")).alias("_ci"), (F.col("_cj") + F.col("o.dj")).alias("_cj"))
     homes = cells.select(F.col("city").alias("b"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "_ci", "_cj")
     cand = probes.join(homes, ["_ci", "_cj"]).where(F.col("a") < F.col("b"))
@@ -62,6 +68,32 @@ def neighbour_links(points: DataFrame, d_km: float) -> DataFrame:
     ).select("a", "b")
 
 
+def cell_links(cells: DataFrame, reach: int, d_km: float) -> DataFrame:
+    """Distinct pairs of different cells holding two points at most ``d_km`` apart.
+
+    Points of one cell are all within ``d_km`` of each other, so only points
+    of different nearby cells are compared, and the comparisons collapse to
+    one row per linked cell pair.
+    """
+    offsets = F.array(
+        *[
+            F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj"))
+            for a in range(-2, 3)
+            for b in range(-reach, reach + 1)
+            if (a, b) > (0, 0)
+        ]
+    )
+    cid = F.concat_ws(":", F.col("_ci").cast("string"), F.col("_cj").cast("string"))
+    probes = cells.select(
+        cid.alias("ca"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.explode(offsets).alias("o"), "_ci", "_cj"
+    ).select("ca", "a_lat", "a_lon", (F.col("_ci") + F.col("o.di")).alias("_ci"), (F.col("_cj") + F.col("o.dj")).alias("_cj"))
+    homes = cells.select(cid.alias("cb"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "_ci", "_cj")
+    near = probes.join(homes, ["_ci", "_cj"]).where(
+        haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= F.lit(d_km)
+    )
+    return near.select(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b")).distinct()
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id reachable from it.
 
@@ -103,13 +135,17 @@ def neighbour_components(locations: DataFrame, d_km: float = 5.0) -> DataFrame:
     """Regions of registry locations chained by neighbours at most ``d_km`` apart.
 
     One row per location with both coordinates: its component (the smallest
-    city text in it) and the component's size.
+    city text in it) and the component's size.  Connectivity is computed on
+    grid cells of side d/√2 (each cell is already connected), linked when two
+    of their points are close enough, so no list of point pairs is built.
     """
     pts = locations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("city", "lat", "lon")
-    links = neighbour_links(pts, d_km)
-    labels = connected_components(pts.select(F.col("city").alias("id")), links)
-    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "component").select(F.col("id").alias("city"), "component", "size")
+    cells, reach = _with_cells(pts, d_km)
+    cells = cells.withColumn("cell", F.concat_ws(":", F.col("_ci").cast("string"), F.col("_cj").cast("string")))
+    labels = connected_components(cells.select(F.col("cell").alias("id")).distinct(), cell_links(cells, reach, d_km))
+    located = cells.select("city", "cell").join(labels.withColumnRenamed("id", "cell"), "cell")
+    regions = located.groupBy("component").agg(F.min("city").alias("_name"), F.count(F.lit(1)).alias("size"))
+    return located.join(regions, "component").select("city", F.col("_name").alias("component"), "size")
 
 
 # Reference SQL (DuckDB): km from each current snapshot's grid point to its registry coordinates.

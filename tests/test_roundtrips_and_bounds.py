@@ -114,3 +114,14 @@ def test_long_chain_of_neighbours_is_one_region(spark):
     got = {r["city"]: (r["component"], r["size"]) for r in geo.neighbour_components(locations_df(spark, pts), 5.0).collect()}
     assert all(got[f"p{i:03d}"] == ("p000", 40) for i in range(40))
     assert got["lonely"] == ("lonely", 1)
+
+
+def test_dense_cluster_and_far_points(spark):
+    from tests.helpers import locations_df
+
+    # Made-up points: 30 within a few hundred metres, and two 20 km away from them and each other.
+    pts = [(f"c{i:02d}", 48.0 + 0.0001 * i, 2.0 + 0.0001 * i) for i in range(30)]
+    pts += [("east", 48.0, 2.27), ("north", 48.18, 2.0)]
+    got = {r["city"]: (r["component"], r["size"]) for r in geo.neighbour_components(locations_df(spark, pts), 5.0).collect()}
+    assert all(got[f"c{i:02d}"] == ("c00", 30) for i in range(30))
+    assert got["east"] == ("east", 1) and got["north"] == ("north", 1)
