@@ -84,3 +84,15 @@ def test_global_rank_is_dense_over_many_partitions(spark):
     got = sorted((r["rank"], r["v"]) for r in ranked.collect())
     assert [r for r, _ in got] == list(range(1, 5001))
     assert [v for _, v in got] == sorted((v for _, v in got), reverse=True)
+
+
+def test_registry_csv_is_read_with_its_declared_types(spark, tmp_path):
+    from brume.sources.registry import read_registry_csv
+
+    # A made-up registry file with accents, a leading space and a missing coordinate.
+    path = tmp_path / "cities.csv"
+    path.write_text("city,lat,lon\nÎle-Verte,47.25,-1.5\n Nîmes,43.8367,4.3601\nMont  Sec,,2.0\n", encoding="utf-8")
+    rows = {r["city"]: r for r in checked_registry(read_registry_csv(spark, str(path))).collect()}
+    assert rows["Île-Verte"]["slug"] == "île-verte" and rows["Île-Verte"]["lon"] == -1.5
+    assert rows[" Nîmes"]["slug"] == "_nîmes"
+    assert rows["Mont  Sec"]["lat"] is None and rows["Mont  Sec"]["slug"] == "mont__sec"
