@@ -22,15 +22,14 @@ RAW_COLUMNS = tuple(f.name for f in RAW.fields)
 def land(lines: DataFrame, root: str) -> None:
     """Append raw lines (``source, run_date, city, fetched_at, payload``) to the landing zone.
 
-    Lines are range-partitioned on the full sort key, so a large run, or a
-    location probed all day, is split over many tasks and files instead of
-    landing in one.
+    Lines are grouped by partition with the REBALANCE hint, so AQE splits a
+    large run (or one swollen by a location probed all day) over several
+    tasks and files instead of landing it in one, with no sampling pass.
     """
-    keys = ("source", "run_date", "city", "fetched_at")
     (
         lines.select(*RAW_COLUMNS)
-        .repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
+        .hint("rebalance", "source", "run_date")
+        .sortWithinPartitions("source", "run_date", "city", "fetched_at")
         .write.mode("append")
         .option("compression", "snappy")
         .partitionBy("source", "run_date")
