@@ -117,9 +117,14 @@ def archive_revisions(days: DataFrame) -> DataFrame:
 def bias_correction(days: DataFrame, min_pairs: int = 3) -> DataFrame:
     """Per city, the least-squares line observed ≈ intercept + slope × forecast, with its RMSE.
 
-    Cities need ``min_pairs`` pairs and two distinct forecast values.
+    Cities need ``min_pairs`` pairs and two distinct forecast values.  The
+    pairs are checkpointed once, since the fit and the residuals both read
+    them and deriving them parses every document.
     """
-    p = pairs(days)
+    from brume.workspace import checkpoint_root
+
+    checkpoint_root(days.sparkSession)
+    p = pairs(days).checkpoint(eager=True)
     fit = (
         p.groupBy("city")
         .agg(
