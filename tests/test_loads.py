@@ -102,3 +102,16 @@ def test_replay_equals_sequential_loads_and_splits(spark):
     assert as_set(seq) == as_set(whole) == as_set(split)
     got = {r["date"]: (r["source"], r["temperature_2m_max"]) for r in read_lake(spark, whole).collect()}
     assert got[d("2024-03-01")] == ("archive", 4.0) and got[d("2024-03-02")] == ("forecast", 5.0)
+
+
+def test_batch_does_not_depend_on_order_or_partitioning(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from brume.sources.tables import read_table
+
+    raw = read_table(spark, sf_dir, "raw_payloads")
+    base = sorted(tuple(r) for r in load.run_batch(raw, d("2024-02-10")).collect())
+    for n, seed in ((1, 1), (13, 2), (29, 3)):
+        shuffled = raw.orderBy(F.rand(seed)).repartition(n)
+        again = sorted(tuple(r) for r in load.run_batch(shuffled, d("2024-02-10")).collect())
+        assert again == base
