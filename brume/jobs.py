@@ -406,7 +406,9 @@ def stream_raw_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     lake_root = _seed_lake(spark, tables_dir)
     landing_root, _, ckpt = _stream_paths(spark, tables_dir, "raw-to-lake")
-    return streams.raw_to_lake(spark, landing_root, lake_root, ckpt, STREAM_FILES_PER_TRIGGER)
+    return streams.raw_to_lake(
+        spark, landing_root, lake_root, ckpt, STREAM_FILES_PER_TRIGGER, base=_lake(spark, tables_dir)
+    )
 
 
 def stream_landing_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -124,19 +124,50 @@ def replace_keys(
     *,
     schema: T.StructType = LAKE,
     scope: str = "keys",
+    keys: DataFrame | None = None,
 ) -> int:
     """Replace the rows of ``batch``'s keys in the table at ``root``; return the batch's rows.
 
-    Only date partitions between the batch's first and last date are read and
-    rewritten (a partition filter at the scan); every other partition is
-    untouched.  ``batch`` should already be materialised (the plans stage
+    With ``keys`` (a ``date, city`` DataFrame covering the batch's keys), every
+    lake row of those keys is dropped, including keys the batch no longer
+    holds.  Only date partitions between the first and last affected date are
+    read and rewritten (a partition filter at the scan); every other partition
+    is untouched.  ``batch`` should already be materialised (the plans stage
     it), since it is read more than once.
     """
     batch = conform(batch, schema)
-    b = batch.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    affected = keys if keys is not None else batch.select("date", "city")
+    b = affected.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if b is None or b["n"] == 0:
         return 0
     old = read_table_at(spark, root, schema).where(F.col("date").between(b["lo"], b["hi"]))
-    new = kept_rows(old, batch, scope=scope).unionByName(batch)
+    if keys is not None:
+        kept = old.join(keys.select("date", "city").distinct(), ["date", "city"], "left_anti")
+    else:
+        kept = kept_rows(old, batch, scope=scope)
+    new = kept.unionByName(batch)
+    # Dates the keys touch that keep no row: a dynamic overwrite only replaces
+    # the partitions its output holds, so these are overwritten empty below.
+    # They are found before the write, from the new contents; their number
+    # is bounded by the affected date span.
+    emptied = (
+        affected.select("date").distinct().join(new.select("date").distinct(), "date", "left_anti").collect()
+        if keys is not None
+        else []
+    )
     write_table(new, root, mode="overwrite", dynamic=True)
-    return int(b["n"])
+    if keys is None:
+        return int(b["n"])
+    _overwrite_emptied_dates(spark, root, [r["date"] for r in emptied], schema)
+    return batch.count()
+
+
+def _overwrite_emptied_dates(spark: SparkSession, root: str, dates: list, schema: T.StructType) -> None:
+    """Overwrite the partitions of ``dates`` with an empty result (no rows, same columns)."""
+    if not dates:
+        return
+    data_schema = T.StructType([f for f in schema.fields if f.name != "date"])
+    for d in dates:
+        path = f"{root.rstrip('/')}/date={d.isoformat()}"
+        if hadoop.exists(spark, path):
+            spark.createDataFrame([], data_schema).write.mode("overwrite").parquet(path)

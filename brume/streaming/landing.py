@@ -13,6 +13,8 @@ micro-batch harmless.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +22,10 @@ from brume.functions.instants import utc_day, utc_hour
 from brume.operators.merge import merge_runs
 from brume.operators.snapshots import cell_sql, current_snapshots, documents
 from brume.operators.unnest import unnest
-from brume.schemas import LAKE_COLUMNS, MEASURES, RAW
+from brume.schemas import FEEDS, LAKE, LAKE_COLUMNS, MEASURES, RAW
 from brume.sources import hadoop, landing
-from brume.sources.lake import read_lake, replace_keys
+from brume.sources.lake import conform, read_lake, replace_keys
+from brume.workspace import new_folder
 from brume.sources.registry import fetchable
 
 
@@ -151,8 +154,6 @@ def _replace_by_key(spark: SparkSession, rows: DataFrame, root: str, cols: list[
     The micro-batch's rows are staged once, since the replacement reads them
     more than once; the table is created on first use.
     """
-    from brume.workspace import new_folder
-
     rows = rows.select(*cols)
     stage = new_folder(spark, "upsert")
     rows.write.parquet(stage)
@@ -161,29 +162,60 @@ def _replace_by_key(spark: SparkSession, rows: DataFrame, root: str, cols: list[
 
 
 def raw_to_lake(
-    spark: SparkSession, landing_root: str, lake_root: str, checkpoint: str, files_per_trigger: int | None = None
+    spark: SparkSession,
+    landing_root: str,
+    lake_root: str,
+    checkpoint: str,
+    files_per_trigger: int | None = None,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Keep the lake current as lines land, late ones included.
 
-    For each micro-batch: R0 is the earliest run date that received lines.
-    Every landed run from R0 on is merged (per key the latest run wins,
-    archive before forecast, then position), and the keys of the runs that
-    received lines are replaced in the lake.  A key's winner can only come
-    from a run at or after the run that touched it, so reading runs from R0
-    on is enough, and the lake equals replaying every run in ascending order.
+    ``base`` is the lake as it stood before the stream started (lake
+    columns); keys that no landed run lists any more fall back to it.
+
+    For each micro-batch, the affected keys are every (date, city) listed by
+    any landed line of a run that received lines, so a re-fetch that drops a
+    day still repairs it.  Documents end at most ``max(end offset)`` days after
+    their run date (seven, the forecast window), so every run that can list an
+    affected key is at or after the earliest affected date minus that many
+    days; those runs are merged (per key the latest run wins, archive before
+    forecast, then position) and replace the affected keys.  The lake then
+    equals replaying every run in ascending order onto ``base``, however the
+    lines are split into micro-batches or the stream is restarted.
     """
     lines = read_landing_stream(spark, landing_root, files_per_trigger)
+    reach = max(f.end_offset for f in FEEDS)
 
     def load(batch: DataFrame, _epoch: int) -> None:
         touched = [r["run_date"] for r in batch.select("run_date").distinct().collect()]
         if not touched:
             return
-        r0 = min(touched)
-        raw = landing.read_landing(spark, landing_root).where(F.col("run_date") >= F.lit(r0))
-        days = unnest(documents(current_snapshots(raw)))
-        keys = days.where(F.col("run_date").isin(*touched)).select("date", "city").distinct()
-        merged = merge_runs(days).join(keys, ["date", "city"], "left_semi").select(*LAKE_COLUMNS)
-        replace_keys(spark, lake_root, merged)
+        landed = landing.read_landing(spark, landing_root)
+        touched_lines = landed.where(F.col("run_date").isin(*touched)).dropDuplicates(
+            ["source", "run_date", "city", "fetched_at"]
+        )
+        stage = new_folder(spark, "stream-keys")
+        unnest(documents(touched_lines)).where(F.col("date").isNotNull()).select("date", "city").distinct().write.parquet(stage)
+        keys = spark.read.schema("date date, city string").parquet(stage)
+        lo = keys.agg(F.min("date")).first()[0]
+        if lo is None:
+            hadoop.delete(spark, stage)
+            return
+        r_lo = min(min(touched), lo - dt.timedelta(days=reach))
+        candidates = landed.where(F.col("run_date") >= F.lit(r_lo))
+        merged = merge_runs(unnest(documents(current_snapshots(candidates)))).join(keys, ["date", "city"], "left_semi")
+        rows = merged.select(*LAKE_COLUMNS)
+        if base is not None:
+            fallback = conform(base, LAKE).join(keys, ["date", "city"], "left_semi").join(
+                rows.select("date", "city"), ["date", "city"], "left_anti"
+            )
+            rows = rows.unionByName(fallback)
+        out = new_folder(spark, "stream-rows")
+        rows.write.parquet(out)
+        replace_keys(spark, lake_root, spark.read.schema(LAKE).parquet(out), keys=keys)
+        hadoop.delete(spark, out)
+        hadoop.delete(spark, stage)
 
     q = (
         lines.writeStream.foreachBatch(load)
@@ -196,7 +228,6 @@ def raw_to_lake(
     return read_lake(spark, lake_root)
 
 
-
 # Reference SQL (DuckDB) for what each stream holds once the landing zone is consumed.
 
 STREAM_LANDING_COUNTS_HOURLY_SQL = """

@@ -60,3 +60,23 @@ def test_stream_restarted_half_way_gives_the_replayed_lake(spark, sf_dir):
     out = streams.raw_to_lake(spark, landing_root, lake_root, ckpt, files_per_trigger=8)
     only_spark, only_sql = diff(out, duck(sf_dir), load.BACKFILL_RUN_DATES_SQL)
     assert not only_spark and not only_sql
+
+
+def test_stream_repairs_days_a_later_refetch_drops(spark):
+    from tests.helpers import T0, d, doc, lake_df, raw_df
+
+    # Made-up run: the first line lists three days, a later re-fetch of the same run lists one.
+    r = d("2024-03-01")
+    first = raw_df(spark, [("archive", r, "x", T0, doc(["2024-02-27", "2024-02-28", "2024-02-29"],
+                                                       [1.0, 2.0, 3.0], [0.0] * 3, [0.0] * 3))])
+    later = raw_df(spark, [("archive", r, "x", T0.replace(hour=9), doc(["2024-02-29"], [9.0], [0.0], [0.0]))])
+    base = lake_df(spark, [(d("2024-02-27"), "x", "forecast", 7.0, 0.0, 0.0, None, None, None)])
+    lake_root = new_folder(spark, "test-lake")
+    load.initial_lake(spark, base, lake_root)
+    landing_root, ckpt = new_folder(spark, "test-landing"), new_folder(spark, "test-ckpt")
+    landing.land(first, landing_root)
+    streams.raw_to_lake(spark, landing_root, lake_root, ckpt, base=base)
+    landing.land(later, landing_root)
+    out = {r["date"]: (r["source"], r["temperature_2m_max"]) for r in
+           streams.raw_to_lake(spark, landing_root, lake_root, ckpt, base=base).collect()}
+    assert out == {d("2024-02-27"): ("forecast", 7.0), d("2024-02-29"): ("archive", 9.0)}
