@@ -45,3 +45,18 @@ def test_no_python_in_core_jobs(spark, sf_dir):
     for job in (jobs.unnest_payloads, jobs.merge_run_batch, jobs.seven_day_mean_max, jobs.forecast_error_by_city):
         p = _plan(job(spark, sf_dir))
         assert "Python" not in p and "ArrowEval" not in p and "BatchEval" not in p
+
+
+def test_lake_reads_for_a_load_prune_to_the_batch_dates(spark, sf_dir):
+    from pyspark.sql import functions as F
+
+    from brume.sources.lake import create_lake, read_lake
+    from brume.workspace import new_folder
+
+    root = new_folder(spark, "test-lake")
+    create_lake(read_table(spark, sf_dir, "weather_lake"), root)
+    lo, hi = dt.date(2024, 1, 20), dt.date(2024, 1, 25)
+    scan = read_lake(spark, root).where(F.col("date").between(lo, hi))
+    p = _plan(scan)
+    assert "PartitionFilters: [isnotnull(date" in p and "2024-01-20" in p and "2024-01-25" in p
+    assert scan.select("date").distinct().count() == 6
