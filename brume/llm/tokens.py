@@ -4,14 +4,10 @@ from __future__ import annotations
 
 import json
 import os
-import re
 from array import array
 from itertools import filterfalse
 
-#: White space after white space: splitting patterns treat such a run as one piece.
-_RUN = re.compile(r"[\s\u180e]{2}")
-#: Where a text with such runs may still be cut.
-_CUT = re.compile(r"(?<![\s\u180e]) (?!\n)")
+import numpy as np
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
@@ -20,53 +16,68 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 
 class CorpusEncoder:
-    """Token ids as the tokenizers library gives them for whole texts.
+    """Token ids of whole texts from a tokenizer that drops white space.
 
-    A text is cut where white space follows a visible character. No piece of the
-    library's splitting patterns crosses such a place, or one between a letter and
-    a comma or full stop, so the ids of a text are those of its parts in order, and
-    each distinct part is encoded once while it is remembered. ``most`` bounds the
-    remembered parts (about 250 bytes each).
+    Such a tokenizer never joins what white space parts, nor a letter and a comma
+    or full stop, so the ids of a text are those of its words in order, and each
+    distinct word is encoded once while it is remembered. ``most`` bounds the
+    remembered words (about 250 bytes each). Raises ``ValueError`` if the
+    tokenizer has tokens for white space.
     """
 
     def __init__(self, path: str, most: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        if self.tokenizer.encode(" \n", add_special_tokens=False).ids:
+            raise ValueError(f"{path} has tokens for white space")
+        # Lower-case Latin words need no normalising or splitting: the model takes them as they are,
+        # many at a time, and the last token of each word shows by its ending.
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        ending = self.plain.model.end_of_word_suffix
+        vocab = self.tokenizer.get_vocab()
+        self.last = np.zeros(max(vocab.values()) + 1, bool)
+        self.last[[i for token, i in vocab.items() if ending and token.endswith(ending)]] = True
         self.most = most
-        self.first: dict[str, bytes] = {}  # parts with nothing before them
-        self.later: dict[str, bytes] = {}  # parts after a space, and those that begin with a newline
-        self.marks = dict(zip(",.\n", self._ids([",", ".", "\n"])))
+        self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(",.", self._ids([",", "."])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
-        if len(self.first) + len(self.later) > self.most:
-            self.first.clear()
-            self.later.clear()
-        parts = [_CUT.split(t) if _RUN.search(t) else t.replace("\n", " \n").split(" ") for t in texts]
-        self._learn({p[0] for p in parts}, self.first, "")
-        heads = [self.first[p[0]] for p in parts]
-        for p in parts:
-            del p[0]
-        later = set(filterfalse(self.later.__contains__, set().union(*parts)))
-        lines = {p for p in later if p[:1] == "\n"}
-        self._learn({p[1:] for p in lines}, self.first, "")
-        self.later.update((p, self.marks["\n"] + self.first[p[1:]]) for p in lines)
-        self._learn(later - lines, self.later, " ")
-        return [head + b"".join(map(self.later.__getitem__, p)) for head, p in zip(heads, parts)]
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, parts: set[str], known: dict[str, bytes], before: str) -> None:
-        parts = set(filterfalse(known.__contains__, parts))
-        marked = {p for p in parts if p[-1:] in (",", ".") and p[-2:-1].lower().isalpha()}
-        new = list(filterfalse(known.__contains__, parts - marked | {p[:-1] for p in marked}))
-        known.update(zip(new, self._ids([before + p for p in new])))
-        known.update((p, known[p[:-1]] + self.marks[p[-1]]) for p in marked)
+        if len(self.known) > self.most:
+            self.known.clear()
+        texts = [t.replace("\n", " ").split(" ") for t in texts]
+        self._learn(set(filterfalse(self.known.__contains__, set().union(*texts))))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def _plain_ids(self, words: list[str]) -> list[bytes]:
+        ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = [0, *(4 * np.flatnonzero(self.last[ids]) + 4).tolist()]
+        raw = ids.tobytes()
+        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
+
+    def _learn(self, words: set[str]) -> None:
+        known = self.known
+        marked = [w for w in words if w[-1:] in (",", ".") and w[-2:-1].lower().isalpha()]
+        words.difference_update(marked)
+        words.update([w[:-1] for w in marked])
+        new = list(filterfalse(known.__contains__, words))
+        plain = [w for w in new if w.isalpha() and (w.isascii() or max(w) < "\u0130")] if self.last.any() else []
+        if plain:
+            known.update(zip(plain, self._plain_ids([w.lower() for w in plain])))
+        rest = list(filterfalse(known.__contains__, new))
+        known.update(zip(rest, self._ids(rest)))
+        for w in marked:
+            known[w] = known[w[:-1]] + self.marks[w[-1]]
 
 
 _encoders: dict[str, CorpusEncoder] = {}
