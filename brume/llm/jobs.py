@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brume import workspace
-from brume.llm import bpe, packing, tables, tokens, wavelet
+from brume.llm import bpe, fingerprints, jaccard, packing, tables, tokens, wavelet
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -25,3 +25,13 @@ def bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens."""
     return packing.pack(tables.read(spark, tables_dir, "documents"), tokens.vocabulary("byte_bpe_50k.json"))
+
+
+def fingerprint_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint every document and an edited copy, with their likeness and that to the next document."""
+    return fingerprints.compare_with_next(tables.read(spark, tables_dir, "documents"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by 90 percent of their three-word shingles."""
+    return jaccard.link_groups(tables.read(spark, tables_dir, "documents"), words=3, percent=90)
