@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from brume import workspace
-from brume.llm import bpe, fingerprints, jaccard, packing, tables, tokens, wavelet
+from brume.llm import bpe, fingerprints, jaccard, packing, repeats, tables, tokens, wavelet
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,3 +35,8 @@ def fingerprint_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents linked by 90 percent of their three-word shingles."""
     return jaccard.link_groups(tables.read(spark, tables_dir, "documents"), words=3, percent=90)
+
+
+def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove every byte in a string of 400 bytes that occurs elsewhere; a report per document."""
+    return repeats.removal_report(tables.read(spark, tables_dir, "documents"), length=400)
