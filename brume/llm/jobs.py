@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brume import workspace
-from brume.llm import bpe, fingerprints, jaccard, packing, repeats, tables, tokens, wavelet
+from brume.llm import bpe, fingerprints, jaccard, lines, packing, repeats, search, tables, tokens, toxicity, wavelet
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,3 +41,26 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove every byte in a string of 400 bytes that occurs elsewhere; a report per document."""
     return repeats.removal_report(tables.read(spark, tables_dir, "documents"), length=400)
+
+
+def common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the blocks of lines that an earlier one has."""
+    return lines.remove_common_blocks(tables.read(spark, tables_dir, "documents"))
+
+
+def largest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the largest inner product, on vectors
+    of whole 64ths. Vectors that are null or hold a null or non-finite number are left out."""
+    rows = tables.read(spark, tables_dir, "embeddings")
+    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = rows.where(~odd).select("vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return search.top_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document; a third of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = tables.read(spark, tables_dir, "documents")
+    weights = toxicity.train(docs, tables.read(spark, tables_dir, "labels").where(~held_out))
+    scores = toxicity.score(docs, weights)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
