@@ -68,14 +68,20 @@ def entries(ranked: list[tuple[int, int]], n: int, lone: int, percent: int, rare
     return found
 
 
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """Whether two sets may be similar enough, by their sizes and sketches (columns with those prefixes).
+
+    Each class with different parity holds a shingle that only one of the two has,
+    so no pair that is linked fails.
+    """
+    odd = [F.bit_count(F.col(f"{a}sketch")[i].bitwiseXOR(F.col(f"{b}sketch")[i])) for i in range(_SKETCH)]
+    return sum(odd[1:], odd[0]) * (100 + percent) <= (F.col(f"{a}n") + F.col(f"{b}n")) * (100 - percent)
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose sets reach the similarity."""
-    brief = sets.select("id", "n", "sketch")
-    left, right = (brief.select(*(F.col(c).alias(f"{side}{c}") for c in brief.columns)) for side in "ab")
-    odd = F.aggregate(F.zip_with("asketch", "bsketch", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, x: s + x)
-    # Each class with different parity holds a shingle that only one of the two has.
-    most = (F.col("an") + F.col("bn")) * (100 - percent) / (100 + percent)
-    near = pairs.join(left, pairs.a == F.col("aid")).join(right, F.col("b") == F.col("bid")).where(odd <= most).select("a", "b")
+    left, right = (sets.select(*(F.col(c).alias(f"{side}{c}") for c in ("id", "n", "sketch"))) for side in "ab")
+    near = pairs.join(left, F.col("a") == F.col("aid")).join(right, F.col("b") == F.col("bid")).where(_may_link("a", "b", percent)).select("a", "b")
     whole = sets.select("id", "shingles")
     both = near.join(whole.toDF("a", "sa"), "a").join(whole.toDF("b", "sb"), "b")
     common = F.size(F.array_intersect("sa", "sb"))
@@ -153,9 +159,12 @@ def link_groups(docs: DataFrame, words: int = 5, percent: int = 80, rare: int =
 
         grouped = posts.select("entry", "id").join(groups, "id")
         mixed = grouped.groupBy("entry").agg(F.min("component").alias("_a"), F.max("component").alias("_b")).where("_a != _b").select("entry")
-        grouped = grouped.join(mixed, "entry")
-        others = grouped.select("entry", F.col("id").alias("b"), F.col("component").alias("_c"))
-        cross = grouped.join(others, "entry").where("component < _c").select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b")).distinct()
+        left, right = (
+            grouped.join(mixed, "entry").join(sets.select("id", "n", "sketch"), "id").select(*(F.col(c).alias(f"{side}{c}") for c in ("entry", "id", "component", "n", "sketch")))
+            for side in "ab"
+        )
+        apart = (F.col("aentry") == F.col("bentry")) & (F.col("acomponent") < F.col("bcomponent"))
+        cross = left.join(right, apart & _may_link("a", "b", percent)).select(F.least("aid", "bid").alias("a"), F.greatest("aid", "bid").alias("b")).distinct()
         more = own.stage(_verified(cross, sets, percent), "more-links")
         groups = tables.stage(connected_components(ids, links.union(more)), "groups")
 
