@@ -194,14 +194,14 @@ def repeated_spans(texts: DataFrame, own: tables.Scratch, length: int, most: int
     return whole.union(indexed).union(counted)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, most: int = 4096) -> DataFrame:
     """Remove from every text of ``docs(doc_id, text)`` each byte that lies in a string
     of ``length`` bytes which also starts anywhere else, in the same text or another.
 
     Texts count as UTF-8 bytes, null as empty; matches stay within one text, and all
     are judged on the input. Returns ``doc_id``, ``kept`` (binary), ``n_bytes``,
     ``n_removed`` and ``n_spans`` (maximal removed runs). Other columns are ignored;
-    equal rows count as repeats of each other.
+    equal rows count as repeats of each other. ``most`` is that of ``repeated_spans``.
     """
     text = tables.whole_text(docs)
     texts = docs.select(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), F.xxhash64(text).alias("digest"), text.alias("text"))
@@ -225,7 +225,7 @@ def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
             yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     with tables.scratch(docs.sparkSession) as own:
-        spans = repeated_spans(texts, own, length).groupBy("id", "digest", "start").agg(F.max("end").alias("end"))
+        spans = repeated_spans(texts, own, length, most).groupBy("id", "digest", "start").agg(F.max("end").alias("end"))
         spans = tables.stage(spans.groupBy("id", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("s")), "repeats")
     marked = texts.join(spans, ["id", "digest"], "left").select("id", "text", F.col("s.start").alias("starts"), F.col("s.end").alias("ends"))
     return marked.mapInArrow(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
