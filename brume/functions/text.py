@@ -11,10 +11,11 @@ def slug(name: Column | str) -> Column:
 
     Nothing else changes: accents, hyphens, leading and repeated spaces stay,
     so ``' Nîmes'`` gives ``'_nîmes'`` and ``'Saint-Étienne'`` gives
-    ``'saint-étienne'``.  ``lower`` uses the JVM's Unicode case mapping.
+    ``'saint-étienne'``.  Each letter maps to one
+    lower-case letter, whatever stands beside it.
     """
     c = F.col(name) if isinstance(name, str) else name
-    return F.replace(F.lower(c), F.lit(" "), F.lit("_"))
+    return F.replace(F.lower(F.translate(c, "İΣ", "iσ")), F.lit(" "), F.lit("_"))
 
 
 def partition_path(date: Column | str, city: Column | str) -> Column:
@@ -26,5 +27,7 @@ def partition_path(date: Column | str, city: Column | str) -> Column:
 
 def partition_value(path: Column | str, key: str) -> Column:
     """The value of folder ``<key>=<value>`` in a file path, percent-decoded; empty if absent."""
-    p = F.col(path) if isinstance(path, str) else path
-    return F.url_decode(F.regexp_extract(p, f"/{key}=([^/]+)/", 1))
+    value = F.regexp_extract(F.col(path) if isinstance(path, str) else path, f"/{key}=([^/]+)/", 1)
+    for _ in range(2):  # folder names are escaped, and so is the path they stand in
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return value

@@ -391,11 +391,6 @@ def approx_heavy_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- streaming -------------------------------------------------------------
 
-# Files per micro-batch when following a freshly landed zone, so that the
-# landing is consumed in several increments rather than one.
-STREAM_FILES_PER_TRIGGER = 16
-
-
 def _stream_paths(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str, str]:
     return _seed_landing(spark, tables_dir), new_folder(spark, f"{name}-out"), new_folder(spark, f"{name}-ckpt")
 
@@ -407,7 +402,7 @@ def stream_raw_to_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake_root = _seed_lake(spark, tables_dir)
     landing_root, _, ckpt = _stream_paths(spark, tables_dir, "raw-to-lake")
     return streams.raw_to_lake(
-        spark, landing_root, lake_root, ckpt, STREAM_FILES_PER_TRIGGER, base=_lake(spark, tables_dir)
+        spark, landing_root, lake_root, ckpt, None, base=_lake(spark, tables_dir)
     )
 
 
@@ -416,7 +411,7 @@ def stream_landing_counts_hourly(spark: SparkSession, tables_dir: str) -> DataFr
     from brume.streaming import landing as streams
 
     return streams.landing_counts_hourly(
-        spark, *_stream_paths(spark, tables_dir, "hourly"), STREAM_FILES_PER_TRIGGER
+        spark, *_stream_paths(spark, tables_dir, "hourly"), None
     )
 
 
@@ -424,14 +419,14 @@ def stream_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines landed after their run date ended, per feed and run date, followed as a stream."""
     from brume.streaming import landing as streams
 
-    return streams.late_arrivals(spark, *_stream_paths(spark, tables_dir, "late"), STREAM_FILES_PER_TRIGGER)
+    return streams.late_arrivals(spark, *_stream_paths(spark, tables_dir, "late"), None)
 
 
 def stream_latest_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The newest forecast per city and day, maintained as forecast lines stream in."""
     from brume.streaming import landing as streams
 
-    return streams.latest_forecast(spark, *_stream_paths(spark, tables_dir, "latest"), STREAM_FILES_PER_TRIGGER)
+    return streams.latest_forecast(spark, *_stream_paths(spark, tables_dir, "latest"), None)
 
 
 def stream_run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -440,7 +435,7 @@ def stream_run_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     return streams.run_completeness(
         spark, _t(spark, tables_dir, "locations"), *_stream_paths(spark, tables_dir, "completeness"),
-        STREAM_FILES_PER_TRIGGER,
+        None,
     )
 
 

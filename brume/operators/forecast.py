@@ -161,7 +161,7 @@ ov AS (
 ),
 pairs AS (
   SELECT fv.city, fv.date, fv.run_date, CAST(fv.date - fv.run_date AS INTEGER) AS lead, f, o,
-         CAST(f AS DECIMAL(28,1)) - CAST(o AS DECIMAL(28,1)) AS diff
+         CAST(f AS DECIMAL(28,12)) - CAST(o AS DECIMAL(28,12)) AS diff
   FROM fv JOIN ov USING (city, date) WHERE f IS NOT NULL AND o IS NOT NULL
 )"""
 
@@ -197,7 +197,7 @@ fv AS (
   FROM days WHERE source = 'forecast' GROUP BY run_date, city, date
 ),
 nn AS (
-  SELECT *, abs(CAST(v AS DECIMAL(28,1)) - lag(CAST(v AS DECIMAL(28,1))) OVER (PARTITION BY city, date ORDER BY run_date)) AS step
+  SELECT *, abs(CAST(v AS DECIMAL(28,12)) - lag(CAST(v AS DECIMAL(28,12))) OVER (PARTITION BY city, date ORDER BY run_date)) AS step
   FROM fv WHERE v IS NOT NULL
 )
 SELECT city, date, count(*) AS runs, arg_min(v, run_date) AS first_value, arg_max(v, run_date) AS last_value,

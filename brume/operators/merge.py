@@ -37,15 +37,21 @@ def pick_first(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFra
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def _dated(days: DataFrame) -> DataFrame:
+    """The rows, failing on one without a date."""
+    missing = F.raise_error(F.concat(F.lit("a daily row has no date: "), F.coalesce("city", F.lit("?")))).cast("date")
+    return days.withColumn("date", F.coalesce("date", missing))
+
+
 def merge_batch(days: DataFrame) -> DataFrame:
     """One run's merged batch in lake columns.
 
     Per (date, city) the archive row wins over the forecast row, then the
     lower position; the winning row is kept whole, even with NULL measures,
-    and values are never combined across rows.  Rows without a date are
-    dropped.
+    and values are never combined across rows.  A row without a date is an
+    error.
     """
-    rows = days.where(F.col("date").isNotNull())
+    rows = _dated(days)
     best = pick_first(rows, ["date", "city"], [feed_priority("source"), F.col("position")])
     return best.select(*LAKE_COLUMNS)
 
@@ -56,7 +62,7 @@ def merge_runs(days: DataFrame) -> DataFrame:
     This is what applying the runs one by one in ascending run-date order
     leaves, computed in a single shuffle.
     """
-    rows = days.where(F.col("date").isNotNull())
+    rows = _dated(days)
     best = pick_first(
         rows,
         ["date", "city"],

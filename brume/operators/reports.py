@@ -2,7 +2,7 @@
 
 Forecast and observation rows count alike, and a key with two rows counts
 twice, as in the serving table.  Means of measures are exact: the non-null
-values are summed as decimals at the measures' recorded precision and then
+values are summed as decimals that keep their digits and then
 divided, so the result does not depend on how Spark splits the sum.
 """
 
@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from brume.operators.ranking import global_row_number, top_k
 
-# Measures are recorded with one decimal (°C and mm); sums at this scale are exact.
-MEASURE_SCALE = 1
+# Decimals kept in sums of measures: more than any source records, so no value is rounded.
+MEASURE_SCALE = 12
 
 
 def exact_sum(c: Column | str, scale: int | None = MEASURE_SCALE) -> Column:
@@ -228,7 +228,7 @@ LIMIT 10
 
 AVG_PRECIPITATION_BY_CITY_SQL = """
 WITH m AS (
-  SELECT city, CAST(sum(CAST(precipitation_sum AS DECIMAL(28,1))) AS DOUBLE)
+  SELECT city, CAST(sum(CAST(precipitation_sum AS DECIMAL(28,12))) AS DOUBLE)
                / nullif(count(precipitation_sum), 0) AS mean_precipitation
   FROM weather_lake GROUP BY city
 )
@@ -239,7 +239,7 @@ FROM m
 
 AVG_MAX_TEMPERATURE_BY_CITY_SQL = """
 WITH m AS (
-  SELECT city, CAST(sum(CAST(temperature_2m_max AS DECIMAL(28,1))) AS DOUBLE)
+  SELECT city, CAST(sum(CAST(temperature_2m_max AS DECIMAL(28,12))) AS DOUBLE)
                / nullif(count(temperature_2m_max), 0) AS mean_max
   FROM weather_lake GROUP BY city
 )
@@ -258,9 +258,9 @@ SELECT city, date, source, temperature_2m_max FROM (
 MONTHLY_CITY_SUMMARY_SQL = """
 SELECT city, CAST(date_trunc('month', date) AS DATE) AS month,
        count(*) AS days,
-       CAST(sum(CAST(temperature_2m_max AS DECIMAL(28,1))) AS DOUBLE) / nullif(count(temperature_2m_max), 0) AS mean_max,
-       CAST(sum(CAST(temperature_2m_min AS DECIMAL(28,1))) AS DOUBLE) / nullif(count(temperature_2m_min), 0) AS mean_min,
-       CAST(sum(CAST(precipitation_sum AS DECIMAL(28,1))) AS DOUBLE) AS total_precipitation,
+       CAST(sum(CAST(temperature_2m_max AS DECIMAL(28,12))) AS DOUBLE) / nullif(count(temperature_2m_max), 0) AS mean_max,
+       CAST(sum(CAST(temperature_2m_min AS DECIMAL(28,12))) AS DOUBLE) / nullif(count(temperature_2m_min), 0) AS mean_min,
+       CAST(sum(CAST(precipitation_sum AS DECIMAL(28,12))) AS DOUBLE) AS total_precipitation,
        count(*) FILTER (WHERE precipitation_sum > 0) AS wet_days
 FROM weather_lake GROUP BY ALL
 """
@@ -279,7 +279,7 @@ SEVEN_DAY_MEAN_MAX_SQL = """
 WITH k AS (SELECT DISTINCT date, city FROM weather_lake),
 w AS (
   SELECT k.date, k.city,
-         sum(CAST(l.temperature_2m_max AS DECIMAL(28,1))) AS s,
+         sum(CAST(l.temperature_2m_max AS DECIMAL(28,12))) AS s,
          count(l.temperature_2m_max) AS n
   FROM k JOIN weather_lake l
     ON l.city = k.city AND l.date BETWEEN k.date - INTERVAL 6 DAY AND k.date

@@ -179,7 +179,7 @@ FROM i GROUP BY city, g HAVING count(*) >= 2
 
 GAP_FILL_LINEAR_SQL = """
 WITH known AS (
-  SELECT city, date, CAST(sum(CAST(temperature_2m_max AS DECIMAL(28,1))) AS DOUBLE)
+  SELECT city, date, CAST(sum(CAST(temperature_2m_max AS DECIMAL(28,12))) AS DOUBLE)
                      / nullif(count(temperature_2m_max), 0) AS v
   FROM weather_lake GROUP BY city, date
 ),

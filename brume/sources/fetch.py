@@ -43,7 +43,7 @@ Transport = Callable[[str], tuple[int, str]]
 
 
 class HttpTransport:
-    """GET with a timeout and bounded retries on network errors and 5xx answers."""
+    """GET with a timeout and bounded retries on network errors and 429 or 5xx answers."""
 
     def __init__(self, timeout: float = 15.0, retries: int = 2, backoff: float = 1.0):
         self.timeout = timeout
@@ -57,7 +57,7 @@ class HttpTransport:
                 with urllib.request.urlopen(url, timeout=self.timeout) as r:
                     return r.status, r.read().decode("utf-8")
             except urllib.error.HTTPError as e:
-                if e.code < 500 or attempt >= self.retries:
+                if (e.code < 500 and e.code != 429) or attempt >= self.retries:
                     return e.code, e.read().decode("utf-8", "replace")
             except (urllib.error.URLError, TimeoutError, OSError):
                 if attempt >= self.retries:
@@ -96,7 +96,7 @@ def _fetch_batches(endpoints: dict[str, str], transport: Transport) -> Callable[
                         "source": row["source"],
                         "run_date": row["run_date"],
                         "city": row["city"],
-                        "fetched_at": dt.datetime.now(dt.timezone.utc).replace(tzinfo=None),
+                        "fetched_at": dt.datetime.now(dt.timezone.utc),
                         "status": status,
                         "payload": text,
                         "error": error,

@@ -130,17 +130,16 @@ def replace_keys(
 
     With ``keys`` (a ``date, city`` DataFrame covering the batch's keys), every
     lake row of those keys is dropped, including keys the batch no longer
-    holds.  Only date partitions between the first and last affected date are
-    read and rewritten (a partition filter at the scan); every other partition
-    is untouched.  ``batch`` should already be materialised (the plans stage
+    holds.  Only the date partitions of the affected keys are read and rewritten (a
+    partition filter at the scan); every other partition is untouched.  ``batch`` should already be materialised (the plans stage
     it), since it is read more than once.
     """
     batch = conform(batch, schema)
     affected = keys if keys is not None else batch.select("date", "city")
-    b = affected.agg(F.min("date").alias("lo"), F.max("date").alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    if b is None or b["n"] == 0:
+    per_date = affected.groupBy("date").count().collect()  # one row per affected day
+    if not per_date:
         return 0
-    old = read_table_at(spark, root, schema).where(F.col("date").between(b["lo"], b["hi"]))
+    old = read_table_at(spark, root, schema).where(F.col("date").isin([r["date"] for r in per_date]))
     if keys is not None:
         kept = old.join(keys.select("date", "city").distinct(), ["date", "city"], "left_anti")
     else:
@@ -157,7 +156,7 @@ def replace_keys(
     )
     write_table(new, root, mode="overwrite", dynamic=True)
     if keys is None:
-        return int(b["n"])
+        return sum(r["count"] for r in per_date)
     _overwrite_emptied_dates(spark, root, [r["date"] for r in emptied], schema)
     return batch.count()
 

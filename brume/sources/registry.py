@@ -35,7 +35,7 @@ def slug_collisions(locations: DataFrame) -> DataFrame:
 
 def check_no_collisions(locations: DataFrame) -> None:
     """Fail, naming the slugs, when two registry rows share one."""
-    bad = slug_collisions(locations).select("slug").orderBy("slug").limit(20).collect()
+    bad = slug_collisions(locations).select("slug").orderBy("slug").collect()
     if bad:
         names = ", ".join(r["slug"] for r in bad)
         raise SlugCollisionError(f"registry names collide on slug(s): {names}")
