@@ -72,11 +72,10 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, swapped: list[tuple[str, str]
     sizes is added to the loss: few words tell, and long texts hold very many.
     """
     size = (1 << BITS) + 1
-    row = np.repeat(np.arange(len(rows)), [len(r) + 1 for r in rows])
-    column = np.concatenate([np.append(r, size - 1) for r in rows])
-    common = np.bincount(column, minlength=size) >= least
-    common[size - 1] = True
-    row, column = row[common[column]], column[common[column]]
+    column, every = np.concatenate(rows).astype(np.int32), np.arange(len(rows), dtype=np.int32)
+    common = (np.bincount(column, minlength=size) >= least)[column]
+    row = np.concatenate((np.repeat(every, [len(r) for r in rows])[common], every))
+    column = np.concatenate((column[common], np.full(len(rows), size - 1, np.int32)))
     used, column = np.unique(column, return_inverse=True)
     weight = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
     pairs = {}
@@ -105,7 +104,7 @@ def fit(rows: list[np.ndarray], toxic: np.ndarray, swapped: list[tuple[str, str]
     return full
 
 
-def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> np.ndarray:
+def train(docs: DataFrame, labels: DataFrame, most: int = 3000) -> np.ndarray:
     """Fit on labelled texts: ``docs(doc_id, text)`` with ``labels(doc_id, toxic)``.
 
     Takes at most ``most`` rows of either class, chosen by a hash of ``doc_id``. Rows
@@ -126,7 +125,9 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 6000) -> np.ndarray:
     if not rows.num_rows:
         return np.zeros((1 << BITS) + 1)
     swapped = [tuple(s.split(" ")) for pairs in rows["swaps"].to_pylist() for s in pairs]
-    return fit([np.asarray(f, np.int64) for f in rows["features"].to_pylist()], np.array(rows["toxic"].to_pylist()) == 1, swapped)
+    features = rows["features"].combine_chunks()
+    each = np.split(features.flatten().to_numpy(), (features.offsets.to_numpy() - features.offsets[0].as_py())[1:-1])
+    return fit(each, rows["toxic"].to_numpy() == 1, swapped)
 
 
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
