@@ -8,7 +8,6 @@ from brume.functions.dates import archive_window, feed_window, forecast_window,
 from brume.functions.geo import EARTH_RADIUS_KM, haversine_km
 from brume.functions.payload import (
     daily_keys,
-    measure_at,
     parse_payload,
     text_cell_is_bad,
     to_measure,
@@ -23,7 +22,6 @@ __all__ = [
     "forecast_window",
     "haversine_km",
     "iso_day",
-    "measure_at",
     "parse_payload",
     "partition_path",
     "partition_value",

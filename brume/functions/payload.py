@@ -41,17 +41,3 @@ def to_measure(cell: Column) -> Column:
 def text_cell_is_bad(cell: Column) -> Column:
     """True for a non-null cell that does not hold a usable number."""
     return cell.isNotNull() & to_measure(cell).isNull()
-
-
-def measure_at(daily: Column, name: str, pos: Column, n_days: Column) -> Column:
-    """Typed value of variable ``name`` at 0-based ``pos``; NULL if the array is absent.
-
-    An array whose length differs from ``daily.time`` raises, since its cells
-    could not be aligned with the days.
-    """
-    arr = daily[name]
-    guarded = F.when(
-        arr.isNotNull() & (F.size(arr) != n_days),
-        F.raise_error(F.concat(F.lit("daily arrays of unequal length: "), F.lit(name))),
-    ).otherwise(F.try_element_at(arr, pos + 1))
-    return to_measure(guarded)

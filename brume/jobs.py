@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from brume.operators import approx, audit, forecast, geo, packing, reports, series
+from brume.operators import approx, audit, forecast, geo, history, packing, reports, series
 from brume.operators import snapshots as snap
 from brume.operators.unnest import unnest
 from brume.plans import load as loads
@@ -88,10 +88,10 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_retention(
     spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RETENTION_DATE, keep_days: int = 0
 ) -> DataFrame:
-    """Land the raw table into a fresh landing zone, expire old runs, read what stays."""
-    root = _seed_landing(spark, tables_dir)
-    landing.expire(spark, root, run_date - dt.timedelta(days=keep_days))
-    return landing.read_landing(spark, root)
+    """The landing zone without runs that are over ``keep_days`` older than ``run_date``."""
+    kept_root = new_folder(spark, "landing")
+    landing.retain(spark, _seed_landing(spark, tables_dir), kept_root, run_date - dt.timedelta(days=keep_days))
+    return landing.read_landing(spark, kept_root)
 
 
 def current_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,7 +154,7 @@ def merge_run_batch(spark: SparkSession, tables_dir: str, run_date: dt.date = DE
 
 
 def daily_load(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Load one run onto a copy of the lake, with quarantine and landing expiry."""
+    """Load one run onto a copy of the lake, with a quarantine."""
     lake_root = _seed_lake(spark, tables_dir)
     landing_root = _seed_landing(spark, tables_dir)
     raw = landing.read_landing(spark, landing_root)
@@ -192,6 +192,16 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lake(spark, lake_root)
 
 
+def lake_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version that each lake day had from run to run, so that past reports can be reproduced."""
+    return history.version_history(_days(spark, tables_dir), _t(spark, tables_dir, "weather_lake"))
+
+
+def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The archive requests that complete the lake's observations."""
+    return history.backfill_requests(_t(spark, tables_dir, "locations"), _t(spark, tables_dir, "weather_lake"))
+
+
 def lake_changes_for_run(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Per batch key of one run: insert, same or update against the lake, for downstream merges."""
     batch = loads.run_batch(_t(spark, tables_dir, "raw_payloads"), run_date)

@@ -47,27 +47,6 @@ def _with_cells(points: DataFrame, d_km: float) -> tuple[DataFrame, int]:
     return cells, reach_j
 
 
-def neighbour_links(points: DataFrame, d_km: float) -> DataFrame:
-    """Pairs (a, b), a < b, of points at most ``d_km`` apart, found through grid cells.
-
-    Kept for callers that need the point links themselves; the region job
-    uses :func:`cell_links`, which never lists the pairs inside a cell.
-    """
-    cells, reach = _with_cells(points, d_km)
-    offsets = F.array(
-        *[F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj")) for a in range(-2, 3) for b in range(-reach, reach + 1)]
-    )
-    probes = cells.select(
-        F.col("city").alias("a"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
-        F.explode(offsets).alias("o"), "_ci", "_cj",
-    ).select("a", "a_lat", "a_lon", (F.col("_ci") + F.col("o.di")).alias("_ci"), (F.col("_cj") + F.col("o.dj")).alias("_cj"))
-    homes = cells.select(F.col("city").alias("b"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "_ci", "_cj")
-    cand = probes.join(homes, ["_ci", "_cj"]).where(F.col("a") < F.col("b"))
-    return cand.where(
-        haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= F.lit(d_km)
-    ).select("a", "b")
-
-
 def cell_links(cells: DataFrame, reach: int, d_km: float) -> DataFrame:
     """Distinct pairs of different cells holding two points at most ``d_km`` apart.
 

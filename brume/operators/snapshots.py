@@ -96,10 +96,10 @@ def validation_report(docs: DataFrame) -> DataFrame:
     )
 
 
-def measure_presence(docs: DataFrame) -> DataFrame:
-    """One row: for each required measure, how many loadable documents carry it."""
+def measure_presence(docs: DataFrame, *keys: str) -> DataFrame:
+    """One row (per ``keys``): for each required measure, how many loadable documents carry it."""
     daily = F.col("doc.daily")
-    return loadable(docs).agg(
+    return loadable(docs).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("documents"),
         *[F.count_if(F.map_contains_key(daily, m)).alias(m) for m in MEASURES],
     )

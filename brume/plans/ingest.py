@@ -1,8 +1,9 @@
 """Fetch and land one run, and the daily entry point that also loads it.
 
 A ``fetcher`` turns a request DataFrame into a response DataFrame (see
-``brume.sources.fetch.RESPONSE``); the default fetches over HTTP on the
-executors.  Responses are materialised once, so task retries or later stages
+``brume.sources.fetch.RESPONSE``); the default, ``brume.sources.fetch.fetch``,
+fetches over HTTP on the executors.  ``functools.partial`` sets its options, such
+as another service's ``endpoints``.  Responses are materialised once, so task retries or later stages
 never call the service again.
 """
 
@@ -29,21 +30,17 @@ class FetchFailedError(RuntimeError):
     """Some requests of a run produced no document and partial runs are not allowed."""
 
 
-def http_fetcher(requests: DataFrame) -> DataFrame:
-    return fetching.fetch(requests)
-
-
-def fetch_feed(locations: DataFrame, run_date: dt.date, source: str, fetcher: Fetcher = http_fetcher) -> DataFrame:
+def fetch_feed(locations: DataFrame, run_date: dt.date, source: str, fetcher: Fetcher = fetching.fetch) -> DataFrame:
     """Responses of one feed for every fetchable registry city."""
     reqs = request_fanout(locations, run_date).where(f"source = '{source}'")
     return fetcher(reqs)
 
 
-def fetch_forecast(locations: DataFrame, run_date: dt.date, fetcher: Fetcher = http_fetcher) -> DataFrame:
+def fetch_forecast(locations: DataFrame, run_date: dt.date, fetcher: Fetcher = fetching.fetch) -> DataFrame:
     return fetch_feed(locations, run_date, FORECAST, fetcher)
 
 
-def fetch_archive(locations: DataFrame, run_date: dt.date, fetcher: Fetcher = http_fetcher) -> DataFrame:
+def fetch_archive(locations: DataFrame, run_date: dt.date, fetcher: Fetcher = fetching.fetch) -> DataFrame:
     return fetch_feed(locations, run_date, ARCHIVE, fetcher)
 
 
@@ -61,7 +58,7 @@ def ingest_snapshots(
     run_date: dt.date,
     landing_root: str,
     *,
-    fetcher: Fetcher = http_fetcher,
+    fetcher: Fetcher = fetching.fetch,
     failures_root: str | None = None,
 ) -> Ingested:
     """Fetch both feeds for every registry city and land each whole response as a raw line.
@@ -93,14 +90,14 @@ def daily_run(
     landing_root: str,
     lake_root: str,
     *,
-    fetcher: Fetcher = http_fetcher,
-    allow_partial: bool = True,
+    fetcher: Fetcher = fetching.fetch,
+    allow_partial: bool = False,
     quarantine_root: str | None = None,
 ) -> tuple[Ingested, LoadResult]:
-    """Fetch, land, normalise and load one run; expire older raw runs after the write.
+    """Fetch, land, normalise and load one run.
 
-    With ``allow_partial=False`` a run with failed fetches stops before the
-    lake is touched.
+    A run with failed fetches stops before the lake is touched, unless
+    ``allow_partial`` is set.
     """
     ingested = ingest_snapshots(spark, locations, run_date, landing_root, fetcher=fetcher)
     if ingested.failed and not allow_partial:

@@ -29,7 +29,7 @@ from brume.operators.snapshots import current_snapshots, documents, measure_pres
 from brume.operators.unnest import unnest
 from brume.schemas import LAKE, LAKE_COLUMNS, LOAD_RUNS, MEASURES
 from brume.sources import hadoop, landing
-from brume.sources.lake import conform, read_lake, replace_keys, write_table
+from brume.sources.lake import conform, replace_keys, write_table
 from brume.workspace import new_folder
 
 
@@ -62,10 +62,9 @@ def staged_batch(spark: SparkSession, raw: DataFrame, run_date: dt.date) -> Data
     return spark.read.schema(LAKE).parquet(stage).select(*LAKE_COLUMNS)
 
 
-def _checked_stage(spark: SparkSession, docs: DataFrame, run_date: dt.date) -> DataFrame:
+def _checked_stage(spark: SparkSession, docs: DataFrame, run_date: dt.date, stage: str) -> DataFrame:
     presence = measure_presence(docs).first()
     check_batch(presence, 1 if presence and presence["documents"] else 0)
-    stage = new_folder(spark, "batch")
     merge_batch(unnest(docs)).write.mode("overwrite").parquet(stage)
     batch = spark.read.schema(LAKE).parquet(stage).select(*LAKE_COLUMNS)
     if batch.isEmpty():
@@ -81,22 +80,24 @@ def checked_batch(spark: SparkSession, raw: DataFrame, run_date: dt.date) -> Dat
     """
     docs = run_documents(raw, run_date).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return _checked_stage(spark, docs, run_date)
+        return _checked_stage(spark, docs, run_date, new_folder(spark, "batch"))
     finally:
         docs.unpersist()
 
 
-def quarantine(docs: DataFrame, root: str) -> int:
+def quarantine(docs: DataFrame, root: str, run_date: dt.date | None = None) -> int:
     """Write documents without daily data, with their reason, partitioned by run date;
-    return how many there were."""
+    return how many there were.
+
+    With ``run_date``, ``docs`` are that run's, and its earlier rejects are replaced
+    even if none is left.
+    """
     bad = rejected(docs)
-    (
-        bad.repartition("run_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("run_date")
-        .parquet(root)
-    )
+    if run_date is None:
+        rows = bad.hint("rebalance", "run_date").write.option("partitionOverwriteMode", "dynamic")
+        rows.mode("overwrite").partitionBy("run_date").parquet(root)
+    else:
+        bad.drop("run_date").write.mode("overwrite").parquet(f"{root.rstrip('/')}/run_date={run_date.isoformat()}")
     return bad.count()
 
 
@@ -117,20 +118,40 @@ def daily_load(
     checks, the quarantine and the batch.  ``scope="keys"`` replaces only
     the batch's (date, city) keys; ``"grid"`` clears the whole dates × cities
     grid of the batch first.  Rejected documents go to ``quarantine_root``
-    when given.  After a successful write, landing partitions older than
-    ``run_date - keep_days`` are expired when ``landing_root`` is given.
+    when given.  With ``landing_root``, the result names the landing folders older than
+    ``run_date - keep_days``, which may go now that the lake is written.
     """
+    stage = new_folder(spark, "batch")
     docs = run_documents(raw, run_date).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        batch = _checked_stage(spark, docs, run_date)
+        batch = _checked_stage(spark, docs, run_date, stage)
         result = LoadResult([run_date])
         if quarantine_root:
-            result.rejected_documents = quarantine(docs, quarantine_root)
+            result.rejected_documents = quarantine(docs, quarantine_root, run_date)
     finally:
         docs.unpersist()
     result.rows_written = replace_keys(spark, lake_root, batch, scope=scope)
+    hadoop.delete(spark, stage)
     if landing_root:
-        result.expired = landing.expire(spark, landing_root, run_date - dt.timedelta(days=keep_days))
+        result.expired = landing.expired(spark, landing_root, run_date - dt.timedelta(days=keep_days))
+    return result
+
+
+def load_city_folders(spark: SparkSession, raw: DataFrame, lake_root: str, run_date: dt.date) -> LoadResult:
+    """Load one run into a lake that keeps one folder per date and city.
+
+    A folder holds all rows of its key, so the batch's folders are overwritten and
+    no other file is read or changed.  Checks and merge are those of :func:`daily_load`.
+    """
+    stage = new_folder(spark, "batch")
+    docs = run_documents(raw, run_date).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        batch = _checked_stage(spark, docs, run_date, stage)
+    finally:
+        docs.unpersist()
+    write_table(batch, lake_root, partition_by=("date", "city"), cluster_by=())
+    result = LoadResult([run_date], rows_written=batch.count())
+    hadoop.delete(spark, stage)
     return result
 
 
@@ -147,18 +168,25 @@ def replay_runs(
     The result equals loading the runs one by one in ascending run-date
     order: per (date, city) the row of the latest run wins, whatever its
     source or NULLs.  Splitting the range across submissions, in ascending
-    order, gives the same lake.
+    order, gives the same lake.  Runs without any daily data are passed over; a
+    run that lacks a measure in every document fails before the lake is touched.
     """
     lines = raw
     if after is not None:
         lines = lines.where(F.col("run_date") > F.lit(after))
     if until is not None:
         lines = lines.where(F.col("run_date") <= F.lit(until))
-    merged = merge_runs(unnest(documents(current_snapshots(lines))))
     stage = new_folder(spark, "replay")
-    merged.write.mode("overwrite").parquet(stage)
+    docs = documents(current_snapshots(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        runs = measure_presence(docs, "run_date").orderBy("run_date").collect()  # one row per run
+        for run in runs:
+            check_batch(run, run["documents"])
+        merge_runs(unnest(docs)).write.parquet(stage)
+    finally:
+        docs.unpersist()
     staged = spark.read.parquet(stage)
-    run_dates = [r["run_date"] for r in staged.select("run_date").distinct().orderBy("run_date").collect()]
+    run_dates = [r["run_date"] for r in runs]
     result = LoadResult(run_dates)
     if run_dates:
         result.rows_written = replace_keys(spark, lake_root, staged.select(*LAKE_COLUMNS))
@@ -218,11 +246,6 @@ def initial_lake(spark: SparkSession, lake: DataFrame, root: str) -> None:
     write_table(conform(lake, LAKE), root, dynamic=False)
 
 
-def lake_after(spark: SparkSession, root: str) -> DataFrame:
-    """The lake's rows after a load, in lake columns."""
-    return read_lake(spark, root)
-
-
 _LAKE_OUT = """date, city, source, temperature_2m_max, temperature_2m_min, precipitation_sum,
        windspeed_10m_max, longitude, latitude, altitude"""
 _LEGACY_OUT = """date, city, source, temperature_2m_max, temperature_2m_min, precipitation_sum,

@@ -1,23 +1,26 @@
 """Fetch one response document per request, spread over executors.
 
 Requests are a DataFrame (see ``brume.schemas.REQUEST``); the fetch runs in
-``mapInPandas`` so each task handles a batch of requests with one HTTP
-connection pool, and the number of partitions caps how many requests hit the
-service at once.  Every request yields one row: the response text with its
-status, or the error.  Nothing is raised per request, so one bad city never
-aborts a run; the caller decides what to do with failures.
-
-A ``transport`` is any picklable callable ``(url) -> (status, text)``; the
-default one uses the standard library with a timeout and a few retries.
+``mapInPandas``, and the number of partitions caps how many requests hit the
+service at once.  A request is asked again while the service is busy, silent or
+sends a document that breaks off.  Every request yields one row: the response
+text with its status, or the error.  One bad city never aborts a run; the caller
+decides what to do with failures.
+
+A ``transport`` sends one request: a picklable callable that takes the URL and
+the request's row, with any further columns, and returns status and text.
+
+Workers must be able to import this package: install it there, or pass it as a
+zip file with ``--py-files``.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import http.client
+import json
 import time
-import urllib.error
 import urllib.parse
-import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -39,31 +42,56 @@ RESPONSE = T.StructType(
     ]
 )
 
-Transport = Callable[[str], tuple[int, str]]
+Transport = Callable[[str, dict], tuple[int, str]]
 
 
 class HttpTransport:
-    """GET with a timeout and bounded retries on network errors and 429 or 5xx answers."""
+    """GET over connections that stay open, one per host in each task; redirects are not followed."""
 
-    def __init__(self, timeout: float = 15.0, retries: int = 2, backoff: float = 1.0):
+    def __init__(self, timeout: float = 15.0):
         self.timeout = timeout
-        self.retries = retries
-        self.backoff = backoff
-
-    def __call__(self, url: str) -> tuple[int, str]:
-        attempt = 0
-        while True:
-            try:
-                with urllib.request.urlopen(url, timeout=self.timeout) as r:
-                    return r.status, r.read().decode("utf-8")
-            except urllib.error.HTTPError as e:
-                if (e.code < 500 and e.code != 429) or attempt >= self.retries:
-                    return e.code, e.read().decode("utf-8", "replace")
-            except (urllib.error.URLError, TimeoutError, OSError):
-                if attempt >= self.retries:
-                    raise
-            attempt += 1
-            time.sleep(self.backoff * attempt)
+        self.connections: dict[tuple[str, str], http.client.HTTPConnection] = {}
+
+    def __call__(self, url: str, request: dict) -> tuple[int, str]:
+        parts = urllib.parse.urlsplit(url)
+        kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
+        host = parts.scheme, parts.netloc
+        # A connection that fails is not put back, so the next request opens a new one.
+        connection = self.connections.pop(host, None) or kind(parts.netloc, timeout=self.timeout)
+        connection.request("GET", f"{parts.path}?{parts.query}")
+        response = connection.getresponse()
+        text = response.read().decode("utf-8")
+        self.connections[host] = connection
+        return response.status, text
+
+
+def _is_document(text: str) -> bool:
+    try:
+        return isinstance(json.loads(text), dict)
+    except ValueError:
+        return False
+
+
+def ask(transport: Transport, url: str, request: dict, retries: int, backoff: float) -> tuple[int | None, str | None, str | None]:
+    """Status, document and error of one request, asked up to ``retries`` more times.
+
+    A refusal (any status but 200, 429 and 5xx) is final.  The wait before each
+    further attempt grows by ``backoff`` seconds.
+    """
+    status, error = None, None
+    for attempt in range(retries + 1):
+        time.sleep(backoff * attempt)
+        try:
+            status, text = transport(url, request)
+        except (OSError, http.client.HTTPException, UnicodeError) as e:
+            status, error = None, f"{type(e).__name__}: {e}"
+            continue
+        if status == 200 and _is_document(text):
+            return status, text, None
+        error = "incomplete document" if status == 200 else f"HTTP {status}"
+        if status not in (200, 429) and status < 500:
+            break
+    return status, None, error
 
 
 def request_url(endpoint: str, row) -> str:
@@ -79,50 +107,37 @@ def request_url(endpoint: str, row) -> str:
     return f"{endpoint}?{urllib.parse.urlencode(params)}"
 
 
-def _fetch_batches(endpoints: dict[str, str], transport: Transport) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            out = []
-            for row in pdf.to_dict("records"):
-                status, text, error = None, None, None
-                try:
-                    status, text = transport(request_url(endpoints[row["source"]], row))
-                    if status != 200:
-                        error, text = f"HTTP {status}", None
-                except Exception as e:  # recorded per request; the caller decides
-                    error = f"{type(e).__name__}: {e}"
-                out.append(
-                    {
-                        "source": row["source"],
-                        "run_date": row["run_date"],
-                        "city": row["city"],
-                        "fetched_at": dt.datetime.now(dt.timezone.utc),
-                        "status": status,
-                        "payload": text,
-                        "error": error,
-                    }
-                )
-            yield pd.DataFrame(out, columns=[f.name for f in RESPONSE.fields])
-
-    return run
-
-
 def fetch(
     requests: DataFrame,
     *,
     transport: Transport | None = None,
     endpoints: dict[str, str] | None = None,
     parallelism: int | None = None,
+    retries: int = 3,
+    backoff: float = 1.0,
 ) -> DataFrame:
     """One response row per request row (see ``RESPONSE``).
 
+    ``endpoints`` gives the service's address per feed (default: the public ones).
     ``parallelism`` (default: the session's default parallelism) is the
     number of partitions, i.e. the most requests in flight at once.
     """
-    eps = endpoints or {f.name: f.endpoint for f in FEEDS}
-    t = transport or HttpTransport()
+    urls = {f.name: f.endpoint for f in FEEDS} | (endpoints or {})
+    send = transport or HttpTransport()
+    names = [f.name for f in RESPONSE.fields]
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for row in batch.to_dict("records"):
+                status, text, error = ask(send, request_url(urls[row["source"]], row), row, retries, backoff)
+                now = dt.datetime.now(dt.timezone.utc)
+                out.append((row["source"], row["run_date"], row["city"], now, status, text, error))
+            answers = pd.DataFrame(out, columns=names)
+            yield answers.astype({"status": "Int32"})
+
     n = parallelism or requests.sparkSession.sparkContext.defaultParallelism
-    return requests.repartition(n).mapInPandas(_fetch_batches(eps, t), RESPONSE)
+    return requests.repartition(n).mapInPandas(run, RESPONSE)
 
 
 def landed_lines(responses: DataFrame) -> DataFrame:

@@ -35,12 +35,6 @@ def delete(spark: SparkSession, path: str) -> bool:
     return bool(fs.delete(p, True))
 
 
-def write_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, used as a completion marker."""
-    fs, p = _fs_and_path(spark, path)
-    fs.create(p, True).close()
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> bool:
     """Rename ``src`` to ``dst`` (an atomic folder rename on HDFS-like stores)."""
     fs, p = _fs_and_path(spark, src)

@@ -3,7 +3,8 @@
 Lines are kept in a Parquet table partitioned by feed (``source``) and
 ``run_date``, clustered by city.  Landing appends: a re-fetch adds a newer line
 that later wins on ``fetched_at``, so a failed or repeated fetch never
-destroys what is already there.  Expiry drops whole run-date partitions.
+destroys what is already there.  Nothing here deletes raw lines: old runs are
+listed for removal, or left out of a copy.
 """
 
 from __future__ import annotations
@@ -44,42 +45,20 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(RAW).parquet(root).select(*RAW_COLUMNS)
 
 
-def landed_run_dates(spark: SparkSession, root: str) -> list[dt.date]:
-    """Run dates that have a partition in the landing zone, from the folder names."""
-    dates = set()
-    for src in hadoop.list_dirs(spark, root):
-        if not src.startswith("source="):
-            continue
-        for rd in hadoop.list_dirs(spark, f"{root}/{src}"):
-            if rd.startswith("run_date="):
-                dates.add(dt.date.fromisoformat(rd.split("=", 1)[1]))
-    return sorted(dates)
+def expired(spark: SparkSession, root: str, cutoff: dt.date) -> list[str]:
+    """Run-date folders strictly before ``cutoff``, for the landing zone's owner to remove."""
+    return [
+        f"{root}/{source}/{run}"
+        for source in hadoop.list_dirs(spark, root)
+        if source.startswith("source=")
+        for run in hadoop.list_dirs(spark, f"{root}/{source}")
+        if run.startswith("run_date=") and dt.date.fromisoformat(run.split("=", 1)[1]) < cutoff
+    ]
 
 
-def expire(spark: SparkSession, root: str, cutoff: dt.date) -> list[str]:
-    """Delete run-date partitions strictly before ``cutoff``; return the folders removed.
-
-    Only folders named ``source=*/run_date=*`` inside the landing zone are
-    touched.  Call it after the lake write of the run succeeded.
-    """
-    removed = []
-    for src in hadoop.list_dirs(spark, root):
-        if not src.startswith("source="):
-            continue
-        for rd in hadoop.list_dirs(spark, f"{root}/{src}"):
-            if rd.startswith("run_date=") and dt.date.fromisoformat(rd.split("=", 1)[1]) < cutoff:
-                path = f"{root}/{src}/{rd}"
-                hadoop.delete(spark, path)
-                removed.append(path)
-    return removed
-
-
-def current_lines(spark: SparkSession, root: str, run_date: dt.date | None = None) -> DataFrame:
-    """Landed lines, restricted to one run date when given (pruned at the scan)."""
-    df = read_landing(spark, root)
-    if run_date is not None:
-        df = df.where(F.col("run_date") == F.lit(run_date))
-    return df
+def retain(spark: SparkSession, root: str, kept_root: str, cutoff: dt.date) -> None:
+    """Copy the lines of run dates from ``cutoff`` on to a new landing zone; the old one stays as it is."""
+    land(read_landing(spark, root).where(F.col("run_date") >= F.lit(cutoff)), kept_root)
 
 
 # Reference SQL (DuckDB): the landing zone after expiring runs before 2024-02-20.

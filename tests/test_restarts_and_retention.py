@@ -21,8 +21,12 @@ def test_retention_keeps_the_cutoff_day_and_later(spark, sf_dir):
     root = new_folder(spark, "test-landing")
     landing.land(raw, root)
     cutoff = dt.date(2024, 2, 20)
-    landing.expire(spark, root, cutoff - dt.timedelta(days=2))
-    left = landing.read_landing(spark, root)
+    kept_root = new_folder(spark, "test-landing")
+    landing.retain(spark, root, kept_root, cutoff - dt.timedelta(days=2))
+    left = landing.read_landing(spark, kept_root)
+    assert landing.read_landing(spark, root).count() == raw.count()
+    old = raw.where(F.col("run_date") < F.lit(dt.date(2024, 2, 18))).select("source", "run_date").distinct()
+    assert len(landing.expired(spark, root, dt.date(2024, 2, 18))) == old.count()
     assert left.agg(F.min("run_date")).first()[0] == dt.date(2024, 2, 18)
     assert left.count() == raw.where(F.col("run_date") >= F.lit(dt.date(2024, 2, 18))).count()
 
