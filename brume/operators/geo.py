@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from brume.functions.geo import EARTH_RADIUS_KM, haversine_km
 from brume.functions.text import slug
 from brume.operators.snapshots import CURRENT_SNAPSHOTS_SQL
+from brume.sources import hadoop
+from brume.workspace import new_folder
 
 
 def coordinate_drift(locations: DataFrame, docs: DataFrame) -> DataFrame:
@@ -26,53 +29,48 @@ def coordinate_drift(locations: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _with_cells(points: DataFrame, d_km: float) -> tuple[DataFrame, int]:
-    """Add grid cell indices ``_ci``, ``_cj`` and return how many longitude cells a
-    neighbour can be away.
+AXES = ["_x", "_y", "_z"]
 
-    Cells are ``side`` degrees in both latitude and longitude, with side just
-    under d/√2 of latitude: a degree of longitude is never longer than one of
-    latitude, so every cell spans at most d/√2 km each way and any two of its
-    points are at most ``d_km`` apart.  A neighbour is at most 2 cells away in
-    latitude and ceil(√2 / cos φ) in longitude, φ being the most poleward
-    latitude in reach (capped at 89°).  Longitudes are not wrapped at ±180°.
+
+def _with_cells(points: DataFrame, d_km: float) -> DataFrame:
+    """Add the cube ``_x, _y, _z`` that holds each point of the globe.
+
+    A cube's diagonal is just under the straight line that belongs to ``d_km``, so any
+    two of its points are at most that far apart, at the poles and across ±180° too, and
+    a neighbour is at most two cubes away along each axis.
     """
-    side = 0.999 * math.degrees(d_km / EARTH_RADIUS_KM) / math.sqrt(2.0)
-    max_abs_lat = points.agg(F.max(F.abs("lat"))).first()[0] or 0.0
-    poleward = min(89.0, abs(max_abs_lat) + 2 * side)
-    reach_j = max(2, int(math.ceil(math.sqrt(2.0) / math.cos(math.radians(poleward)))))
-    cells = points.withColumn("_ci", F.floor(F.col("lat") / side).cast("long")).withColumn(
-        "_cj", F.floor(F.col("lon") / side).cast("long")
-    )
-    return cells, reach_j
+    side = 0.999 * 2 * math.sin(min(d_km / (2 * EARTH_RADIUS_KM), math.pi / 2)) / math.sqrt(3.0)
+    lat, lon = F.radians("lat"), F.radians("lon")
+    place = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
+    return points.select("*", *[F.floor(c / side).alias(axis) for axis, c in zip(AXES, place)])
 
 
-def cell_links(cells: DataFrame, reach: int, d_km: float) -> DataFrame:
+def cell_links(cells: DataFrame, d_km: float) -> DataFrame:
     """Distinct pairs of different cells holding two points at most ``d_km`` apart.
 
     Points of one cell are all within ``d_km`` of each other, so only points
     of different nearby cells are compared, and the comparisons collapse to
     one row per linked cell pair.
     """
-    offsets = F.array(
-        *[
-            F.struct(F.lit(a).alias("di"), F.lit(b).alias("dj"))
-            for a in range(-2, 3)
-            for b in range(-reach, reach + 1)
-            if (a, b) > (0, 0)
-        ]
-    )
-    cid = F.concat_ws(":", F.col("_ci").cast("string"), F.col("_cj").cast("string"))
+    # Half of the surrounding cubes: the other half meets this one from its own side.
+    steps = [s for s in product(range(-2, 3), repeat=3) if s > (0, 0, 0)]
+    offsets = F.array(*[F.struct(*[F.lit(n).alias(axis) for n, axis in zip(s, AXES)]) for s in steps])
+    cid = F.concat_ws(":", *AXES)
     probes = cells.select(
-        cid.alias("ca"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.explode(offsets).alias("o"), "_ci", "_cj"
-    ).select("ca", "a_lat", "a_lon", (F.col("_ci") + F.col("o.di")).alias("_ci"), (F.col("_cj") + F.col("o.dj")).alias("_cj"))
-    homes = cells.select(cid.alias("cb"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), "_ci", "_cj")
-    near = probes.join(homes, ["_ci", "_cj"]).where(
+        cid.alias("ca"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"), F.explode(offsets).alias("o"), *AXES
+    ).select("ca", "a_lat", "a_lon", *[(F.col(axis) + F.col(f"o.{axis}")).alias(axis) for axis in AXES])
+    homes = cells.select(cid.alias("cb"), F.col("lat").alias("b_lat"), F.col("lon").alias("b_lon"), *AXES)
+    near = probes.join(homes, AXES).where(
         haversine_km(F.col("a_lat"), F.col("a_lon"), F.col("b_lat"), F.col("b_lon")) <= F.lit(d_km)
     )
     return near.select(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b")).distinct()
 
 
+def _written(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every vertex with the smallest vertex id reachable from it.
 
@@ -80,11 +78,15 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     and then lets each vertex adopt its label's own label (pointer jumping),
     which shortens long chains.  Labels only decrease and are bounded below,
     so the loop ends after at most the graph's diameter in rounds.  Each
-    round is checkpointed so the lineage stays short.  Returns ``(id, component)``.
+    round is written to the shared folder and read back: the lineage stays short, and
+    the planner sees real sizes, where its estimates would multiply from round to
+    round.  Returns ``(id, component)``.
     """
+    spark = vertices.sparkSession
+    links, held = new_folder(spark, "links"), new_folder(spark, "labels")
     und = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-    und = und.checkpoint(eager=True)
-    labels = vertices.select(F.col("id"), F.col("id").alias("component")).checkpoint(eager=True)
+    und = _written(und, links)
+    labels = _written(vertices.select(F.col("id"), F.col("id").alias("component")), held)
     while True:
         proposed = (
             und.join(labels.withColumnRenamed("id", "a"), "a")
@@ -94,10 +96,11 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         step = labels.join(proposed, "id", "left").select(
             "id", F.least("component", F.coalesce("_p", "component")).alias("component")
         )
-        jumped = (
+        following = new_folder(spark, "labels")
+        jumped = _written(
             step.join(step.select(F.col("id").alias("component"), F.col("component").alias("_c2")), "component", "left")
-            .select("id", F.least("component", F.coalesce("_c2", "component")).alias("component"))
-            .checkpoint(eager=True)
+            .select("id", F.least("component", F.coalesce("_c2", "component")).alias("component")),
+            following,
         )
         changed = (
             jumped.join(labels.withColumnRenamed("component", "_old"), "id")
@@ -105,8 +108,10 @@ def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
             .limit(1)
             .count()
         )
-        labels = jumped
+        hadoop.delete(spark, held)
+        labels, held = jumped, following
         if changed == 0:
+            hadoop.delete(spark, links)
             return labels
 
 
@@ -115,13 +120,12 @@ def neighbour_components(locations: DataFrame, d_km: float = 5.0) -> DataFrame:
 
     One row per location with both coordinates: its component (the smallest
     city text in it) and the component's size.  Connectivity is computed on
-    grid cells of side d/√2 (each cell is already connected), linked when two
+    cubes across the globe (each is already connected), linked when two
     of their points are close enough, so no list of point pairs is built.
     """
     pts = locations.where(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("city", "lat", "lon")
-    cells, reach = _with_cells(pts, d_km)
-    cells = cells.withColumn("cell", F.concat_ws(":", F.col("_ci").cast("string"), F.col("_cj").cast("string")))
-    labels = connected_components(cells.select(F.col("cell").alias("id")).distinct(), cell_links(cells, reach, d_km))
+    cells = _with_cells(pts, d_km).withColumn("cell", F.concat_ws(":", *AXES))
+    labels = connected_components(cells.select(F.col("cell").alias("id")).distinct(), cell_links(cells, d_km))
     located = cells.select("city", "cell").join(labels.withColumnRenamed("id", "cell"), "cell")
     regions = located.groupBy("component").agg(F.min("city").alias("_name"), F.count(F.lit(1)).alias("size"))
     return located.join(regions, "component").select("city", F.col("_name").alias("component"), "size")

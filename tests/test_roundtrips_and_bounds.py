@@ -125,3 +125,12 @@ def test_dense_cluster_and_far_points(spark):
     got = {r["city"]: (r["component"], r["size"]) for r in geo.neighbour_components(locations_df(spark, pts), 5.0).collect()}
     assert all(got[f"c{i:02d}"] == ("c00", 30) for i in range(30))
     assert got["east"] == ("east", 1) and got["north"] == ("north", 1)
+
+
+def test_neighbours_across_the_date_line_and_the_pole(spark):
+    from tests.helpers import locations_df
+
+    # Made-up points 2 to 4 km apart whose longitudes differ by 180° or more, and one far from all.
+    pts = [("west", 10.0, -179.99), ("east", 10.0, 179.99), ("pole_a", 89.99, 0.0), ("pole_b", 89.99, 180.0), ("far", -89.99, 0.0)]
+    got = {r["city"]: r["component"] for r in geo.neighbour_components(locations_df(spark, pts), 5.0).collect()}
+    assert got == {"west": "east", "east": "east", "pole_a": "pole_a", "pole_b": "pole_a", "far": "far"}
