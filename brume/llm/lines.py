@@ -1,9 +1,10 @@
 """Remove blocks of lines that an earlier document already has.
 
-Documents that share a rare line are compared: the first document with the line
-and each later one. Patience diff aligns their lines, and aligned blocks go from
-the later document. The first document keeps its lines, so each removed line
-stays somewhere, and a group of copies costs one comparison per document.
+Documents that share a line are compared: the first document with the line and
+each later one. Patience diff aligns their lines, and aligned blocks go from the
+later document. The first document keeps its lines, so each removed line stays
+somewhere. Of documents with all lines equal only the first is compared with
+others, so a group of copies costs no more than one document.
 """
 
 from __future__ import annotations
@@ -63,15 +64,15 @@ def blocks(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def remove_common_blocks(docs: DataFrame, line_words: int = 5, block_words: int = 20, common: float = 0.1) -> DataFrame:
+def remove_common_blocks(docs: DataFrame, line_words: int = 5, block_words: int = 20) -> DataFrame:
     """Delete from each text of ``docs(doc_id, text)`` the blocks of lines that an earlier
     document (smaller ``doc_id``; equal ids by text) has in the same order.
 
     Lines are compared without white space at their ends. A line leads to a comparison
-    if it has ``line_words`` words or more and is rare: in at most the share ``common``
-    of all documents, or in 1,000. A block goes if it has ``block_words`` words or more.
-    Returns ``doc_id``, ``text``, ``n_lines``, ``n_removed`` and ``earlier`` (ids of the
-    documents that have the blocks). A null text stays null. Other columns are ignored.
+    if it has ``line_words`` words or more, however many documents have it. A block goes
+    if it has ``block_words`` words or more. Returns ``doc_id``, ``text``, ``n_lines``,
+    ``n_removed`` and ``earlier`` (ids of the documents that have the blocks; for a copy,
+    the first document with the same lines). A null text stays null. Other columns are ignored.
     """
     rows = docs.select("doc_id", "text", F.struct(F.coalesce("doc_id", F.lit(-(2**63))).alias("id"), F.xxhash64("text").alias("digest")).alias("key"))
 
@@ -81,10 +82,11 @@ def remove_common_blocks(docs: DataFrame, line_words: int = 5, block_words: int
             yield pa.RecordBatch.from_arrays(
                 [
                     b["key"],
+                    pa.array([xxhash.xxh3_128_digest("\n".join(own)) for own in lines], pa.binary()),
                     pa.array([[xxhash.xxh3_64_intdigest(x) - 2**63 for x in own] for own in lines], pa.list_(pa.int64())),
                     pa.array([[len(x.split()) for x in own] for own in lines], pa.list_(pa.int32())),
                 ],
-                names=["key", "lines", "words"],
+                names=["key", "whole", "lines", "words"],
             )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,13 +118,17 @@ def remove_common_blocks(docs: DataFrame, line_words: int = 5, block_words: int
 
     key = "key struct<id: long, digest: long>"
     with tables.scratch(docs.sparkSession) as own:
-        lines = own.stage(rows.where("text IS NOT NULL").select("key", "text").mapInArrow(split, f"{key}, lines array<long>, words array<int>"), "lines")
-        most = max(1000, int(common * lines.count()))
+        lines = own.stage(rows.where("text IS NOT NULL").select("key", "text").mapInArrow(split, f"{key}, whole binary, lines array<long>, words array<int>"), "lines")
+        sizes = lines.select("key", "whole", F.size("lines").alias("n"), F.aggregate("words", F.lit(0), lambda a, x: a + x).alias("size"))
+        originals = own.stage(lines.groupBy("whole").agg(F.min("key").alias("first")), "originals")
+        copies = sizes.join(originals, "whole").where((F.col("key") != F.col("first")) & (F.col("size") >= block_words))
+        copies = copies.select("key", F.lit(0).alias("start"), (F.col("n") - 1).alias("end"), F.col("first.id").alias("earlier"))
+        lines = own.stage(lines.drop("whole").join(originals.select(F.col("first").alias("key")), "key", "left_semi"), "different-lines")
         each = lines.select("key", F.explode(F.arrays_zip("lines", "words")).alias("x")).where(F.col("x.words") >= line_words).select("key", F.col("x.lines").alias("line"))
-        first = each.groupBy("line").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("_n")).where(F.col("_n").between(2, most)).select("line", "first")
+        first = each.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("_last")).where("first != _last").select("line", "first")
         pairs = each.join(first, "line").where("key != first").select("key", "first").distinct()
         old = lines.select(F.col("key").alias("first"), F.col("lines").alias("old"))
         spans = pairs.join(old, "first").join(lines, "key").mapInArrow(align, f"{key}, start int, end int, earlier long")
-        spans = tables.stage(spans.distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end", "earlier")).alias("blocks")), "blocks")
+        spans = tables.stage(spans.union(copies).distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end", "earlier")).alias("blocks")), "blocks")
     schema = "doc_id long, text string, n_lines int, n_removed int, earlier array<long>"
     return rows.join(spans, "key", "left").select("doc_id", "text", "blocks").mapInArrow(cut, schema)

@@ -133,6 +133,19 @@ def test_common_blocks_leave_later_documents(docs, plain):
     assert lines.aligned(list("abcxyzdef"), list("abcdqef")) == [(0, 0), (1, 1), (2, 2), (6, 3), (7, 5), (8, 6)]
 
 
+def test_lines_of_many_documents_count(spark):
+    """Made-up tables: copies that are a third of all rows, and a text that repeats its only long line."""
+    r = random.Random(4)
+    line = lambda: " ".join(r.choice(WORDS) for _ in range(12))
+    shared = f"{line()}\n{line()}"
+    rows = [(i, shared if i % 3 == 0 else f"{line()}\n{line()}") for i in range(3600)]
+    often = line()
+    rows += [(4000 + i, "\n".join([often] * 600 + [str(i)])) for i in range(2)]
+    got = {x["doc_id"]: x for x in lines.remove_common_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [i for i in range(3600) if got[i]["text"] != rows[i][1]] == list(range(3, 3600, 3))
+    assert {(got[i]["text"], *got[i]["earlier"]) for i in range(3, 3600, 3)} == {("", 0)} and got[4001]["text"] == "1"
+
+
 def test_products_by_brute_force(spark):
     numbers = np.random.default_rng(5).normal(0, 1, (300, 8)) * np.random.default_rng(6).choice([5, 40, 300], (300, 1))
     vectors = {i: [int(x) for x in v] for i, v in enumerate(numbers)} | {300: [0] * 8, 301: [0] * 8}
