@@ -13,7 +13,9 @@ combine before the shuffle.
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -134,12 +136,40 @@ class RunLengthIndex:
         return string, start, start + reach
 
 
-def repeated_spans(texts: DataFrame, own: tables.Scratch, length: int, most: int = 4096, shard_bytes: int = 1 << 20) -> DataFrame:
-    """Spans ``(id, digest, start, end)`` of ``texts(id, digest, text)`` that cover exactly
-    the bytes in strings of ``length`` bytes that start anywhere else, too.
-
-    ``most`` bounds the different segments of one anchor that are indexed together;
-    beyond it, windows are counted. ``length`` is from 32 to 1039.
+def _first_and_later(table: pa.Table, length: int) -> pa.Table:
+    """Spans of the windows that occur again among the segments of ``table``, each the first
+    of its kind: ``stays`` where a window comes first, by id, digest and place."""
+    spans, groups = [], defaultdict(list)
+    for row in table.to_pylist():
+        groups[row["gram"]].append(row)
+    for rows in groups.values():
+        rows.sort(key=lambda x: (x["id"], x["digest"], x["first"]))
+        windows = [[xxhash.xxh3_64_intdigest(x["bytes"][i : i + length]) for i in range(len(x["bytes"]) - length + 1)] for x in rows]
+        times, seen = Counter(), set()
+        for x, own in zip(rows, windows):
+            for w in own:
+                times[w] += x["n"]
+        for x, own in zip(rows, windows):
+            kinds = [None if times[w] == 1 else w not in seen for w in own]
+            seen.update(own)
+            at = 0
+            for stays, run in groupby(kinds):
+                n = len(list(run))
+                if stays is not None:
+                    spans.append((x["id"], x["digest"], x["first"] + at, x["first"] + at + n - 1 + length, stays))
+                at += n
+    columns = zip(*spans) if spans else [()] * 5
+    return pa.table([pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 4 + [pa.bool_()])], names=["id", "digest", "start", "end", "stays"])
+
+
+def repeated_spans(texts: DataFrame, own: tables.Scratch, length: int, most: int = 4096, shard_bytes: int = 1 << 20, keep_first: bool = False) -> DataFrame:
+    """Spans ``(id, digest, start, end, stays)`` of ``texts(id, digest, text)`` that cover
+    exactly the bytes in strings of ``length`` bytes that start anywhere else, too.
+
+    With ``keep_first``, ``stays`` is true for the spans of strings that come first, by id,
+    digest and place; it is false for all others. ``most`` bounds the different segments of
+    one anchor that are indexed together; beyond it, windows are counted. ``length`` is
+    from 32 to 1039.
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -153,9 +183,16 @@ def repeated_spans(texts: DataFrame, own: tables.Scratch, length: int, most: int
     segments = own.stage(texts.mapInArrow(find, "id long, digest long, first long, last long, gram long, segment long"), "segments")
     kinds = segments.groupBy("gram", "segment").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "digest", "first", "last")).alias("one"))
     kinds = own.stage(kinds, "segment-kinds")
-    whole = segments.join(kinds.where("n > 1").select("gram", "segment"), ["gram", "segment"]).select("id", "digest", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    met = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("_least")).where("kinds > 1" if keep_first else "kinds > 1 AND _least = 1").select("gram", "kinds")
+    span = ("id", "digest", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
+    if keep_first:
+        # The first segment of a kind stays, unless others share its anchor: then its windows are compared with theirs.
+        again = kinds.where("n > 1").join(met, "gram", "left").select("gram", "segment", "one", "kinds")
+        whole = segments.join(again, ["gram", "segment"]).select(*span, (F.struct("id", "digest", "first", "last") == F.col("one")).alias("stays"), "kinds")
+        whole = whole.where("NOT stays OR kinds IS NULL").drop("kinds")
+    else:
+        whole = segments.join(kinds.where("n > 1").select("gram", "segment"), ["gram", "segment"]).select(*span, F.lit(False).alias("stays"))
 
-    met = kinds.groupBy("gram").agg(F.count(F.lit(1)).alias("kinds"), F.min("n").alias("_least")).where("kinds > 1 AND _least = 1").select("gram", "kinds")
     places = kinds.join(met, "gram").select("one.*", "gram", "n", "kinds")
     wanted = places.groupBy("id", "digest").agg(F.collect_list(F.struct("first", "last", "gram", "n", "kinds")).alias("cut"))
 
@@ -169,13 +206,15 @@ def repeated_spans(texts: DataFrame, own: tables.Scratch, length: int, most: int
 
     schema = "id long, digest long, first long, gram long, n long, kinds long, bytes binary"
     pieces = own.stage(texts.join(wanted, ["id", "digest"]).mapInArrow(cut, schema), "segment-bytes")
-    spans = "id long, digest long, start long, end long"
+    spans = "id long, digest long, start long, end long, stays boolean"
 
     def index(table: pa.Table) -> pa.Table:
+        if keep_first:
+            return _first_and_later(table, length)
         matches = RunLengthIndex(table["bytes"].to_pylist()).long_matches(length)
         string, start, end = (pa.array(x) for x in matches)
         first = table["first"].take(string).combine_chunks()
-        return pa.table({"id": table["id"].take(string), "digest": table["digest"].take(string), "start": pc.add(first, start), "end": pc.add(first, end)})
+        return pa.table({"id": table["id"].take(string), "digest": table["digest"].take(string), "start": pc.add(first, start), "end": pc.add(first, end), "stays": pa.array([False] * len(first), pa.bool_())})
 
     few = pieces.where(F.col("kinds") <= most)
     shards = int(few.agg(F.sum(F.length("bytes"))).first()[0] or 0) // shard_bytes + 1
@@ -184,19 +223,41 @@ def repeated_spans(texts: DataFrame, own: tables.Scratch, length: int, most: int
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in tables.slices(batches, "bytes", 1 << 17):
             rows = []
-            for id_, digest, first, gram, raw in zip(*(b[c].to_pylist() for c in ("id", "digest", "first", "gram", "bytes"))):
-                rows += [(id_, digest, first + i, gram, xxhash.xxh3_64_intdigest(raw[i : i + length]) - 2**63) for i in range(len(raw) - length + 1)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["id", "digest", "start", "gram", "window"])
-
-    each = pieces.where(F.col("kinds") > most).mapInArrow(windows, "id long, digest long, start long, gram long, window long")
-    again = each.groupBy("gram", "window").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("gram", "window")
-    counted = each.join(again, ["gram", "window"]).select("id", "digest", "start", (F.col("start") + length).alias("end"))
+            for id_, digest, first, gram, n, raw in zip(*(b[c].to_pylist() for c in ("id", "digest", "first", "gram", "n", "bytes"))):
+                rows += [(id_, digest, first + i, gram, n, xxhash.xxh3_64_intdigest(raw[i : i + length]) - 2**63) for i in range(len(raw) - length + 1)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["id", "digest", "start", "gram", "n", "window"])
+
+    each = pieces.where(F.col("kinds") > most).mapInArrow(windows, "id long, digest long, start long, gram long, n long, window long")
+    place = F.struct("id", "digest", "start")
+    again = each.groupBy("gram", "window").agg(F.sum("n" if keep_first else F.lit(1)).alias("_n"), F.min(place).alias("one")).where("_n > 1").select("gram", "window", "one")
+    stays = place == F.col("one") if keep_first else F.lit(False)
+    counted = each.join(again, ["gram", "window"]).select("id", "digest", "start", (F.col("start") + length).alias("end"), stays.alias("stays"))
     return whole.union(indexed).union(counted)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400, most: int = 4096) -> DataFrame:
+def _without(spans: list[tuple[int, int]], kept: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """What ``spans`` cover and ``kept`` do not, both sorted by start."""
+    left, at, k = [], 0, 0
+    for start, end in spans:
+        at = max(at, start)
+        while at < end:
+            while k < len(kept) and kept[k][1] <= at:
+                k += 1
+            if k == len(kept) or kept[k][0] >= end:
+                left.append((at, end))
+                at = end
+            else:
+                if kept[k][0] > at:
+                    left.append((at, kept[k][0]))
+                at = kept[k][1]
+    return left
+
+
+def remove_repeats(docs: DataFrame, length: int = 400, most: int = 4096, keep_first: bool = False) -> DataFrame:
     """Remove from every text of ``docs(doc_id, text)`` each byte that lies in a string
     of ``length`` bytes which also starts anywhere else, in the same text or another.
+    With ``keep_first`` each such string stays whole where it comes first: in the document
+    of smallest ``doc_id``, and there at its first place.
 
     Texts count as UTF-8 bytes, null as empty; matches stay within one text, and all
     are judged on the input. Returns ``doc_id``, ``kept`` (binary), ``n_bytes``,
@@ -209,10 +270,11 @@ def remove_repeats(docs: DataFrame, length: int = 400, most: int = 4096) -> Data
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in tables.slices(batches):
             rows = []
-            for raw, starts, ends in zip(b["text"].cast(pa.binary()).to_pylist(), b["starts"].to_pylist(), b["ends"].to_pylist()):
+            for raw, spans in zip(b["text"].cast(pa.binary()).to_pylist(), b["spans"].to_pylist()):
+                gone, first = ([(s["start"], s["end"]) for s in spans or [] if s["stays"] == stays] for stays in (False, True))
                 kept, at, removed, runs = [], 0, 0, 0
                 covered = -1
-                for start, end in sorted(zip(starts or [], ends or [])):
+                for start, end in _without(gone, first) if first else gone:
                     if start > covered:
                         runs += 1
                         kept.append(raw[max(at, 0) : start])
@@ -225,9 +287,9 @@ def remove_repeats(docs: DataFrame, length: int = 400, most: int = 4096) -> Data
             yield pa.RecordBatch.from_arrays([ids, *(pa.array(c, k) for c, k in zip(zip(*rows), kinds))], names=["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
     with tables.scratch(docs.sparkSession) as own:
-        spans = repeated_spans(texts, own, length, most).groupBy("id", "digest", "start").agg(F.max("end").alias("end"))
-        spans = tables.stage(spans.groupBy("id", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("s")), "repeats")
-    marked = texts.join(spans, ["id", "digest"], "left").select("id", "text", F.col("s.start").alias("starts"), F.col("s.end").alias("ends"))
+        spans = repeated_spans(texts, own, length, most, keep_first=keep_first).groupBy("id", "digest", "start", "stays").agg(F.max("end").alias("end"))
+        spans = tables.stage(spans.groupBy("id", "digest").agg(F.sort_array(F.collect_list(F.struct("start", "end", "stays"))).alias("spans")), "repeats")
+    marked = texts.join(spans, ["id", "digest"], "left").select("id", "text", "spans")
     return marked.mapInArrow(remove, "doc_id long, kept binary, n_bytes long, n_removed long, n_spans long")
 
 

@@ -96,6 +96,21 @@ def test_repeated_strings_by_brute_force(docs, plain):
             assert got[i] == (bytes(c for k, c in enumerate(t) if k not in gone), len(gone))
 
 
+def test_first_of_repeated_strings_stays_by_brute_force(docs, plain):
+    length, places = 300, defaultdict(list)
+    raw = {i: t.encode() for i, t in sorted(plain.items())}
+    for i, t in raw.items():
+        for j in range(len(t) - length + 1):
+            places[t[j : j + length]].append((i, j))
+    cover = lambda spots: {(i, k) for i, j in spots for k in range(j, j + length)}
+    again = [p for p in places.values() if len(p) > 1]
+    gone = cover(x for p in again for x in p[1:]) - cover(p[0] for p in again)
+    for most in (4096, 1):
+        got = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(docs, length, most, keep_first=True).collect()}
+        assert got == {i: bytes(c for k, c in enumerate(t) if (i, k) not in gone) for i, t in raw.items()}
+        assert all(any(s in t for t in got.values()) for s, p in places.items() if len(p) > 1)
+
+
 @pytest.mark.parametrize(("words", "percent", "rare"), [(3, 90, 32), (5, 80, 32), (3, 90, 0)])
 def test_similar_groups_by_brute_force(docs, plain, words, percent, rare):
     sets = {}
