@@ -130,14 +130,30 @@ def train(docs: DataFrame, labels: DataFrame, most: int = 3000) -> np.ndarray:
     return fit(each, rows["toxic"].to_numpy() == 1, swapped)
 
 
+def _scores(texts: list, features: FeatureReader, w: np.ndarray) -> np.ndarray:
+    sums = np.array([w[features(t or "")].sum(dtype=np.float64) + w[-1] for t in texts])
+    return 1 / (1 + np.exp(-np.clip(sums, -500, 500)))
+
+
+def below(docs: DataFrame, weights: np.ndarray, limit: float) -> DataFrame:
+    """The rows of ``docs`` whose text scores less than ``limit``, with all columns."""
+    shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))  # fixed size
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        features = FeatureReader()
+        for b in tables.slices(batches):
+            yield b.filter(pa.array(_scores(b["text"].to_pylist(), features, shared.value) < limit))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def score(docs: DataFrame, weights: np.ndarray) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher: toxic likelier) of every whole text; null counts as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(weights.astype(np.float32))  # fixed size
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, w = FeatureReader(), shared.value
+        features = FeatureReader()
         for b in tables.slices(batches):
-            sums = np.array([w[features(t)].sum(dtype=np.float64) + w[-1] for t in b["text"].to_pylist()])
-            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(sums, -500, 500))))], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([b["doc_id"], pa.array(_scores(b["text"].to_pylist(), features, shared.value))], names=["doc_id", "score"])
 
     return docs.select("doc_id", tables.whole_text(docs).alias("text")).mapInArrow(read, "doc_id long, score double")
