@@ -1,18 +1,20 @@
 """Remove blocks of lines that an earlier document already has.
 
-Documents that share a line are compared: the first document with the line and
-each later one. Patience diff aligns their lines, and aligned blocks go from the
-later document. The first document keeps its lines, so each removed line stays
-somewhere. Of documents with all lines equal only the first is compared with
+Documents that share a run of lines long enough to go are compared: the first
+document with the run and each later one. Patience diff aligns their lines, and
+aligned blocks go from the later document, as do shared runs in another order.
+The first document keeps its lines, so each removed line stays somewhere. Of documents with all lines equal only the first is compared with
 others, so a group of copies costs no more than one document.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -64,13 +66,26 @@ def blocks(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
-def remove_common_blocks(docs: DataFrame, line_words: int = 5, block_words: int = 20) -> DataFrame:
+def shortest_runs(words: list[int], least: int) -> list[tuple[int, int]]:
+    """First and last places of the shortest runs of lines with ``least`` words that start or
+    end at each line with words. Those inside a block cover all its lines with words."""
+    total, found = [0, *accumulate(words)], set()
+    for i, n in enumerate(words):
+        if n:
+            end, start = bisect_left(total, total[i] + least), bisect_right(total, total[i + 1] - least) - 1
+            if end < len(total):
+                found.add((i, end - 1))
+            if start >= 0:
+                found.add((start, i))
+    return sorted(found)
+
+
+def remove_common_blocks(docs: DataFrame, block_words: int = 20) -> DataFrame:
     """Delete from each text of ``docs(doc_id, text)`` the blocks of lines that an earlier
     document (smaller ``doc_id``; equal ids by text) has in the same order.
 
-    Lines are compared without white space at their ends. A line leads to a comparison
-    if it has ``line_words`` words or more, however many documents have it. A block goes
-    if it has ``block_words`` words or more. Returns ``doc_id``, ``text``, ``n_lines``,
+    Lines are compared without white space at their ends. A block goes if it has
+    ``block_words`` words or more, however many documents have it. Returns ``doc_id``, ``text``, ``n_lines``,
     ``n_removed`` and ``earlier`` (ids of the documents that have the blocks; for a copy,
     the first document with the same lines). A null text stays null. Other columns are ignored.
     """
@@ -79,26 +94,34 @@ def remove_common_blocks(docs: DataFrame, line_words: int = 5, block_words: int
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in tables.slices(batches):
             lines = [[x.strip() for x in t.split("\n")] for t in b["text"].to_pylist()]
+            digests = [np.array([xxhash.xxh3_64_intdigest(x) - 2**63 for x in own], np.int64) for own in lines]
+            words = [[len(x.split()) for x in own] for own in lines]
+            runs = [shortest_runs(own, block_words) for own in words]
             yield pa.RecordBatch.from_arrays(
                 [
                     b["key"],
                     pa.array([xxhash.xxh3_128_digest("\n".join(own)) for own in lines], pa.binary()),
-                    pa.array([[xxhash.xxh3_64_intdigest(x) - 2**63 for x in own] for own in lines], pa.list_(pa.int64())),
-                    pa.array([[len(x.split()) for x in own] for own in lines], pa.list_(pa.int32())),
+                    pa.array(digests, pa.list_(pa.int64())),
+                    pa.array(words, pa.list_(pa.int32())),
+                    pa.array([[xxhash.xxh3_64_intdigest(own[a : z + 1]) - 2**63 for a, z in at] for own, at in zip(digests, runs)], pa.list_(pa.int64())),
+                    pa.array([[a for a, _ in at] for at in runs], pa.list_(pa.int32())),
+                    pa.array([[z for _, z in at] for at in runs], pa.list_(pa.int32())),
                 ],
-                names=["key", "whole", "lines", "words"],
+                names=["key", "whole", "lines", "words", "run", "start", "end"],
             )
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             keys, starts, ends, earlier = [], [], [], []
             for row in b.to_pylist():
-                for first, last in blocks(aligned(row["old"], row["lines"])):
-                    if sum(row["words"][first : last + 1]) >= block_words:
-                        keys.append(row["key"])
-                        starts.append(first)
-                        ends.append(last)
-                        earlier.append(row["first"]["id"])
+                found = [(a, z) for a, z in blocks(aligned(row["old"], row["lines"])) if sum(row["words"][a : z + 1]) >= block_words]
+                gone = {i for a, z in found for i in range(a, z + 1)}
+                found += [(s["start"], s["end"]) for s in row["shared"] if not gone.issuperset(range(s["start"], s["end"] + 1))]
+                for first, last in found:
+                    keys.append(row["key"])
+                    starts.append(first)
+                    ends.append(last)
+                    earlier.append(row["first"]["id"])
             yield pa.RecordBatch.from_arrays([pa.array(keys, b["key"].type), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(earlier, pa.int64())], names=["key", "start", "end", "earlier"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,17 +141,17 @@ def remove_common_blocks(docs: DataFrame, line_words: int = 5, block_words: int
 
     key = "key struct<id: long, digest: long>"
     with tables.scratch(docs.sparkSession) as own:
-        lines = own.stage(rows.where("text IS NOT NULL").select("key", "text").mapInArrow(split, f"{key}, whole binary, lines array<long>, words array<int>"), "lines")
+        lines = own.stage(rows.where("text IS NOT NULL").select("key", "text").mapInArrow(split, f"{key}, whole binary, lines array<long>, words array<int>, run array<long>, start array<int>, end array<int>"), "lines")
         sizes = lines.select("key", "whole", F.size("lines").alias("n"), F.aggregate("words", F.lit(0), lambda a, x: a + x).alias("size"))
         originals = own.stage(lines.groupBy("whole").agg(F.min("key").alias("first")), "originals")
         copies = sizes.join(originals, "whole").where((F.col("key") != F.col("first")) & (F.col("size") >= block_words))
         copies = copies.select("key", F.lit(0).alias("start"), (F.col("n") - 1).alias("end"), F.col("first.id").alias("earlier"))
         lines = own.stage(lines.drop("whole").join(originals.select(F.col("first").alias("key")), "key", "left_semi"), "different-lines")
-        each = lines.select("key", F.explode(F.arrays_zip("lines", "words")).alias("x")).where(F.col("x.words") >= line_words).select("key", F.col("x.lines").alias("line"))
-        first = each.groupBy("line").agg(F.min("key").alias("first"), F.max("key").alias("_last")).where("first != _last").select("line", "first")
-        pairs = each.join(first, "line").where("key != first").select("key", "first").distinct()
+        each = lines.select("key", F.explode(F.arrays_zip("run", "start", "end")).alias("x")).select("key", "x.*")
+        first = each.groupBy("run").agg(F.min("key").alias("first"), F.max("key").alias("_last")).where("first != _last").select("run", "first")
+        pairs = each.join(first, "run").where("key != first").groupBy("key", "first").agg(F.collect_set(F.struct("start", "end")).alias("shared"))
         old = lines.select(F.col("key").alias("first"), F.col("lines").alias("old"))
-        spans = pairs.join(old, "first").join(lines, "key").mapInArrow(align, f"{key}, start int, end int, earlier long")
+        spans = pairs.join(old, "first").join(lines.select("key", "lines", "words"), "key").mapInArrow(align, f"{key}, start int, end int, earlier long")
         spans = tables.stage(spans.union(copies).distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end", "earlier")).alias("blocks")), "blocks")
     schema = "doc_id long, text string, n_lines int, n_removed int, earlier array<long>"
     return rows.join(spans, "key", "left").select("doc_id", "text", "blocks").mapInArrow(cut, schema)

@@ -161,6 +161,23 @@ def test_lines_of_many_documents_count(spark):
     assert {(got[i]["text"], *got[i]["earlier"]) for i in range(3, 3600, 3)} == {("", 0)} and got[4001]["text"] == "1"
 
 
+def test_common_blocks_by_brute_force(spark):
+    """Made-up documents of few different lines, so that most blocks have parts in several others."""
+    r = random.Random(11)
+    known = [" ".join(r.choice(WORDS) for _ in range(n)) for n in (1, 2, 3, 4, 7, 9, 12, 12, 12, 25) * 3]
+    rows = [(1, known[6]), (2, known[7]), (7, f"{known[6]}\n{known[7]}\nseven"), (9, f"nine\n{known[6]}\n{known[7]}")]
+    rows += [(i, "\n".join(r.choice(known) for _ in range(r.randrange(1, 9)))) for i in range(10, 150)]
+    got = {x["doc_id"]: x["text"] for x in lines.remove_common_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    seen = set()
+    for i, t in rows:
+        own = t.split("\n")
+        blocks = [(a, z) for a in range(len(own)) for z in range(a + 1, len(own) + 1) if len(" ".join(own[a:z]).split()) >= 20]
+        gone = {k for a, z in blocks if tuple(own[a:z]) in seen for k in range(a, z)}
+        assert got[i] == "\n".join(x for k, x in enumerate(own) if k not in gone)
+        seen.update(tuple(own[a:z]) for a, z in blocks)
+    assert got[9] == "nine"
+
+
 def test_products_by_brute_force(spark):
     numbers = np.random.default_rng(5).normal(0, 1, (300, 8)) * np.random.default_rng(6).choice([5, 40, 300], (300, 1))
     vectors = {i: [int(x) for x in v] for i, v in enumerate(numbers)} | {300: [0] * 8, 301: [0] * 8}
