@@ -9,6 +9,7 @@ others, so a group of copies costs no more than one document.
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
@@ -23,6 +24,15 @@ from pyspark.sql import functions as F
 from brume.llm import tables
 
 
+#: Letters of scripts that put no spaces between words: Thai to Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
+
+def count_words(line: str) -> int:
+    """Words between white space; in scripts without spaces, two letters more count as a word."""
+    return len(line.split()) + (0 if line.isascii() else len(_UNSPACED.findall(line)) // 2)
+
+
 def aligned(a: list, b: list) -> list[tuple[int, int]]:
     """Places in ``a`` and ``b`` of the lines that patience diff aligns, ascending."""
     found, parts = [], [(0, len(a), 0, len(b))]
@@ -85,7 +95,7 @@ def remove_common_blocks(docs: DataFrame, block_words: int = 20) -> DataFrame:
     document (smaller ``doc_id``; equal ids by text) has in the same order.
 
     Lines are compared without white space at their ends. A block goes if it has
-    ``block_words`` words or more, however many documents have it. Returns ``doc_id``, ``text``, ``n_lines``,
+    ``block_words`` words or more (see ``count_words``), however many documents have it. Returns ``doc_id``, ``text``, ``n_lines``,
     ``n_removed`` and ``earlier`` (ids of the documents that have the blocks; for a copy,
     the first document with the same lines). A null text stays null. Other columns are ignored.
     """
@@ -95,7 +105,7 @@ def remove_common_blocks(docs: DataFrame, block_words: int = 20) -> DataFrame:
         for b in tables.slices(batches):
             lines = [[x.strip() for x in t.split("\n")] for t in b["text"].to_pylist()]
             digests = [np.array([xxhash.xxh3_64_intdigest(x) - 2**63 for x in own], np.int64) for own in lines]
-            words = [[len(x.split()) for x in own] for own in lines]
+            words = [[count_words(x) for x in own] for own in lines]
             runs = [shortest_runs(own, block_words) for own in words]
             yield pa.RecordBatch.from_arrays(
                 [

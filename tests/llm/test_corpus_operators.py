@@ -178,6 +178,15 @@ def test_common_blocks_by_brute_force(spark):
     assert got[9] == "nine"
 
 
+def test_short_lines_and_unspaced_scripts_count(spark):
+    """Made-up texts: a list of short items, and Chinese letters at random."""
+    r = random.Random(12)
+    items, han = "\n".join(r.choice(WORDS) for _ in range(30)), "".join(chr(r.randrange(0x4E00, 0x9000)) for _ in range(60))
+    rows = [(1, items), (2, han), (3, f"{items}\nthree"), (4, f"four\n{han}")]
+    got = lines.remove_common_blocks(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((x["doc_id"], x["text"]) for x in got) == [(1, items), (2, han), (3, "three"), (4, "four")]
+
+
 def test_products_by_brute_force(spark):
     numbers = np.random.default_rng(5).normal(0, 1, (300, 8)) * np.random.default_rng(6).choice([5, 40, 300], (300, 1))
     vectors = {i: [int(x) for x in v] for i, v in enumerate(numbers)} | {300: [0] * 8, 301: [0] * 8}
