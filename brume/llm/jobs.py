@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brume import workspace
-from brume.llm import bpe, fingerprints, jaccard, lines, packing, repeats, search, tables, tokens, toxicity, wavelet
+from brume.llm import alignment, bpe, filter_audit, fingerprints, jaccard, lines, packing, quality, repeats, search, tables, tokens, toxicity, wavelet
 
 
 def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,3 +64,24 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = toxicity.train(docs, tables.read(spark, tables_dir, "labels").where(~held_out))
     scores = toxicity.score(docs, weights)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the quality of every document; a fifth of the ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = tables.read(spark, tables_dir, "documents")
+    weights = quality.train(docs, tables.read(spark, tables_dir, "labels").where(~held_out))
+    scores = quality.score(docs, weights)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def token_partners(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level vocabulary and a piece model in every document."""
+    docs = tables.read(spark, tables_dir, "documents")
+    found = alignment.best_partners(docs, tokens.vocabulary("byte_bpe_50k.json"), tokens.vocabulary("piece_bpe_32k.model"))
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order."""
+    return filter_audit.audit_texts(tables.read(spark, tables_dir, "documents"), tables.read(spark, tables_dir, "labels"))
