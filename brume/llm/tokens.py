@@ -4,11 +4,19 @@ from __future__ import annotations
 
 import json
 import os
+import re
+import unicodedata
 from array import array
 from itertools import filterfalse
 
 import numpy as np
 
+from brume.llm.bpe import WORDS, byte_letters
+
+_MARKS = tuple(",.!?;:")
+#: How the lower-case vocabulary splits ASCII text into words.
+_ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\t-\r a-z0-9]+")
+
 
 def vocabulary(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; the folder defaults to the one that ``TOKENIZER_DIR`` names."""
@@ -16,68 +24,77 @@ def vocabulary(name: str, folder: str | None = None) -> str:
 
 
 class CorpusEncoder:
-    """Token ids of whole texts from a tokenizer that drops white space.
+    """Token ids of whole texts from a lower-case vocabulary with word ends.
 
-    Such a tokenizer never joins what white space parts, nor a letter and a comma
-    or full stop, so the ids of a text are those of its words in order, and each
-    distinct word is encoded once while it is remembered. ``most`` bounds the
-    remembered words (about 250 bytes each). Raises ``ValueError`` if the
-    tokenizer has tokens for white space.
+    Its tokenizer drops white space and never joins what it parts, so the ids of a text
+    are those of its parts in order, and each distinct part is encoded once while it is
+    remembered (at most ``most`` parts, about 250 bytes each). A word end is written as a
+    space here: then ``tiktoken``, which merges the same ranks faster than the tokenizers
+    library, gives the same ids. Parts that need more than lower case go to that library.
     """
 
     def __init__(self, path: str, most: int = 600_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task per core
-        from tokenizers import Tokenizer, pre_tokenizers
+        import tiktoken
+        from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if self.tokenizer.encode(" \n", add_special_tokens=False).ids:
-            raise ValueError(f"{path} has tokens for white space")
-        # Lower-case Latin words need no normalising or splitting: the model takes them as they are,
-        # many at a time, and the last token of each word shows by its ending.
-        self.plain = Tokenizer(self.tokenizer.model)
-        self.plain.pre_tokenizer = pre_tokenizers.Sequence(
-            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)]
-        )
-        ending = self.plain.model.end_of_word_suffix
-        vocab = self.tokenizer.get_vocab()
-        self.last = np.zeros(max(vocab.values()) + 1, bool)
-        self.last[[i for token, i in vocab.items() if ending and token.endswith(ending)]] = True
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        ending = spec["model"]["end_of_word_suffix"]
+        self.special = [t["content"].lower() for t in spec["added_tokens"]]
+        names = {t["content"] for t in spec["added_tokens"]}
+        byte_of = {c: b for b, c in enumerate(byte_letters())}
+        ranks = {}
+        for token, i in spec["model"]["vocab"].items():
+            if token not in names:
+                word = token.removesuffix(ending)
+                ranks[bytes(byte_of[c] for c in word) + b" " * (word != token)] = i
+        self.last = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.last[[i for token, i in ranks.items() if token.endswith(b" ")]] = True
+        self.words = tiktoken.Encoding(path, pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self.most = most
         self.known: dict[str, bytes] = {}
-        self.marks = dict(zip(",.", self._ids([",", "."])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.most:
             self.known.clear()
-        texts = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(set(filterfalse(self.known.__contains__, set().union(*texts))))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
-
-    def _ids(self, words: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def _plain_ids(self, words: list[str]) -> list[bytes]:
-        ids = np.array(self.plain.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = [0, *(4 * np.flatnonzero(self.last[ids]) + 4).tolist()]
-        raw = ids.tobytes()
-        return [raw[a:b] for a, b in zip(cuts, cuts[1:])]
-
-    def _learn(self, words: set[str]) -> None:
-        known = self.known
-        marked = [w for w in words if w[-1:] in (",", ".") and w[-2:-1].lower().isalpha()]
-        words.difference_update(marked)
-        words.update([w[:-1] for w in marked])
-        new = list(filterfalse(known.__contains__, words))
-        plain = [w for w in new if w.isalpha() and (w.isascii() or max(w) < "\u0130")] if self.last.any() else []
-        if plain:
-            known.update(zip(plain, self._plain_ids([w.lower() for w in plain])))
-        rest = list(filterfalse(known.__contains__, new))
-        known.update(zip(rest, self._ids(rest)))
-        for w in marked:
-            known[w] = known[w[:-1]] + self.marks[w[-1]]
+        parts = [self._lower(t).replace("\n", " ").split(" ") for t in texts]
+        self._learn(list(filterfalse(self.known.__contains__, set().union(*parts))))
+        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
+
+    def _lower(self, text: str) -> str:
+        """ASCII texts in lower case, unless that would make a special token."""
+        low = text.lower() if text.isascii() else text
+        return text if any(s in low for s in self.special) else low
+
+    def _words(self, part: str) -> str | None:
+        """The lower-case words of a part with spaces between them, or None if only the library can tell."""
+        low = part.lower()
+        if low.isalpha():
+            found = low
+        elif low[-1:] in _MARKS and low[:-1].isalpha():
+            found = f"{low[:-1]} {low[-1]}"
+        elif low.isascii() and not any(s in low for s in self.special):
+            return " ".join(_ASCII_WORDS.findall(low))
+        else:
+            return None
+        plain = part.isascii() or ("\u03a3" not in part and unicodedata.is_normalized("NFC", part))  # capital sigma has two small ones
+        return found if plain else None
+
+    def _learn(self, parts: list[str]) -> None:
+        words = list(map(self._words, parts))
+        rest = [p for p, w in zip(parts, words) if w is None]
+        self.known.update(zip(rest, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
+        parts, words = [p for p, w in zip(parts, words) if w is not None], [w for w in words if w is not None]
+        ids = self.words.encode_to_numpy("".join([w + " " for w in words if w]), disallowed_special=())
+        ends = np.concatenate(([0], np.flatnonzero(self.last[ids]) + 1))
+        counts = np.cumsum([0, *(w.count(" ") + 1 if w else 0 for w in words)])
+        cuts, raw = (4 * ends[counts]).tolist(), ids.astype("<u4").tobytes()
+        self.known.update(zip(parts, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
 
 
 _encoders: dict[str, CorpusEncoder] = {}
@@ -98,8 +115,6 @@ class BytePairEncoder:
     def __init__(self, path: str):
         import tiktoken
 
-        from brume.llm.bpe import WORDS, byte_letters
-
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}

@@ -177,6 +177,11 @@ def read_token_files(shards: DataFrame) -> DataFrame:
                 )
 
     found = shards.mapInArrow(unpack, "shard long, doc_id long, start long, n_tokens long, ids_crc32 long")
-    before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one row per shard
-    starts = shards.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("_before"))
+    # Shards of one writing task share their upper bits: number those by task, then add up one row for each task.
+    sizes = shards.select("shard", F.shiftright("shard", 24).alias("_task"), "n_tokens")
+    earlier = (Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n_tokens").over(Window.partitionBy("_task").orderBy("shard").rowsBetween(*earlier)), F.lit(0))
+    tasks = sizes.groupBy("_task").agg(F.sum("n_tokens").alias("_all"))
+    tasks = tasks.select("_task", F.coalesce(F.sum("_all").over(Window.orderBy("_task").rowsBetween(*earlier)), F.lit(0)).alias("_offset"))
+    starts = sizes.select("shard", "_task", before.alias("_before")).join(tasks, "_task").select("shard", (F.col("_before") + F.col("_offset")).alias("_before"))
     return found.join(starts, "shard").select("doc_id", (F.col("start") + F.col("_before")).alias("start"), "n_tokens", "ids_crc32")

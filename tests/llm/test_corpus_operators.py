@@ -228,3 +228,13 @@ def test_empty_tables_give_no_rows(spark, docs):
         fingerprints.compare_with_next(none), lines.remove_common_blocks(none),
     ):
         assert result.count() == 0
+
+
+def test_word_ids_are_those_of_the_library():
+    path, r = tokens.vocabulary("word_bpe_49k.json"), random.Random(4)
+    letters = [chr(c) for c in range(0x3001)]
+    odd = [*"abAB.,!'sS tTdD\n\t0²一 ΣςéÉ日\x1c\x85", "क़", "J̌", "İ", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    mixed = ["".join(r.choice(odd) for _ in range(r.randint(1, 30))) for _ in range(5000)]  # made-up words of unusual letters
+    texts = [*letters, *(c + "," for c in letters), *mixed, "word " * 100_000]
+    want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
+    assert tokens.CorpusEncoder(path).encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in want]
