@@ -4,7 +4,7 @@ Every window of the wanted length has an anchor, its k-gram of smallest hash, so
 equal windows meet at equal anchors. The windows of one anchor form a segment.
 Segments that occur twice as a whole repeat in full; of the others only those
 whose anchor occurs elsewhere can repeat in part, and these are indexed: a
-run-compressed Burrows-Wheeler transform of the segments that meet, with samples
+run-compressed Burrows-Wheeler transform of the windows that meet, with samples
 at run ends. A match that can't be extended to the left lies at such a run end,
 so the matching statistics there give every long match. An anchor that many
 different segments share is settled window by window instead, with counts that
@@ -63,36 +63,26 @@ def anchors(texts: list[bytes], length: int) -> Iterator[tuple[int, int, int, in
                 yield i, first, last, gram
 
 
-class RunLengthIndex:
-    """Run-compressed Burrows-Wheeler transform of byte strings of at most 2047 bytes.
-
-    Kept are the runs' letters and samples at run ends: the places of the last suffix
-    of a run and the first of the next one.
-    """
+class SuffixRanks:
+    """Order of all suffixes of byte strings by their first 4, 8, 16 and more letters."""
 
     def __init__(self, strings: list[bytes]):
         self.bounds = np.cumsum([0, *(len(s) + 1 for s in strings)])
         n = int(self.bounds[-1])
         self.text = np.frombuffer(b"\0".join([*strings, b"\0\0\0\0"]), np.uint8)
         self.left = np.append(np.repeat(self.bounds[1:] - 1, np.diff(self.bounds)) - np.arange(n), 0)  # letters up to the string's end
-        # Order by 4 letters, then by twice as many again and again; each string ends in a sign of its own.
-        key = sum(self.text[i : n + i].astype(np.int64) << 8 * (3 - i) for i in range(4))
-        short = self.left[:n] < 4
-        key[short] = (np.flatnonzero(short) + 1) << 32
+        # Each string ends in a sign of its own, before all letters.
+        key = sum(np.where(self.left[:n] > i, self.text[i : n + i].astype(np.int64) + 1, 0) * 257 ** (3 - i) for i in range(4)) * (n + 1)
+        short = np.flatnonzero(self.left[:n] < 4)
+        key[short] += short + 1
         order = np.argsort(key, kind="stable")
         rank = np.empty(n, np.int64)
         rank[order] = self._group_starts(key[order])
         self.ranks = {4: rank}
-        while max(self.ranks) < 1024:
+        while max(self.ranks) <= self.left.max(initial=0):
             size = max(self.ranks)
             self.ranks[2 * size] = self._doubled(self.ranks[size], size)
-        order = np.argsort(self.ranks[1024], kind="stable")
-        begins = np.zeros(n, bool)
-        begins[self.bounds[:-1]] = True
-        before = np.where(begins, -1, np.roll(self.text[:n].astype(np.int16), 1))[order]
-        change = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] < 0))
-        self.letters = before[np.concatenate(([0], change + 1))]
-        self.run_ends, self.run_starts = order[change], order[change + 1]
+        self.whole = self.ranks[max(self.ranks)]
 
     @staticmethod
     def _group_starts(ranked: np.ndarray) -> np.ndarray:
@@ -125,15 +115,55 @@ class RunLengthIndex:
             done[(self.text[x] == self.text[y]) & (self.left[x] > 0) & (self.left[y] > 0)] += 1
         return done
 
-    def long_matches(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Matches of at least ``length`` bytes with another place that no byte before
-        extends: number of the string, start and end. They cover every long match."""
-        reach = self.common(self.run_ends, self.run_starts)  # matching statistics at the samples
-        long = reach >= length
-        places, reach = np.concatenate((self.run_ends[long], self.run_starts[long])), np.tile(reach[long], 2)
-        string = np.searchsorted(self.bounds, places, side="right") - 1
-        start = places - self.bounds[string]
-        return string, start, start + reach
+
+def _window_hashes(text: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place on."""
+    factor = 0x9E3779B97F4A7C15
+    powers, inverse, total = np.ones((3, len(text) + 1), np.uint64)
+    np.cumprod(np.full(len(text), factor, np.uint64), out=powers[1:])
+    np.cumprod(np.full(len(text), pow(factor, -1, 2**64), np.uint64), out=inverse[1:])
+    total[0] = 0
+    np.cumsum(_BYTE[text] * powers[:-1], out=total[1:])
+    return mix((total[length:] - total[:-length]) * inverse[: len(total) - length])
+
+
+class RunLengthIndex:
+    """Run-compressed Burrows-Wheeler transform of the places in byte strings from which
+    ``length`` bytes occur again.
+
+    These places are in order of a hash of those bytes, then of the letters that follow.
+    Kept are the runs' letters and samples at run ends: the last place of a run and the
+    first of the next one, with the length that they share (their matching statistics).
+    """
+
+    def __init__(self, strings: list[bytes], length: int):
+        self.bounds = np.cumsum([0, *map(len, strings)])
+        text = np.frombuffer(b"".join(strings), np.uint8)
+        sizes = np.maximum(0, np.diff(self.bounds) - length + 1)
+        string = np.repeat(np.arange(len(strings)), sizes)
+        offset = np.arange(len(string)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        place = self.bounds[string] + offset
+        _, kind, times = np.unique(_window_hashes(text, length)[place] if len(place) else place, return_inverse=True, return_counts=True)
+        again = times[kind] > 1
+        string, offset, place, kind = string[again], offset[again], place[again], kind[again]
+        used, own = np.unique(string, return_inverse=True)
+        rest = SuffixRanks([strings[i][length:] for i in used])
+        after = rest.bounds[own] + offset
+        order = np.argsort(kind * (len(rest.left) + 1) + rest.whole[after], kind="stable")
+        before = np.where(offset > 0, text[place - 1].astype(np.int16), -1)[order]
+        change = np.flatnonzero((before[1:] != before[:-1]) | (before[1:] < 0))
+        self.letters = before[np.concatenate(([0], change + 1))] if len(before) else before
+        ends, starts = order[change], order[change + 1]
+        same = kind[ends] == kind[starts]
+        ends, starts = ends[same], starts[same]
+        reach = length + rest.common(after[ends], after[starts])
+        samples = np.concatenate((ends, starts))
+        self.string, self.start, self.reach = string[samples], offset[samples], np.tile(reach, 2)
+
+    def long_matches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Matches with another place that no byte before extends: number of the string,
+        start and end. They cover every match of the index's length or more."""
+        return self.string, self.start, self.start + self.reach
 
 
 def _first_and_later(table: pa.Table, length: int) -> pa.Table:
@@ -211,7 +241,7 @@ def repeated_spans(texts: DataFrame, own: tables.Scratch, length: int, most: int
     def index(table: pa.Table) -> pa.Table:
         if keep_first:
             return _first_and_later(table, length)
-        matches = RunLengthIndex(table["bytes"].to_pylist()).long_matches(length)
+        matches = RunLengthIndex(table["bytes"].to_pylist(), length).long_matches()
         string, start, end = (pa.array(x) for x in matches)
         first = table["first"].take(string).combine_chunks()
         return pa.table({"id": table["id"].take(string), "digest": table["digest"].take(string), "start": pc.add(first, start), "end": pc.add(first, end), "stays": pa.array([False] * len(first), pa.bool_())})
@@ -294,5 +324,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, most: int = 4096, keep_fi
 
 
 def removal_report(docs: DataFrame, length: int = 400) -> DataFrame:
-    """``remove_repeats`` with a digest, ``kept_sha256``, in place of the remaining bytes."""
-    return remove_repeats(docs, length).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    """``remove_repeats`` with a digest of the remaining bytes, ``kept_sha256``, and these as
+    ``text``, where a letter that has lost some of its bytes shows as U+FFFD."""
+    text = F.make_valid_utf8(F.col("kept").cast("string")).alias("text")
+    return remove_repeats(docs, length).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"), text)

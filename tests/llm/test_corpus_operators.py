@@ -238,3 +238,17 @@ def test_word_ids_are_those_of_the_library():
     texts = [*letters, *(c + "," for c in letters), *mixed, "word " * 100_000]
     want = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     assert tokens.CorpusEncoder(path).encode(texts) == [np.array(e.ids, "<u4").tobytes() for e in want]
+
+
+@pytest.mark.parametrize("length", [3, 5, 32, 40])
+def test_run_length_index_covers_long_matches(length):
+    r = random.Random(length)
+    for letters in ("a", "ab", "abcd") * 20:
+        bases = ["".join(r.choice(letters) for _ in range(r.randint(0, 90))) for _ in range(4)]
+        strings = [(r.choice(bases)[r.randint(0, 40) :] + r.choice(bases)[: r.randint(0, 60)]).encode() for _ in range(r.randint(1, 9))]
+        times = Counter(s[i : i + length] for s in strings for i in range(len(s) - length + 1))
+        want = [{j for i in range(len(s) - length + 1) if times[s[i : i + length]] > 1 for j in range(i, i + length)} for s in strings]
+        got = [set() for _ in strings]
+        for string, start, end in zip(*repeats.RunLengthIndex(strings, length).long_matches()):
+            got[string].update(range(start, end))
+        assert got == want
