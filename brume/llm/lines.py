@@ -2,9 +2,10 @@
 
 Documents that share a run of lines long enough to go are compared: the first
 document with the run and each later one. Patience diff aligns their lines, and
-aligned blocks go from the later document, as do shared runs in another order.
-The first document keeps its lines, so each removed line stays somewhere. Of documents with all lines equal only the first is compared with
-others, so a group of copies costs no more than one document.
+aligned blocks go from the later document. What is left is aligned again, since a
+diff follows one order only and blocks may have moved. The first document keeps its
+lines, so each removed line stays somewhere. Of documents with all lines equal only
+the first is compared with others, so a group of copies costs no more than one document.
 """
 
 from __future__ import annotations
@@ -76,6 +77,32 @@ def blocks(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return runs
 
 
+def common_blocks(old: list[int], new: list[int], words: list[int], least: int, shared: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """First and last places in ``new`` of the blocks with ``least`` words or more that ``old`` has, too.
+
+    The lines are aligned, and again without what has gone, until a diff finds no block. Runs of
+    ``shared`` that are still there lie across the diff's order; each is aligned with its own place.
+    """
+    rest, found = list(new), []
+
+    def take(pairs: list[tuple[int, int]]) -> bool:
+        own = [(a, z) for a, z in blocks(pairs) if sum(words[a : z + 1]) >= least]
+        for a, z in own:
+            rest[a : z + 1] = [None] * (z + 1 - a)
+        found.extend(own)
+        return bool(own)
+
+    while take(aligned(old, rest)):
+        pass
+    for a, z in shared:
+        if any(x is not None for x in rest[a : z + 1]):
+            run = new[a : z + 1]
+            at = next((i for i, x in enumerate(old) if x == run[0] and old[i : i + len(run)] == run), None)
+            if at is not None:
+                take([(at + i, a + j) for i, j in aligned(old[at : at + len(run)], run)])
+    return sorted(found)
+
+
 def shortest_runs(words: list[int], least: int) -> list[tuple[int, int]]:
     """First and last places of the shortest runs of lines with ``least`` words that start or
     end at each line with words. Those inside a block cover all its lines with words."""
@@ -92,7 +119,7 @@ def shortest_runs(words: list[int], least: int) -> list[tuple[int, int]]:
 
 def remove_common_blocks(docs: DataFrame, block_words: int = 20) -> DataFrame:
     """Delete from each text of ``docs(doc_id, text)`` the blocks of lines that an earlier
-    document (smaller ``doc_id``; equal ids by text) has in the same order.
+    document (smaller ``doc_id``; equal ids by text) has, line after line.
 
     Lines are compared without white space at their ends. A block goes if it has
     ``block_words`` words or more (see ``count_words``), however many documents have it. Returns ``doc_id``, ``text``, ``n_lines``,
@@ -124,10 +151,8 @@ def remove_common_blocks(docs: DataFrame, block_words: int = 20) -> DataFrame:
         for b in batches:
             keys, starts, ends, earlier = [], [], [], []
             for row in b.to_pylist():
-                found = [(a, z) for a, z in blocks(aligned(row["old"], row["lines"])) if sum(row["words"][a : z + 1]) >= block_words]
-                gone = {i for a, z in found for i in range(a, z + 1)}
-                found += [(s["start"], s["end"]) for s in row["shared"] if not gone.issuperset(range(s["start"], s["end"] + 1))]
-                for first, last in found:
+                shared = sorted((s["start"], s["end"]) for s in row["shared"])
+                for first, last in common_blocks(row["old"], row["lines"], row["words"], block_words, shared):
                     keys.append(row["key"])
                     starts.append(first)
                     ends.append(last)
@@ -161,7 +186,7 @@ def remove_common_blocks(docs: DataFrame, block_words: int = 20) -> DataFrame:
         first = each.groupBy("run").agg(F.min("key").alias("first"), F.max("key").alias("_last")).where("first != _last").select("run", "first")
         pairs = each.join(first, "run").where("key != first").groupBy("key", "first").agg(F.collect_set(F.struct("start", "end")).alias("shared"))
         old = lines.select(F.col("key").alias("first"), F.col("lines").alias("old"))
-        spans = pairs.join(old, "first").join(lines.select("key", "lines", "words"), "key").mapInArrow(align, f"{key}, start int, end int, earlier long")
+        spans = pairs.hint("merge").join(old, "first").hint("merge").join(lines.select("key", "lines", "words"), "key").mapInArrow(align, f"{key}, start int, end int, earlier long")
         spans = tables.stage(spans.union(copies).distinct().groupBy("key").agg(F.collect_list(F.struct("start", "end", "earlier")).alias("blocks")), "blocks")
     schema = "doc_id long, text string, n_lines int, n_removed int, earlier array<long>"
-    return rows.join(spans, "key", "left").select("doc_id", "text", "blocks").mapInArrow(cut, schema)
+    return rows.join(spans.hint("merge"), "key", "left").select("doc_id", "text", "blocks").mapInArrow(cut, schema)

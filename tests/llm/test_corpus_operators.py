@@ -252,3 +252,28 @@ def test_run_length_index_covers_long_matches(length):
         for string, start, end in zip(*repeats.RunLengthIndex(strings, length).long_matches()):
             got[string].update(range(start, end))
         assert got == want
+
+
+def test_blocks_are_those_that_both_documents_have():
+    r = random.Random(12)
+    moved = 0
+    for _ in range(600):
+        old, new = ([r.randrange(r.choice([3, 30])) for _ in range(r.randint(0, 25))] for _ in range(2))
+        for _ in range(r.randint(0, 3)):  # parts of the old document, in any order
+            i, at = r.randint(0, len(old)), r.randint(0, len(new))
+            new[at:at] = old[i : i + 5]
+        words, least = [x % 4 + 1 for x in new], 8
+        runs = {tuple(old[i:j]) for i in range(len(old)) for j in range(i + 1, len(old) + 1)}
+        shared = [(a, z) for a, z in lines.shortest_runs(words, least) if tuple(new[a : z + 1]) in runs]
+        want = {i for a in range(len(new)) for z in range(a, len(new)) if sum(words[a : z + 1]) >= least and tuple(new[a : z + 1]) in runs for i in range(a, z + 1)}
+        got = lines.common_blocks(old, new, words, least, shared)
+        assert {i for a, z in got for i in range(a, z + 1)} == want
+        moved += len(want) > sum(z + 1 - a for a, z in lines.blocks(lines.aligned(old, new)))
+    assert moved > 20
+
+
+def test_diff_decides_what_goes(monkeypatch):
+    old, words = list(range(10)), [5] * 10
+    assert lines.common_blocks(old, old, words, 20, [(0, 3)]) == [(0, 9)]
+    monkeypatch.setattr(lines, "aligned", lambda a, b: [])
+    assert lines.common_blocks(old, old, words, 20, [(0, 3)]) == []
