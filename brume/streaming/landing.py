@@ -4,29 +4,28 @@ The landing zone (Parquet, partitioned by feed and run date) is read as a file
 stream.  Progress lives in a checkpoint folder, so a restart resumes after
 the last committed micro-batch: no line is lost and none is counted twice.
 
-Monitors keep their running aggregates in Spark's state store and rewrite
-their small result tables each micro-batch.  The lake job uses each
-micro-batch only to learn which runs received lines, then reloads those runs
-from the landing zone and replaces their keys, which makes a replayed
-micro-batch harmless.
+What a job has learnt so far lies in partitioned tables with one row per city
+and day, run or hour.  A micro-batch reads and rewrites only the partitions its
+lines touch, and doing so again after a stop gives the same tables.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from brume.functions.instants import utc_day, utc_hour
 from brume.operators.merge import merge_runs
-from brume.operators.snapshots import cell_sql, current_snapshots, documents
+from brume.operators.snapshots import SNAPSHOT_KEY, cell_sql, current_snapshots, documents
 from brume.operators.unnest import unnest
-from brume.schemas import FEEDS, LAKE, LAKE_COLUMNS, MEASURES, RAW
-from brume.sources import hadoop, landing
+from brume.schemas import FORECAST, LAKE, LAKE_COLUMNS, MEASURES, RAW
+from brume.sources import hadoop
 from brume.sources.lake import conform, read_lake, replace_keys
-from brume.workspace import new_folder
 from brume.sources.registry import fetchable
+from brume.workspace import new_folder
 
 
 def read_landing_stream(spark: SparkSession, landing_root: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -37,22 +36,43 @@ def read_landing_stream(spark: SparkSession, landing_root: str, files_per_trigge
     return reader.parquet(landing_root).select(*[f.name for f in RAW.fields])
 
 
-def _run_complete(agg: DataFrame, output_root: str, checkpoint: str, name: str) -> None:
-    """Run an aggregate in complete mode until the landing zone is consumed,
-    rewriting ``output_root`` with the whole (small) result each micro-batch."""
+def _follow(rows: DataFrame, checkpoint: str, name: str, each: Callable[[DataFrame], None], mode: str = "append") -> None:
+    """Hand every micro-batch to ``each`` until the landing zone is consumed."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, _epoch: each(batch))
+    writer.option("checkpointLocation", checkpoint).queryName(name).trigger(availableNow=True).start().awaitTermination()
 
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.coalesce(1).write.mode("overwrite").parquet(output_root)
 
-    q = (
-        agg.writeStream.outputMode("complete")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .queryName(name)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+def _staged(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """``df`` written once and read back, with its folder, for steps that read it more than once."""
+    spark, folder = df.sparkSession, new_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(folder), folder
+
+
+def _stored(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(root).select(*schema.names) if hadoop.exists(spark, root) else spark.createDataFrame([], schema)
+
+
+def _upsert(rows: DataFrame, root: str, partition: str, keys: Sequence[str]) -> None:
+    """Replace the rows of the same ``keys`` in the table at ``root``; they lie in the same ``partition``."""
+    spark = rows.sparkSession
+    rows, folder = _staged(rows, "upsert")
+    touched = [r[0] for r in rows.select(partition).distinct().collect()]  # days or runs of one micro-batch
+    old = _stored(spark, root, rows.schema).where(F.col(partition).isin(touched))
+    new = old.join(rows, list(keys), "left_anti").unionByName(rows)
+    new.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(root)
+    hadoop.delete(spark, folder)
+
+
+# --- monitors: the state store and the table hold one row per group and city
+
+
+def _by_city(lines: DataFrame, group: Sequence[str], day: str, output_root: str, checkpoint: str, name: str, *sums) -> DataFrame:
+    """Keep ``sums`` per ``group`` and city in a table partitioned by ``day``, one of the group's columns."""
+    keys = [*group, "city"]
+    counts = lines.groupBy(*keys).agg(*sums)
+    _follow(counts, checkpoint, name, lambda batch: _upsert(batch, output_root, day, keys), "update")
+    return _stored(lines.sparkSession, output_root, counts.schema)
 
 
 def landing_counts_hourly(
@@ -60,13 +80,9 @@ def landing_counts_hourly(
 ) -> DataFrame:
     """Lines and distinct cities per feed and UTC hour of landing, kept current."""
     lines = read_landing_stream(spark, landing_root, files_per_trigger)
-    agg = lines.groupBy("source", utc_hour("fetched_at").alias("hour")).agg(
-        F.count(F.lit(1)).alias("lines"), F.collect_set("city").alias("_cities")
-    )
-    _run_complete(agg, output_root, checkpoint, "landing_counts_hourly")
-    return spark.read.parquet(output_root).select(
-        "source", "hour", "lines", F.size("_cities").cast("long").alias("cities")
-    )
+    lines = lines.select("source", "city", utc_hour("fetched_at").alias("hour"), utc_day("fetched_at").alias("day"))
+    counts = _by_city(lines, ["source", "hour", "day"], "day", output_root, checkpoint, "landing_counts_hourly", F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("source", "hour").agg(F.sum("n").alias("lines"), F.count(F.lit(1)).alias("cities"))
 
 
 def late_arrivals(
@@ -75,18 +91,12 @@ def late_arrivals(
     """Per feed and run date, lines landed after the run date's UTC day ended."""
     lines = read_landing_stream(spark, landing_root, files_per_trigger)
     late = lines.withColumn("_delay", F.datediff(utc_day("fetched_at"), F.col("run_date"))).where(F.col("_delay") > 0)
-    agg = late.groupBy("source", "run_date").agg(
-        F.count(F.lit(1)).alias("late_lines"),
-        F.collect_set("city").alias("_cities"),
-        F.max("_delay").alias("max_delay_days"),
-    )
-    _run_complete(agg, output_root, checkpoint, "late_arrivals")
-    return spark.read.parquet(output_root).select(
-        "source",
-        "run_date",
-        "late_lines",
-        F.size("_cities").cast("long").alias("cities"),
-        F.col("max_delay_days").cast("int"),
+    sums = F.count(F.lit(1)).alias("n"), F.max("_delay").alias("delay")
+    counts = _by_city(late, ["source", "run_date"], "run_date", output_root, checkpoint, "late_arrivals", *sums)
+    return counts.groupBy("source", "run_date").agg(
+        F.sum("n").alias("late_lines"),
+        F.count(F.lit(1)).alias("cities"),
+        F.max("delay").cast("int").alias("max_delay_days"),
     )
 
 
@@ -99,66 +109,46 @@ def run_completeness(
     files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Per feed and run date: registry cities expected, landed and missing."""
-    reg = fetchable(locations).select("city").distinct().withColumn("_known", F.lit(True))
-    expected = reg.count()
+    registry = fetchable(locations).select("city")
+    expected = F.lit(registry.count())
     lines = read_landing_stream(spark, landing_root, files_per_trigger)
-    agg = lines.join(reg, "city", "left").groupBy("source", "run_date").agg(
-        F.collect_set(F.when(F.col("_known"), F.col("city"))).alias("_landed")
-    )
-    _run_complete(agg, output_root, checkpoint, "run_completeness")
-    landed = F.size("_landed").cast("long")
-    return spark.read.parquet(output_root).select(
-        "source",
-        "run_date",
-        F.lit(expected).cast("long").alias("expected"),
-        landed.alias("landed"),
-        (F.lit(expected) - landed).cast("long").alias("missing"),
-    )
+    landed = _by_city(lines, ["source", "run_date"], "run_date", output_root, checkpoint, "run_completeness", F.count(F.lit(1)).alias("n"))
+    known = landed.join(registry.distinct().withColumn("_known", F.lit(True)), "city", "left")
+    counts = known.groupBy("source", "run_date").agg(F.count("_known").alias("landed"))
+    return counts.select("source", "run_date", expected.alias("expected"), "landed", (expected - F.col("landed")).alias("missing"))
 
 
 def latest_forecast(
     spark: SparkSession, landing_root: str, output_root: str, checkpoint: str, files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Per (city, date), the newest forecast: greatest run date listing the date,
-    then the latest landed line of that run, then the date's first position.
+    """Per (city, date), the newest forecast: that of the greatest run date which lists the date.
 
-    Each micro-batch's updated keys replace theirs in a date-partitioned table.
+    Of a run's lines for a city only the latest fetched counts, even where it lists
+    fewer days or none.  So the stored table has one row per run and city with all
+    days of that line, and a newer line replaces it whole.
     """
-    lines = read_landing_stream(spark, landing_root, files_per_trigger).where(F.col("source") == "forecast")
-    days = unnest(documents(lines), keep=("run_date", "city", "fetched_at"))
-    best = days.groupBy("city", "date").agg(
-        F.max(F.struct("run_date", "fetched_at", (-F.col("position")).alias("_p"), *MEASURES)).alias("_b")
-    )
-    out_cols = ["city", "date", "run_date", *MEASURES]
-
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        rows = batch.select("city", "date", "_b.run_date", *[F.col("_b." + m).alias(m) for m in MEASURES])
-        _replace_by_key(spark, rows, output_root, out_cols)
-
-    q = (
-        best.writeStream.outputMode("update")
-        .foreachBatch(upsert)
-        .option("checkpointLocation", checkpoint)
-        .queryName("latest_forecast")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    schema = "city string, date date, run_date date, " + ", ".join(f"{m} double" for m in MEASURES)
-    return spark.read.schema(schema).parquet(output_root).select(*out_cols)
+    lines = read_landing_stream(spark, landing_root, files_per_trigger).where(F.col("source") == FORECAST)
+    day = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("date", T.DateType()), *(T.StructField(m, T.DoubleType()) for m in MEASURES)])
+    schema = T.StructType([RAW["run_date"], RAW["city"], RAW["fetched_at"], T.StructField("days", T.ArrayType(day))])
 
+    def store(batch: DataFrame) -> None:
+        newest = current_snapshots(batch)
+        old = _stored(spark, output_root, schema).select("run_date", "city", F.col("fetched_at").alias("_stored"))
+        old = old.where(F.col("run_date").isin([r[0] for r in batch.select("run_date").distinct().collect()]))
+        newest = newest.join(old, ["run_date", "city"], "left").where("_stored IS NULL OR fetched_at >= _stored")
+        days = unnest(documents(newest), keep=("run_date", "city")).groupBy("run_date", "city").agg(F.collect_list(F.struct(*day.names)).alias("days"))
+        rows = newest.select("run_date", "city", "fetched_at").join(days, ["run_date", "city"], "left")
+        _upsert(rows, output_root, "run_date", ["run_date", "city"])
 
-def _replace_by_key(spark: SparkSession, rows: DataFrame, root: str, cols: list[str]) -> None:
-    """Replace ``rows``' (date, city) keys in the date-partitioned table at ``root``.
+    _follow(lines, checkpoint, "latest_forecast", store)
+    each = _stored(spark, output_root, schema).select("city", "run_date", F.inline("days")).where("date IS NOT NULL")
+    best = each.groupBy("city", "date").agg(F.max_by(F.struct("run_date", *MEASURES), F.struct("run_date", -F.col("position"))).alias("best"))
+    return best.select("city", "date", "best.*")
 
-    The micro-batch's rows are staged once, since the replacement reads them
-    more than once; the table is created on first use.
-    """
-    rows = rows.select(*cols)
-    stage = new_folder(spark, "upsert")
-    rows.write.parquet(stage)
-    replace_keys(spark, root, spark.read.schema(rows.schema).parquet(stage), schema=rows.schema)
-    hadoop.delete(spark, stage)
+
+# --- the lake
+
+_HEADS = T.StructType([*(RAW[c] for c in SNAPSHOT_KEY), RAW["fetched_at"], T.StructField("dates", T.ArrayType(T.DateType()))])
 
 
 def raw_to_lake(
@@ -174,57 +164,48 @@ def raw_to_lake(
     ``base`` is the lake as it stood before the stream started (lake
     columns); keys that no landed run lists any more fall back to it.
 
-    For each micro-batch, the affected keys are every (date, city) listed by
-    any landed line of a run that received lines, so a re-fetch that drops a
-    day still repairs it.  Documents end at most ``max(end offset)`` days after
-    their run date (seven, the forecast window), so every run that can list an
-    affected key is at or after the earliest affected date minus that many
-    days; those runs are merged (per key the latest run wins, archive before
-    forecast, then position) and replace the affected keys.  The lake then
-    equals replaying every run in ascending order onto ``base``, however the
-    lines are split into micro-batches or the stream is restarted.
+    Beside its progress, ``checkpoint`` keeps two tables: the daily rows of every
+    line that has counted, by date, and for each feed, run and city the line that
+    counts now with the dates it lists.  A newer line affects the dates that it or
+    its predecessor lists.  Only those dates are read again, and their rows compete
+    as in a replay: the latest run wins, archive before forecast, then position.  The
+    lake then equals replaying every run in ascending order onto ``base``, however
+    the lines are split into micro-batches or the stream is restarted.
     """
     lines = read_landing_stream(spark, landing_root, files_per_trigger)
-    reach = max(f.end_offset for f in FEEDS)
-
-    def load(batch: DataFrame, _epoch: int) -> None:
-        touched = [r["run_date"] for r in batch.select("run_date").distinct().collect()]
-        if not touched:
-            return
-        landed = landing.read_landing(spark, landing_root)
-        touched_lines = landed.where(F.col("run_date").isin(*touched)).dropDuplicates(
-            ["source", "run_date", "city", "fetched_at"]
-        )
-        stage = new_folder(spark, "stream-keys")
-        unnest(documents(touched_lines)).where(F.col("date").isNotNull()).select("date", "city").distinct().write.parquet(stage)
-        keys = spark.read.schema("date date, city string").parquet(stage)
-        lo = keys.agg(F.min("date")).first()[0]
-        if lo is None:
-            hadoop.delete(spark, stage)
-            return
-        r_lo = min(min(touched), lo - dt.timedelta(days=reach))
-        candidates = landed.where(F.col("run_date") >= F.lit(r_lo))
-        merged = merge_runs(unnest(documents(current_snapshots(candidates)))).join(keys, ["date", "city"], "left_semi")
-        rows = merged.select(*LAKE_COLUMNS)
-        if base is not None:
-            fallback = conform(base, LAKE).join(keys, ["date", "city"], "left_semi").join(
-                rows.select("date", "city"), ["date", "city"], "left_anti"
-            )
-            rows = rows.unionByName(fallback)
-        out = new_folder(spark, "stream-rows")
-        rows.write.parquet(out)
-        replace_keys(spark, lake_root, spark.read.schema(LAKE).parquet(out), keys=keys)
-        hadoop.delete(spark, out)
-        hadoop.delete(spark, stage)
-
-    q = (
-        lines.writeStream.foreachBatch(load)
-        .option("checkpointLocation", checkpoint)
-        .queryName("raw_to_lake")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
+    heads_root, days_root = f"{checkpoint.rstrip('/')}/known-lines", f"{checkpoint.rstrip('/')}/known-days"
+
+    def load(batch: DataFrame) -> None:
+        heads = _stored(spark, heads_root, _HEADS)
+        runs = [r[0] for r in batch.select("run_date").distinct().collect()]
+        before = heads.where(F.col("run_date").isin(runs)).select(*SNAPSHOT_KEY, F.col("fetched_at").alias("_known"), F.col("dates").alias("_dates"))
+        newer = current_snapshots(batch).join(before, list(SNAPSHOT_KEY), "left").where("_known IS NULL OR fetched_at >= _known")
+        parsed = unnest(documents(newer)).where("date IS NOT NULL")
+        rows, rows_folder = _staged(parsed, "stream-days")
+        listed = rows.groupBy(*SNAPSHOT_KEY).agg(F.collect_set("date").alias("dates"))
+        now, now_folder = _staged(newer.select(*SNAPSHOT_KEY, "fetched_at", "_dates").join(listed, list(SNAPSHOT_KEY), "left"), "stream-lines")
+        either = F.array_union(F.coalesce("dates", F.array().cast("array<date>")), F.coalesce("_dates", F.array().cast("array<date>")))
+        keys, keys_folder = _staged(now.select("city", F.explode(either).alias("date")).distinct(), "stream-keys")
+
+        # A micro-batch that is done again after a stop adds the same rows again; they can't change who wins.
+        rows.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(days_root)
+        dates = [r[0] for r in keys.select("date").distinct().collect()]
+        if dates:
+            known = _stored(spark, days_root, rows.schema).where(F.col("date").isin(dates)).join(keys, ["date", "city"], "left_semi")
+            counts = heads.join(now, list(SNAPSHOT_KEY), "left_anti").select(*SNAPSHOT_KEY, "fetched_at").union(now.select(*SNAPSHOT_KEY, "fetched_at"))
+            best = merge_runs(known.join(counts, [*SNAPSHOT_KEY, "fetched_at"], "left_semi")).select(*LAKE_COLUMNS)
+            if base is not None:
+                rest = conform(base, LAKE).join(keys, ["date", "city"], "left_semi")
+                best = best.unionByName(rest.join(best, ["date", "city"], "left_anti"))
+            best, folder = _staged(best, "stream-rows")
+            replace_keys(spark, lake_root, best, keys=keys)
+            hadoop.delete(spark, folder)
+        # Last, so that after a stop before this point the old lines' dates are still known.
+        _upsert(now.select(*_HEADS.names), heads_root, "run_date", SNAPSHOT_KEY)
+        for folder in (rows_folder, now_folder, keys_folder):
+            hadoop.delete(spark, folder)
+
+    _follow(lines, checkpoint, "raw_to_lake", load)
     return read_lake(spark, lake_root)
 
 
@@ -255,7 +236,8 @@ FROM k LEFT JOIN l USING (source, run_date)
 
 STREAM_LATEST_FORECAST_SQL = f"""
 WITH lines AS (
-  SELECT * FROM raw_payloads WHERE source = 'forecast' AND json_type(payload, '$.daily') = 'OBJECT'
+  SELECT run_date, city, max(fetched_at) AS fetched_at, arg_max(payload, fetched_at) AS payload
+  FROM raw_payloads WHERE source = 'forecast' GROUP BY run_date, city
 ),
 pos AS (
   SELECT run_date, city, fetched_at, payload,
@@ -269,6 +251,6 @@ d AS (
   FROM pos
 )
 SELECT city, date, run_date, temperature_2m_max, temperature_2m_min, precipitation_sum FROM (
-  SELECT *, row_number() OVER (PARTITION BY city, date ORDER BY run_date DESC, fetched_at DESC, position) AS rn FROM d
+  SELECT *, row_number() OVER (PARTITION BY city, date ORDER BY run_date DESC, position) AS rn FROM d
 ) WHERE rn = 1
 """
