@@ -7,7 +7,7 @@ import os
 import re
 import unicodedata
 from array import array
-from itertools import filterfalse
+from operator import itemgetter
 
 import numpy as np
 
@@ -56,15 +56,15 @@ class CorpusEncoder:
         self.last[[i for token, i in ranks.items() if token.endswith(b" ")]] = True
         self.words = tiktoken.Encoding(path, pat_str="[^ ]+ ", mergeable_ranks=ranks, special_tokens={})
         self.most = most
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """For each text its ids as little-endian unsigned 32-bit integers."""
         if len(self.known) > self.most:
-            self.known.clear()
+            self.known = {"": b""}
         parts = [self._lower(t).replace("\n", " ").split(" ") for t in texts]
-        self._learn(list(filterfalse(self.known.__contains__, set().union(*parts))))
-        return [b"".join(map(self.known.__getitem__, own)) for own in parts]
+        self._learn(list(set().union(*parts).difference(self.known)))
+        return [b"".join(itemgetter(*own, "")(self.known)) for own in parts]  # the empty part has no ids
 
     def _lower(self, text: str) -> str:
         """ASCII texts in lower case, unless that would make a special token."""
@@ -86,14 +86,14 @@ class CorpusEncoder:
         return found if plain else None
 
     def _learn(self, parts: list[str]) -> None:
-        words = list(map(self._words, parts))
+        words = [p if p.isascii() and p.isalpha() and p.islower() else self._words(p) for p in parts]
         rest = [p for p, w in zip(parts, words) if w is None]
         self.known.update(zip(rest, (array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))))
         parts, words = [p for p, w in zip(parts, words) if w is not None], [w for w in words if w is not None]
-        ids = self.words.encode_to_numpy("".join([w + " " for w in words if w]), disallowed_special=())
+        ids = np.array(self.words.encode_ordinary("".join([w + " " for w in words if w])), "<u4")
         ends = np.concatenate(([0], np.flatnonzero(self.last[ids]) + 1))
         counts = np.cumsum([0, *(w.count(" ") + 1 if w else 0 for w in words)])
-        cuts, raw = (4 * ends[counts]).tolist(), ids.astype("<u4").tobytes()
+        cuts, raw = (4 * ends[counts]).tolist(), ids.tobytes()
         self.known.update(zip(parts, [raw[a:b] for a, b in zip(cuts, cuts[1:])]))
 
 

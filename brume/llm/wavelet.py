@@ -40,9 +40,9 @@ class WaveletMatrix:
     @classmethod
     def build(cls, ids: np.ndarray, bits: int) -> WaveletMatrix:
         """Planes for ``ids``, all below ``2 ** bits``."""
-        planes, left = [], ids
+        planes, left = [], ids.astype(np.uint16) if bits <= 16 else ids
         for level in reversed(range(bits)):
-            one = (left >> level) & 1 == 1
+            one = (left & left.dtype.type(1 << level)).astype(bool)
             planes.append(np.packbits(one).tobytes())
             left = np.concatenate((left[~one], left[one]))
         return cls(len(ids), planes)
