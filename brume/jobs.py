@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from brume.operators import approx, audit, forecast, geo, history, packing, reports, series
 from brume.operators import snapshots as snap
@@ -18,8 +19,8 @@ from brume.operators.unnest import unnest
 from brume.plans import load as loads
 from brume.plans import normalize as norm
 from brume.plans import serve
-from brume.schemas import ARCHIVE, FORECAST
-from brume.sources import landing
+from brume.schemas import ARCHIVE, FORECAST, MEASURES
+from brume.sources import hadoop, landing
 from brume.sources.lake import read_lake
 from brume.sources.registry import checked_registry, slug_collisions
 from brume.sources.tables import read_table
@@ -85,13 +86,30 @@ def run_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- landing zone and snapshots --------------------------------------------
 
 
+def _load_and_expire(spark: SparkSession, tables_dir: str, run_date: dt.date, keep_days: int = 0) -> tuple[str, str]:
+    """Load a run onto a copy of the lake, then remove from a copy of the landing zone the runs
+    over ``keep_days`` older.  A load that fails raises before anything is removed.  Returns both copies."""
+    lake_root, landing_root = _seed_lake(spark, tables_dir), _seed_landing(spark, tables_dir)
+    loaded = loads.daily_load(
+        spark,
+        landing.read_landing(spark, landing_root),
+        lake_root,
+        run_date,
+        quarantine_root=new_folder(spark, "quarantine"),
+        landing_root=landing_root,
+        keep_days=keep_days,
+    )
+    for folder in loaded.expired:  # inside the copy made above
+        hadoop.delete(spark, folder)
+    return lake_root, landing_root
+
+
 def raw_retention(
     spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RETENTION_DATE, keep_days: int = 0
 ) -> DataFrame:
-    """The landing zone without runs that are over ``keep_days`` older than ``run_date``."""
-    kept_root = new_folder(spark, "landing")
-    landing.retain(spark, _seed_landing(spark, tables_dir), kept_root, run_date - dt.timedelta(days=keep_days))
-    return landing.read_landing(spark, kept_root)
+    """The landing zone once run ``run_date`` is loaded and runs over ``keep_days`` older have expired."""
+    _, landing_root = _load_and_expire(spark, tables_dir, run_date, keep_days)
+    return landing.read_landing(spark, landing_root)
 
 
 def current_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,18 +172,8 @@ def merge_run_batch(spark: SparkSession, tables_dir: str, run_date: dt.date = DE
 
 
 def daily_load(spark: SparkSession, tables_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Load one run onto a copy of the lake, with a quarantine."""
-    lake_root = _seed_lake(spark, tables_dir)
-    landing_root = _seed_landing(spark, tables_dir)
-    raw = landing.read_landing(spark, landing_root)
-    loads.daily_load(
-        spark,
-        raw,
-        lake_root,
-        run_date,
-        quarantine_root=new_folder(spark, "quarantine"),
-        landing_root=landing_root,
-    )
+    """Load one run onto a copy of the lake, with a quarantine; older raw snapshots expire afterwards."""
+    lake_root, _ = _load_and_expire(spark, tables_dir, run_date)
     return read_lake(spark, lake_root)
 
 
@@ -192,6 +200,19 @@ def resume_after_stop(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_lake(spark, lake_root)
 
 
+def guarded_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every run's sound rows onto a copy of the lake; that lake, and the rows held back with their reasons."""
+    from brume.plans import guarded
+
+    lake_root, quarantine_root = _seed_lake(spark, tables_dir), new_folder(spark, "unsound-rows")
+    guarded.load_sound_rows(spark, _t(spark, tables_dir, "raw_payloads"), lake_root, quarantine_root)
+    columns = ["date", "city", "source", *MEASURES]
+    kept = read_lake(spark, lake_root).select(
+        F.lit("lake").alias("part"), F.lit(None).cast("date").alias("run_date"), *columns, F.array().cast("array<string>").alias("reasons")
+    )
+    return kept.union(spark.read.parquet(quarantine_root).select(F.lit("quarantine"), "run_date", *columns, "reasons"))
+
+
 def lake_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version that each lake day had from run to run, so that past reports can be reproduced."""
     return history.version_history(_days(spark, tables_dir), _t(spark, tables_dir, "weather_lake"))

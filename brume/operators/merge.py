@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def merge_batch(days: DataFrame) -> DataFrame:
     return best.select(*LAKE_COLUMNS)
 
 
-def merge_runs(days: DataFrame) -> DataFrame:
+def merge_runs(days: DataFrame, columns: Sequence[str] = LAKE_COLUMNS) -> DataFrame:
     """Merge the batches of many runs: per (date, city) the latest run's batch row.
 
     This is what applying the runs one by one in ascending run-date order
@@ -68,7 +70,7 @@ def merge_runs(days: DataFrame) -> DataFrame:
         ["date", "city"],
         [F.col("run_date").desc(), feed_priority("source"), F.col("position")],
     )
-    return best.select(*LAKE_COLUMNS, "run_date")
+    return best.select(*[F.col(f"`{c}`") for c in columns], "run_date")
 
 
 def check_batch(presence_row, n_rows: int) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,10 +14,14 @@ from brume.schemas import ALL_MEASURES
 DAY_COLUMNS = ("position", "date", *ALL_MEASURES, "longitude", "latitude", "altitude")
 
 
-def unnest(docs: DataFrame, keep: tuple[str, ...] = ("source", "run_date", "city", "fetched_at")) -> DataFrame:
+def unnest(
+    docs: DataFrame,
+    keep: tuple[str, ...] = ("source", "run_date", "city", "fetched_at"),
+    measures: Sequence[str] = ALL_MEASURES,
+) -> DataFrame:
     """One row per position (from 0) of ``daily.time`` of each parsed document.
 
-    ``date`` is the ISO day the time text begins with.  Each measure is the
+    ``date`` is the ISO day the time text begins with.  Each of ``measures`` is the
     number at that position, NULL for null, text, NaN or an absent array.
     Longitude, latitude and altitude (the document's elevation) repeat on
     every row.  Documents without daily data and empty arrays give no rows;
@@ -40,7 +46,7 @@ def unnest(docs: DataFrame, keep: tuple[str, ...] = ("source", "run_date", "city
     zipped = F.arrays_zip(
         F.sequence(F.lit(0), n - 1).alias("position"),
         daily["time"].alias("t"),
-        *[typed(m).alias(m) for m in ALL_MEASURES],
+        *[typed(m).alias(m) for m in measures],
     )
     has_days = daily.isNotNull() & (F.size(daily) > 0) & (F.coalesce(n, F.lit(0)) > 0)
     rows = docs.where(has_days).select(
@@ -54,7 +60,7 @@ def unnest(docs: DataFrame, keep: tuple[str, ...] = ("source", "run_date", "city
         *keep,
         F.col("position").cast("int").alias("position"),
         iso_day("t").alias("date"),
-        *ALL_MEASURES,
+        *[F.col(f"`{m}`") for m in measures],
         "longitude",
         "latitude",
         "altitude",

@@ -11,6 +11,7 @@ idempotent, so a rerun after a failure during the commit repairs it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,7 @@ def conform(df: DataFrame, schema: T.StructType = LAKE) -> DataFrame:
     have = set(df.columns)
     return df.select(
         *[
-            (F.col(f.name) if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
+            (F.col(f"`{f.name}`") if f.name in have else F.lit(None)).cast(f.dataType).alias(f.name)
             for f in schema.fields
         ]
     )
@@ -36,7 +37,7 @@ def read_table_at(spark: SparkSession, root: str, schema: T.StructType = LAKE) -
     """Read a date-partitioned table; an absent folder reads as empty."""
     if not hadoop.exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root).select(*[f.name for f in schema.fields])
+    return spark.read.schema(schema).parquet(root).select(*[f"`{f.name}`" for f in schema.fields])
 
 
 def read_lake(spark: SparkSession, root: str) -> DataFrame:
@@ -79,6 +80,26 @@ def create_lake(df: DataFrame, root: str) -> None:
     write_table(conform(df, LAKE), root, dynamic=False)
 
 
+class SwapError(RuntimeError):
+    """A table built beside the old one could not take its place; the old one is still there."""
+
+
+def swap_in(spark: SparkSession, building: str, root: str) -> str | None:
+    """Put the finished table at ``building`` in the place of ``root`` by two renames.
+
+    Readers see the whole old table or the whole new one.  The old one is moved aside
+    for its owner to remove; returns its new path, or None if there was none.
+    """
+    previous = f"{root.rstrip('/')}.previous-{uuid.uuid4().hex}" if hadoop.exists(spark, root) else None
+    if previous and not hadoop.rename(spark, root, previous):
+        raise SwapError(f"could not move {root} aside; nothing swapped")
+    if not hadoop.rename(spark, building, root):
+        if previous:
+            hadoop.rename(spark, previous, root)
+        raise SwapError(f"could not move the new table into {root}; the old one is back")
+    return previous
+
+
 def _batch_keys(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return batch.select(*keys).distinct()
 
