@@ -39,6 +39,7 @@ RESPONSE = T.StructType(
         T.StructField("status", T.IntegerType()),
         T.StructField("payload", T.StringType()),
         T.StructField("error", T.StringType()),
+        T.StructField("attempts", T.IntegerType()),
     ]
 )
 
@@ -72,11 +73,14 @@ def _is_document(text: str) -> bool:
         return False
 
 
-def ask(transport: Transport, url: str, request: dict, retries: int, backoff: float) -> tuple[int | None, str | None, str | None]:
+def ask(
+    transport: Transport, url: str, request: dict, retries: int, backoff: float, repeat_incomplete: bool = True
+) -> tuple[int | None, str | None, str | None]:
     """Status, document and error of one request, asked up to ``retries`` more times.
 
-    A refusal (any status but 200, 429 and 5xx) is final.  The wait before each
-    further attempt grows by ``backoff`` seconds.
+    A refusal (any status but 200, 429 and 5xx) is final, and without ``repeat_incomplete``
+    so is a document that breaks off.  The wait before each further attempt grows by
+    ``backoff`` seconds.
     """
     status, error = None, None
     for attempt in range(retries + 1):
@@ -89,7 +93,7 @@ def ask(transport: Transport, url: str, request: dict, retries: int, backoff: fl
         if status == 200 and _is_document(text):
             return status, text, None
         error = "incomplete document" if status == 200 else f"HTTP {status}"
-        if status not in (200, 429) and status < 500:
+        if status not in (200, 429) and status < 500 or status == 200 and not repeat_incomplete:
             break
     return status, None, error
 
@@ -115,9 +119,13 @@ def fetch(
     parallelism: int | None = None,
     retries: int = 3,
     backoff: float = 1.0,
+    repeat_incomplete: bool = True,
 ) -> DataFrame:
     """One response row per request row (see ``RESPONSE``).
 
+    ``attempts`` counts how often the request was made, with those of earlier sessions if the
+    requests have them in a column ``made``.
+
     ``endpoints`` gives the service's address per feed (default: the public ones).
     ``parallelism`` (default: the session's default parallelism) is the
     number of partitions, i.e. the most requests in flight at once.
@@ -130,11 +138,17 @@ def fetch(
         for batch in batches:
             out = []
             for row in batch.to_dict("records"):
-                status, text, error = ask(send, request_url(urls[row["source"]], row), row, retries, backoff)
+                made = [row.get("made", 0)]
+
+                def counted(url: str, request: dict) -> tuple[int, str]:
+                    made[0] += 1
+                    return send(url, request)
+
+                status, text, error = ask(counted, request_url(urls[row["source"]], row), row, retries, backoff, repeat_incomplete)
                 now = dt.datetime.now(dt.timezone.utc)
-                out.append((row["source"], row["run_date"], row["city"], now, status, text, error))
+                out.append((row["source"], row["run_date"], row["city"], now, status, text, error, made[0]))
             answers = pd.DataFrame(out, columns=names)
-            yield answers.astype({"status": "Int32"})
+            yield answers.astype({"status": "Int32", "attempts": "Int32"})
 
     n = parallelism or requests.sparkSession.sparkContext.defaultParallelism
     return requests.repartition(n).mapInPandas(run, RESPONSE)
