@@ -9,8 +9,8 @@ from brume.functions.geo import EARTH_RADIUS_KM, haversine_km
 from brume.functions.payload import (
     daily_keys,
     parse_payload,
-    text_cell_is_bad,
     to_measure,
+    to_text,
 )
 from brume.functions.text import partition_path, partition_value, slug
 
@@ -26,6 +26,6 @@ __all__ = [
     "partition_path",
     "partition_value",
     "slug",
-    "text_cell_is_bad",
     "to_measure",
+    "to_text",
 ]

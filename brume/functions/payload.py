@@ -15,8 +15,8 @@ _JSON_OPTIONS = {"mode": "FAILFAST"}
 def parse_payload(payload: Column | str) -> Column:
     """Parse a response into ``struct<latitude, longitude, elevation, daily>``.
 
-    ``daily`` is a map from variable name to an array of cell texts; numbers
-    keep their JSON spelling and are typed later by :func:`to_measure`.
+    ``daily`` is a map from variable name to an array of JSON cells, which
+    :func:`to_measure` and :func:`to_text` turn into columns' values.
     """
     c = F.col(payload) if isinstance(payload, str) else payload
     return F.from_json(c, PAYLOAD, _JSON_OPTIONS)
@@ -29,15 +29,17 @@ def daily_keys(daily: Column) -> Column:
 
 
 def to_measure(cell: Column) -> Column:
-    """Type one cell: the number it holds, NULL for null, text, NaN or infinity.
+    """The number in a JSON cell; NULL for null, text (``"7.5"`` too), true, false and anything nested."""
+    value = F.try_variant_get(cell, "$", "double")
+    number = ~F.schema_of_variant(cell).isin("STRING", "BOOLEAN") & (F.abs(value) < float("inf"))
+    return F.when(number, value)
 
-    A JSON number can never spell NaN or infinity, so such values can only come
-    from text cells and are treated as text.
-    """
-    v = cell.try_cast("double")
-    return F.when(F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(None)).otherwise(v)
+
+def to_text(cell: Column) -> Column:
+    """The text in a JSON cell; NULL for null."""
+    return F.try_variant_get(cell, "$", "string")
 
 
-def text_cell_is_bad(cell: Column) -> Column:
-    """True for a non-null cell that does not hold a usable number."""
-    return cell.isNotNull() & to_measure(cell).isNull()
+def cell_is_bad(cell: Column) -> Column:
+    """True for a cell that holds something, but no number."""
+    return ~F.is_variant_null(cell) & to_measure(cell).isNull()

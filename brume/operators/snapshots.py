@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from brume.functions.payload import daily_keys, parse_payload, text_cell_is_bad
+from brume.functions.payload import cell_is_bad, daily_keys, parse_payload
 from brume.schemas import MEASURES
 
 SNAPSHOT_KEY = ("source", "run_date", "city")
@@ -80,8 +80,7 @@ def validation_report(docs: DataFrame) -> DataFrame:
     ok = F.col("status") == STATUS_OK
     bad_cells = F.lit(0)
     for m in MEASURES:
-        arr = F.coalesce(daily[m], F.array().cast("array<string>"))
-        bad_cells = bad_cells + F.size(F.filter(arr, text_cell_is_bad))
+        bad_cells = bad_cells + F.coalesce(F.size(F.filter(daily[m], cell_is_bad)), F.lit(0))
     missing = F.array(*[F.when(~F.map_contains_key(daily, m), F.lit(m)) for m in sorted(MEASURES)])
     return d.select(
         *SNAPSHOT_KEY,

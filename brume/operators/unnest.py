@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from brume.functions.dates import iso_day
-from brume.functions.payload import to_measure
+from brume.functions.payload import to_measure, to_text
 from brume.schemas import ALL_MEASURES
 
 DAY_COLUMNS = ("position", "date", *ALL_MEASURES, "longitude", "latitude", "altitude")
@@ -45,7 +45,7 @@ def unnest(
 
     zipped = F.arrays_zip(
         F.sequence(F.lit(0), n - 1).alias("position"),
-        daily["time"].alias("t"),
+        F.transform(daily["time"], to_text).alias("t"),
         *[typed(m).alias(m) for m in measures],
     )
     has_days = daily.isNotNull() & (F.size(daily) > 0) & (F.coalesce(n, F.lit(0)) > 0)

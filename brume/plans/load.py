@@ -21,6 +21,7 @@ from brume.operators.merge import (
     MERGE_RUN_BATCH_SQL,
     MERGED_RUNS_SQL,
     EmptyBatchError,
+    MissingMeasureError,
     check_batch,
     merge_batch,
     merge_runs,
@@ -29,7 +30,8 @@ from brume.operators.snapshots import current_snapshots, documents, measure_pres
 from brume.operators.unnest import unnest
 from brume.schemas import LAKE, LAKE_COLUMNS, LOAD_RUNS, MEASURES
 from brume.sources import hadoop, landing
-from brume.sources.lake import conform, replace_keys, write_table
+from brume.sources.lake import conform, kept_rows, read_lake, replace_keys, write_table
+from brume.sources.staging import read_staged, staged_columns
 from brume.workspace import new_folder
 
 
@@ -137,11 +139,27 @@ def daily_load(
     return result
 
 
-def load_city_folders(spark: SparkSession, raw: DataFrame, lake_root: str, run_date: dt.date) -> LoadResult:
+def _replace_grid_folders(spark: SparkSession, batch: DataFrame, lake_root: str) -> None:
+    """Write the batch's dates anew, without the folders of its dates × cities grid that it has no row for."""
+    stage = new_folder(spark, "grid")
+    dates = [r["date"] for r in batch.select("date").distinct().collect()]  # the days of one run
+    old = read_lake(spark, lake_root).where(F.col("date").isin(dates))
+    kept_rows(old, batch, scope="grid").unionByName(batch).write.partitionBy("date").parquet(stage)
+    rows = spark.read.schema(LAKE).parquet(stage)
+    for date in dates:
+        own = rows.where(F.col("date") == F.lit(date)).drop("date").hint("rebalance", "city")
+        own.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("city").parquet(f"{lake_root.rstrip('/')}/date={date}")
+    hadoop.delete(spark, stage)
+
+
+def load_city_folders(spark: SparkSession, raw: DataFrame, lake_root: str, run_date: dt.date, *, scope: str = "keys") -> LoadResult:
     """Load one run into a lake that keeps one folder per date and city.
 
     A folder holds all rows of its key, so the batch's folders are overwritten and
-    no other file is read or changed.  Checks and merge are those of :func:`daily_load`.
+    no other file is read or changed.  With ``scope="grid"`` the other folders of the
+    batch's dates × cities grid go, too; then the batch's dates are written anew, and
+    loading again repairs a load that stopped half-way.  Checks and merge are those of
+    :func:`daily_load`.
     """
     stage = new_folder(spark, "batch")
     docs = run_documents(raw, run_date).persist(StorageLevel.MEMORY_AND_DISK)
@@ -149,7 +167,10 @@ def load_city_folders(spark: SparkSession, raw: DataFrame, lake_root: str, run_d
         batch = _checked_stage(spark, docs, run_date, stage)
     finally:
         docs.unpersist()
-    write_table(batch, lake_root, partition_by=("date", "city"), cluster_by=())
+    if scope == "grid":
+        _replace_grid_folders(spark, batch, lake_root)
+    else:
+        write_table(batch, lake_root, partition_by=("date", "city"), cluster_by=())
     result = LoadResult([run_date], rows_written=batch.count())
     hadoop.delete(spark, stage)
     return result
@@ -306,22 +327,19 @@ def load_staged_run(
     """Load one run from its staged CSV files (both feeds) into the lake.
 
     Rows are merged archive first, then by position.  Fails before writing
-    when both feeds are empty, or when a required measure holds no value in
-    any staged row (CSV cannot tell an absent column from an empty one).
+    when both feeds are empty, or when no staged file has a column for a required
+    measure; a column without values is no error.
     """
-    from brume.operators.merge import EmptyBatchError, MissingMeasureError
-    from brume.sources.staging import read_staged
-
     rows = read_staged(spark, staging_root, "archive", run_date).unionByName(
         read_staged(spark, staging_root, "forecast", run_date)
     )
     stage = new_folder(spark, "staged-batch")
     rows.write.mode("overwrite").parquet(stage)
     staged = spark.read.parquet(stage)
-    counts = staged.agg(F.count(F.lit(1)).alias("rows"), *[F.count(m).alias(m) for m in MEASURES]).first()
-    if counts is None or counts["rows"] == 0:
+    if staged.isEmpty():
         raise EmptyBatchError(f"no staged rows for run {run_date}; the lake was not touched")
-    missing = [m for m in MEASURES if counts[m] == 0]
+    columns = staged_columns(spark, staging_root, "archive", run_date) | staged_columns(spark, staging_root, "forecast", run_date)
+    missing = [m for m in MEASURES if m not in columns]
     if missing:
         raise MissingMeasureError("measure(s) absent from every staged file: " + ", ".join(missing))
     batch_stage = new_folder(spark, "staged-batch")

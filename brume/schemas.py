@@ -46,13 +46,14 @@ RAW = T.StructType(
 
 # The response document as the library reads it.  ``daily`` is parsed as a
 # map so that absent, extra and empty variables stay visible, and its cells
-# as text so that one bad cell never fails a whole document.
+# keep the type the JSON gives them, so that text is told from a number and one bad
+# cell never fails a whole document.
 PAYLOAD = T.StructType(
     [
         T.StructField("latitude", T.DoubleType()),
         T.StructField("longitude", T.DoubleType()),
         T.StructField("elevation", T.DoubleType()),
-        T.StructField("daily", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
+        T.StructField("daily", T.MapType(T.StringType(), T.ArrayType(T.VariantType()))),
     ]
 )
 

@@ -6,7 +6,7 @@ import pytest
 
 from brume.operators.merge import EmptyBatchError, MissingMeasureError
 from brume.plans import load
-from brume.sources.lake import read_lake
+from brume.sources.lake import conform, read_lake, write_table
 from brume.workspace import new_folder
 from tests.helpers import T0, d, doc, lake_df, raw_df
 
@@ -115,3 +115,36 @@ def test_batch_does_not_depend_on_order_or_partitioning(spark, sf_dir):
         shuffled = raw.orderBy(F.rand(seed)).repartition(n)
         again = sorted(tuple(r) for r in load.run_batch(shuffled, d("2024-02-10")).collect())
         assert again == base
+
+
+def test_grid_scope_clears_city_folders_too(spark):
+    # Made-up lake: the batch lists both dates and both cities, but not every pair.
+    old = lake_df(spark, [(d(f"2024-02-2{i}"), c, "forecast", 1.0, 0.0, 0.0, None, None, None) for i in (7, 8, 9) for c in ("a b", "é=1", "z")])
+    raw = raw_df(spark, [("archive", d("2024-03-01"), "a b", T0, doc(["2024-02-28"], [5.0], [0.0], [0.0])),
+                         ("archive", d("2024-03-01"), "é=1", T0, doc(["2024-02-29"], [6.0], [0.0], [0.0]))])
+    by_date, by_city = new_folder(spark, "test-lake"), new_folder(spark, "test-lake")
+    load.initial_lake(spark, old, by_date)
+    write_table(conform(old), by_city, partition_by=("date", "city"), cluster_by=(), dynamic=False)
+    load.daily_load(spark, raw, by_date, d("2024-03-01"), scope="grid")
+    want = sorted(map(str, read_lake(spark, by_date).collect()))
+    for _ in range(2):
+        load.load_city_folders(spark, raw, by_city, d("2024-03-01"), scope="grid")
+        assert sorted(map(str, read_lake(spark, by_city).collect())) == want
+    assert len(want) == 7
+
+
+def test_staged_measure_without_values_loads_but_an_absent_one_fails(spark):
+    # Made-up staged files: one column is empty everywhere.
+    def write(**columns) -> str:
+        root = new_folder(spark, "test-staging")
+        row = {"city": "city", "position": "0", "date": "2024-02-29", "temperature_2m_max": "1.5", "temperature_2m_min": "0.5", **columns}
+        table = spark.createDataFrame([tuple(row.values())], ", ".join(f"{c} string" for c in row))
+        table.write.option("header", True).csv(f"{root}/source=archive/run_date=2024-03-01/city=x")
+        return root
+
+    lake_root = new_folder(spark, "test-lake")
+    load.load_staged_run(spark, write(precipitation_sum=None), lake_root, d("2024-03-01"))
+    row = read_lake(spark, lake_root).first()
+    assert (row["city"], row["temperature_2m_max"], row["precipitation_sum"]) == ("x", 1.5, None)
+    with pytest.raises(MissingMeasureError, match="precipitation_sum"):
+        load.load_staged_run(spark, write(), lake_root, d("2024-03-01"))

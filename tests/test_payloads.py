@@ -44,6 +44,16 @@ def test_text_nan_and_missing_cells_are_null(spark):
     assert all(r["precipitation_sum"] is None and r["altitude"] is None for r in rows)
 
 
+def test_numbers_in_quotes_are_text(spark):
+    # Made-up cells of every JSON type.
+    cells = ["7.5", 8.25, 3, None, True, [1], 1e3, "1e3"]
+    p = doc(["2024-02-28"] * len(cells), cells, [0.0] * len(cells), [0.0] * len(cells))
+    rows = _days(spark, [p]).orderBy("position").collect()
+    assert [r["temperature_2m_max"] for r in rows] == [None, 8.25, 3.0, None, None, None, 1000.0, None]
+    docs = snap.documents(snap.current_snapshots(raw_df(spark, [("archive", RD, "x", T0, p)])))
+    assert snap.validation_report(docs).first()["bad_cells"] == 4
+
+
 def test_extra_variable_is_kept(spark):
     p = doc(["2024-02-28"], [1.0], [0.0], [0.0], extra={"windspeed_10m_max": [7.5]})
     assert _days(spark, [p]).first()["windspeed_10m_max"] == 7.5
