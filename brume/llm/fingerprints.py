@@ -2,9 +2,10 @@
 
 Each shingle is hashed once; its high bits choose a bin, and a bin keeps its
 smallest hash. An empty bin takes the value of a filled one, chosen by a random
-order of its own that is the same for all documents (optimal densification). Of
-each value the lowest bits are kept, packed; likeness corrects for bits that
-agree by chance.
+order of its own that is the same for all documents (optimal densification). Each
+value is mixed with the number of its bin, so that bins which share a value agree by
+chance only one by one. The lowest bits are kept, packed; likeness corrects for
+those that agree by chance.
 """
 
 from __future__ import annotations
@@ -22,6 +23,12 @@ from brume.llm.shingles import mix, shingle_hashes
 
 BINS, BITS = 512, 2
 
+#: Bytes of text in a range of neighbouring documents, on average.
+RANGE_BYTES = 32 << 20
+
+#: A number for each bin, which sets its kept bits apart from those of other bins.
+_SALT = mix(np.arange(1, BINS + 1, dtype=np.uint64))
+
 #: For each empty bin (row) the rank of every bin as its substitute.
 _ORDER = mix(np.arange(BINS * BINS, dtype=np.uint64) + np.uint64(1 << 40)).reshape(BINS, BINS).argsort(axis=1).argsort(axis=1).astype(np.uint16)
 
@@ -44,7 +51,7 @@ def fingerprints(texts: list[str], words: int = 5) -> list[bytes]:
         empty[filled] = False
         empty = np.flatnonzero(empty)
         values[empty] = own[first][_ORDER[np.ix_(empty, filled)].argmin(axis=1)]
-        low = (mix(values) & np.uint64(2**BITS - 1)).astype(np.uint8)
+        low = (mix(values ^ _SALT) & np.uint64(2**BITS - 1)).astype(np.uint8)
         found.append(np.packbits(low.reshape(-1, 1) >> np.arange(BITS, dtype=np.uint8) & 1).tobytes())
     return found
 
@@ -69,9 +76,10 @@ def compare_with_next(docs: DataFrame, words: int = 5) -> DataFrame:
     spark = docs.sparkSession
     lowest = -(2**63)
     rows = docs.select(F.coalesce("doc_id", F.lit(lowest)).alias("key"), tables.whole_text(docs).alias("text"))
-    # Ranges of ids, a few per task; the first document of each range also follows the range above.
-    n = 3 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    marks = rows.agg(F.percentile_approx("key", [i / n for i in range(1, n)], 10_000)).first()[0] or []
+    # Ranges of ids, as many as the texts fill; the first document of each range also follows the range above.
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n = max(3 * spark.sparkContext.defaultParallelism, -(-size // RANGE_BYTES))
+    marks = rows.agg(F.percentile_approx("key", [i / n for i in range(1, n)], max(10_000, 10 * n))).first()[0] or []
     marks = np.unique(np.array(marks, np.int64))
 
     @F.pandas_udf("int")
@@ -109,6 +117,6 @@ def compare_with_next(docs: DataFrame, words: int = 5) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
 
     both = rows.withColumn("at", F.array(F.struct(range_of("key").alias("r"), F.lit(False).alias("next")), F.struct(follows("key").alias("r"), F.lit(True).alias("next"))))
-    dealt = both.select("key", "text", F.inline("at")).where("r >= 0").repartition(n, "r").sortWithinPartitions("r", "next", F.desc("key"), "text")
+    dealt = both.select("key", "text", F.inline("at")).where("r >= 0").repartitionById(n, "r").sortWithinPartitions("r", "next", F.desc("key"), "text")
     schema = "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
     return dealt.mapInArrow(compare, schema)
