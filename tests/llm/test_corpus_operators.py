@@ -1,5 +1,6 @@
 """The corpus operators against brute force, on small made-up tables with odd rows."""
 
+import hashlib
 import random
 import zlib
 from collections import Counter, defaultdict
@@ -140,6 +141,29 @@ def test_fingerprints_estimate_likeness(docs, plain):
     assert fingerprints.likeness(x, y) == pytest.approx(0.5, abs=0.12)
 
 
+def test_edited_copies_by_brute_force(docs, plain):
+    rows = {r["doc_id"]: r for r in fingerprints.compare_with_next(docs).collect()}
+    order = sorted(plain, reverse=True)
+    for a, b in zip(order, order[1:] + order[:1]):
+        half = len(plain[a]) // 2
+        edited = plain[a][: len(plain[a]) - half] + plain[b][:half]
+        assert rows[a]["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
+        assert rows[a]["edited_fingerprint"] == fingerprints.fingerprints([edited])[0].hex()
+        shingles = []
+        for t in (plain[a], edited, plain[b]):
+            w = t.encode().split()
+            shingles.append({tuple(w[k : k + 5]) for k in range(max(1, len(w) - 4))} if w else set())
+        own, other, following = shingles
+        for name, x in (("near_edited", other), ("near_next", following)):
+            assert rows[a][name] == pytest.approx(len(own & x) / len(own | x) if own | x else 1, abs=0.2)
+
+
+def test_unlike_short_texts_are_not_alike():
+    prints = fingerprints.fingerprints([f"word{i}" for i in range(60)])
+    near = [fingerprints.likeness(a, b) for i, a in enumerate(prints) for b in prints[:i]]
+    assert max(near) < 0.25 and fingerprints.likeness(prints[0], fingerprints.fingerprints(["word0"])[0]) == 1
+
+
 def test_common_blocks_leave_later_documents(docs, plain):
     got = {r["doc_id"]: r for r in lines.remove_common_blocks(docs).collect()}
     assert len(got) == len(plain) and got[4]["n_removed"] > 0 and got[4]["earlier"] == [1] and got[1]["text"] == plain[1]
@@ -199,6 +223,34 @@ def test_products_by_brute_force(spark):
         assert got[q] == [(i, -s) for s, i in scores[:7]]
 
 
+def test_short_and_distant_vectors_are_not_multiplied():
+    r = np.random.default_rng(8)
+    numbers = r.normal(0, 1, (4000, 8)) * r.choice([5, 40, 300], (4000, 1))
+    lengths = np.linalg.norm(numbers, axis=1)
+    order = np.argsort(-lengths)
+    first, rest, sizes = numbers[order[:1000]], numbers[order[1000:]], lengths[order[1000:]]
+    tried = 0
+    for query in numbers[:100]:
+        beat = np.sort(first @ query)[-20]
+        near = search.candidates(sizes, rest / sizes[:, None], query, beat)
+        assert set(np.flatnonzero(rest @ query >= beat)) <= set(near)
+        tried += len(near)
+    assert tried < 0.2 * 100 * len(rest)
+
+
+def test_products_of_many_groups_by_brute_force(spark):
+    """Vectors of every length, so that groups are left out for some queries and not for others."""
+    r = np.random.default_rng(9)
+    numbers = np.floor(r.normal(0, 1, (1500, 6)) * r.choice([2, 30, 60, 400], (1500, 1))).astype(int)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(numbers)], "vec_id long, vector array<long>")
+    got = defaultdict(list)
+    for x in sorted(search.top_products(table, table.where("vec_id % 10 = 0"), k=3, group_rows=200, query_rows=40).collect()):
+        got[x["query_id"]].append((x["vec_id"], x["score"]))
+    for q in range(0, 1500, 10):
+        scores = numbers @ numbers[q]
+        assert got[q] == [(i, scores[i]) for i in np.lexsort((np.arange(1500), -scores)) if i != q][:3]
+
+
 def test_identity_terms_weigh_alike(spark):
     """Invented labels: insults are toxic, and one group is mentioned mostly in toxic rows."""
     r = random.Random(2)
