@@ -1,6 +1,8 @@
 """No value is rounded and no row is dropped silently."""
 
 import datetime as dt
+import glob
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -42,6 +44,25 @@ def test_staged_files_read_back_exactly(spark):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, rows.collect()))
 
 
+def test_staged_files_with_headers_of_their_own(spark):
+    """Made-up files: columns in another order, one that the lake does not know, and a line cut short."""
+    def write(city: str, *lines: str) -> None:
+        spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(f"{root}/{city}")
+        for name in glob.glob(f"{root}/{city}/part-*.txt"):
+            os.rename(name, name[:-3] + "csv")
+
+    root = f"{new_folder(spark, 'staged')}/source=archive/run_date=2024-02-10".removeprefix("file:")
+    write("city=a", "date,position,temperature_2m_max", "2024-02-10,0,1.5", "2024-02-11,1,")
+    write("city=b", "snow,city,precipitation_sum,date,position", "7,city,0.5,2024-02-10,0")
+    read = lambda: staging.read_staged(spark, root.split("/source=")[0], "archive", d("2024-02-10"))
+    rows = read().select("city", "position", "temperature_2m_max", "precipitation_sum").collect()
+    assert sorted(map(tuple, rows)) == [("a", 0, 1.5, None), ("a", 1, None, None), ("b", 0, None, 0.5)]
+    assert {"snow", "temperature_2m_max"} <= staging.staged_columns(spark, root.split("/source=")[0], "archive", d("2024-02-10"))
+    write("city=c", "date,position,temperature_2m_max", "2024-02-10,0")
+    with pytest.raises(Exception, match="(?i)malformed"):
+        read().collect()
+
+
 def test_replacing_two_distant_days_leaves_the_days_between(spark):
     root = new_folder(spark, "serving")
     days = [(d("2023-01-01") + dt.timedelta(days=i), "a", 1.0, 0.0, 0.0) for i in (0, 100, 365)]
