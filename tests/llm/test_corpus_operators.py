@@ -6,6 +6,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -329,3 +330,19 @@ def test_diff_decides_what_goes(monkeypatch):
     assert lines.common_blocks(old, old, words, 20, [(0, 3)]) == [(0, 9)]
     monkeypatch.setattr(lines, "aligned", lambda a, b: [])
     assert lines.common_blocks(old, old, words, 20, [(0, 3)]) == []
+
+
+def test_first_places_come_from_the_run_length_index(monkeypatch):
+    built = []
+
+    class Index(repeats.RunLengthIndex):
+        def __init__(self, strings, length):
+            built.append(len(strings))
+            super().__init__(strings, length)
+
+    monkeypatch.setattr(repeats, "RunLengthIndex", Index)
+    shared = bytes(range(40))
+    table = pa.table({"id": [2, 1], "digest": [0, 0], "first": [5, 7], "gram": [9, 9], "n": [1, 1], "bytes": [b"x" + shared, shared + b"y"]})
+    spans = repeats._first_and_later(table, 32).to_pylist()
+    assert built == [2]
+    assert [(s["id"], s["start"], s["end"], s["stays"]) for s in spans] == [(1, 7, 47, True), (2, 6, 46, False)]
