@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from brume import jobs
+from brume.operators import geo
 from brume.operators import snapshots as snap
 from brume.plans import load
 from brume.sources.tables import read_table
@@ -60,3 +61,10 @@ def test_lake_reads_for_a_load_prune_to_the_batch_dates(spark, sf_dir):
     p = _plan(scan)
     assert "PartitionFilters: [isnotnull(date" in p and "2024-01-20" in p and "2024-01-25" in p
     assert scan.select("date").distinct().count() == 6
+
+
+def test_region_labels_do_not_pass_through_the_driver(spark):
+    points = spark.createDataFrame([("a", 48.0, 2.0), ("b", 48.01, 2.01), ("c", 50.0, 2.0)], "city string, lat double, lon double")
+    links = geo.cell_links(geo._with_cells(points, 5.0), 5.0)
+    assert "Broadcast" not in links._jdf.queryExecution().toString()
+    assert "Broadcast" not in geo.neighbour_components(points)._jdf.queryExecution().toString()
