@@ -32,17 +32,27 @@ def feed_priority(source: Column | str = "source") -> Column:
 def pick_first(rows: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep, per ``keys``, the first row by ``order``; the whole row wins.
 
-    Planned as a window with a group limit, so each map task keeps only its
-    best row per key before the shuffle.
+    Planned as a window with a group limit.  Rows that lie together by some of ``keys``
+    (as those of ``documents_by_city`` do) are not shuffled; others are reduced to the
+    best row per key in each map task first.
     """
     w = Window.partitionBy(*keys).orderBy(*order)
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
-def _dated(days: DataFrame) -> DataFrame:
-    """The rows, failing on one without a date."""
+def checked_date() -> Column:
+    """The date of a daily row, failing on one without."""
     missing = F.raise_error(F.concat(F.lit("a daily row has no date: "), F.coalesce("city", F.lit("?")))).cast("date")
-    return days.withColumn("date", F.coalesce("date", missing))
+    return F.coalesce("date", missing)
+
+
+def _dated(days: DataFrame) -> DataFrame:
+    return days.withColumn("date", checked_date())
+
+
+def latest_run_first() -> list[Column]:
+    """Order in which the rows of many runs compete for a (date, city)."""
+    return [F.col("run_date").desc(), feed_priority("source"), F.col("position")]
 
 
 def merge_batch(days: DataFrame) -> DataFrame:
@@ -62,14 +72,10 @@ def merge_runs(days: DataFrame, columns: Sequence[str] = LAKE_COLUMNS) -> DataFr
     """Merge the batches of many runs: per (date, city) the latest run's batch row.
 
     This is what applying the runs one by one in ascending run-date order
-    leaves, computed in a single shuffle.
+    leaves, computed in one pass.
     """
     rows = _dated(days)
-    best = pick_first(
-        rows,
-        ["date", "city"],
-        [F.col("run_date").desc(), feed_priority("source"), F.col("position")],
-    )
+    best = pick_first(rows, ["date", "city"], latest_run_first())
     return best.select(*[F.col(f"`{c}`") for c in columns], "run_date")
 
 

@@ -32,6 +32,21 @@ def unnest(
     and expanded with ``inline``, so the generated rows carry only scalars,
     never a copy of the document.
     """
+    rows = docs.select(*keep, *geography(), F.inline(day_cells(measures)))
+    return typed_days(rows, keep, measures)
+
+
+def geography() -> list[F.Column]:
+    """Longitude, latitude and altitude of a parsed document."""
+    return [F.col("doc.longitude").alias("longitude"), F.col("doc.latitude").alias("latitude"), F.col("doc.elevation").alias("altitude")]
+
+
+def day_cells(measures: Sequence[str] = ALL_MEASURES) -> F.Column:
+    """The days of a parsed document as an array: ``position``, the time text ``t`` and the measures.
+
+    NULL without daily data.  That is part of the expression because a filter would be
+    moved below the parsing and parse each document again for every condition.
+    """
     daily = F.col("doc.daily")
     n = F.size(daily["time"])
 
@@ -49,13 +64,11 @@ def unnest(
         *[typed(m).alias(m) for m in measures],
     )
     has_days = daily.isNotNull() & (F.size(daily) > 0) & (F.coalesce(n, F.lit(0)) > 0)
-    rows = docs.where(has_days).select(
-        *keep,
-        F.col("doc.longitude").alias("longitude"),
-        F.col("doc.latitude").alias("latitude"),
-        F.col("doc.elevation").alias("altitude"),
-        F.inline(zipped),
-    )
+    return F.when(has_days, zipped)
+
+
+def typed_days(rows: DataFrame, keep: Sequence[str], measures: Sequence[str] = ALL_MEASURES) -> DataFrame:
+    """Daily rows from the elements of ``day_cells``, with the day as a date."""
     return rows.select(
         *keep,
         F.col("position").cast("int").alias("position"),
