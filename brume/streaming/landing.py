@@ -17,11 +17,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from brume.functions.dates import iso_day
 from brume.functions.instants import utc_day, utc_hour
 from brume.operators.merge import merge_runs
-from brume.operators.snapshots import SNAPSHOT_KEY, cell_sql, current_snapshots, documents
-from brume.operators.unnest import unnest
-from brume.schemas import FORECAST, LAKE, LAKE_COLUMNS, MEASURES, RAW
+from brume.operators.snapshots import SNAPSHOT_KEY, by_city, cell_sql, current_snapshots, documents
+from brume.operators.unnest import day_cells, geography, typed_days, unnest
+from brume.schemas import ALL_MEASURES, FORECAST, GEO_COLUMNS, LAKE, LAKE_COLUMNS, MEASURES, RAW
 from brume.sources import hadoop
 from brume.sources.lake import conform, read_lake, replace_keys
 from brume.sources.registry import fetchable
@@ -55,13 +56,18 @@ def _stored(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
 
 def _upsert(rows: DataFrame, root: str, partition: str, keys: Sequence[str]) -> None:
     """Replace the rows of the same ``keys`` in the table at ``root``; they lie in the same ``partition``."""
-    spark = rows.sparkSession
     rows, folder = _staged(rows, "upsert")
+    _replace(rows, root, partition, keys)
+    hadoop.delete(rows.sparkSession, folder)
+
+
+def _replace(rows: DataFrame, root: str, partition: str, keys: Sequence[str]) -> None:
+    """``_upsert`` for ``rows`` that are staged already."""
+    spark = rows.sparkSession
     touched = [r[0] for r in rows.select(partition).distinct().collect()]  # days or runs of one micro-batch
     old = _stored(spark, root, rows.schema).where(F.col(partition).isin(touched))
     new = old.join(rows, list(keys), "left_anti").unionByName(rows)
     new.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(root)
-    hadoop.delete(spark, folder)
 
 
 # --- monitors: the state store and the table hold one row per group and city
@@ -148,7 +154,11 @@ def latest_forecast(
 
 # --- the lake
 
-_HEADS = T.StructType([*(RAW[c] for c in SNAPSHOT_KEY), RAW["fetched_at"], T.StructField("dates", T.ArrayType(T.DateType()))])
+_GEO = [LAKE[c] for c in GEO_COLUMNS]
+_CELLS = T.StructType([T.StructField("position", T.IntegerType()), T.StructField("t", T.StringType()), *(T.StructField(m, T.DoubleType()) for m in ALL_MEASURES)])
+_LINES = T.StructType(
+    [*(RAW[c] for c in SNAPSHOT_KEY), RAW["fetched_at"], *_GEO, T.StructField("first", T.DateType()), T.StructField("last", T.DateType()), T.StructField("days", T.ArrayType(_CELLS))]
+)
 
 
 def raw_to_lake(
@@ -164,45 +174,48 @@ def raw_to_lake(
     ``base`` is the lake as it stood before the stream started (lake
     columns); keys that no landed run lists any more fall back to it.
 
-    Beside its progress, ``checkpoint`` keeps two tables: the daily rows of every
-    line that has counted, by date, and for each feed, run and city the line that
-    counts now with the dates it lists.  A newer line affects the dates that it or
-    its predecessor lists.  Only those dates are read again, and their rows compete
-    as in a replay: the latest run wins, archive before forecast, then position.  The
-    lake then equals replaying every run in ascending order onto ``base``, however
-    the lines are split into micro-batches or the stream is restarted.
+    Beside its progress, ``checkpoint`` keeps a table of the lines that count now: one row
+    for each feed, run and city with the days that it lists.  A newer line affects the dates
+    that it or its predecessor lists.  Only lines that list days in that span are read
+    again, and their rows compete as in a replay: the latest run wins, archive before
+    forecast, then position.  The lake then equals replaying every run in ascending order
+    onto ``base``, however the lines are split into micro-batches or the stream is restarted.
     """
     lines = read_landing_stream(spark, landing_root, files_per_trigger)
-    heads_root, days_root = f"{checkpoint.rstrip('/')}/known-lines", f"{checkpoint.rstrip('/')}/known-days"
+    known_root, former = f"{checkpoint.rstrip('/')}/counting-lines", f"{checkpoint.rstrip('/')}/known-lines"
+    if hadoop.exists(spark, former):
+        raise ValueError(f"{checkpoint} is of an earlier version, which kept its lines in another form; start with a new checkpoint folder")
 
     def load(batch: DataFrame) -> None:
-        heads = _stored(spark, heads_root, _HEADS)
+        known = _stored(spark, known_root, _LINES)
         runs = [r[0] for r in batch.select("run_date").distinct().collect()]
-        before = heads.where(F.col("run_date").isin(runs)).select(*SNAPSHOT_KEY, F.col("fetched_at").alias("_known"), F.col("dates").alias("_dates"))
+        before = known.where(F.col("run_date").isin(runs)).select(*SNAPSHOT_KEY, F.col("fetched_at").alias("_known"), F.col("days.t").alias("_listed"))
         newer = current_snapshots(batch).join(before, list(SNAPSHOT_KEY), "left").where("_known IS NULL OR fetched_at >= _known")
-        parsed = unnest(documents(newer)).where("date IS NOT NULL")
-        rows, rows_folder = _staged(parsed, "stream-days")
-        listed = rows.groupBy(*SNAPSHOT_KEY).agg(F.collect_set("date").alias("dates"))
-        now, now_folder = _staged(newer.select(*SNAPSHOT_KEY, "fetched_at", "_dates").join(listed, list(SNAPSHOT_KEY), "left"), "stream-lines")
-        either = F.array_union(F.coalesce("dates", F.array().cast("array<date>")), F.coalesce("_dates", F.array().cast("array<date>")))
-        keys, keys_folder = _staged(now.select("city", F.explode(either).alias("date")).distinct(), "stream-keys")
-
-        # A micro-batch that is done again after a stop adds the same rows again; they can't change who wins.
-        rows.hint("rebalance", "date").write.mode("append").partitionBy("date").parquet(days_root)
-        dates = [r[0] for r in keys.select("date").distinct().collect()]
-        if dates:
-            known = _stored(spark, days_root, rows.schema).where(F.col("date").isin(dates)).join(keys, ["date", "city"], "left_semi")
-            counts = heads.join(now, list(SNAPSHOT_KEY), "left_anti").select(*SNAPSHOT_KEY, "fetched_at").union(now.select(*SNAPSHOT_KEY, "fetched_at"))
-            best = merge_runs(known.join(counts, [*SNAPSHOT_KEY, "fetched_at"], "left_semi")).select(*LAKE_COLUMNS)
+        parsed = documents(newer).select(*SNAPSHOT_KEY, "fetched_at", "_listed", *geography(), day_cells().alias("days"))
+        dates = F.transform("days.t", iso_day)
+        now, now_folder = _staged(parsed.withColumns({"first": F.array_min(dates), "last": F.array_max(dates)}), "stream-lines")
+
+        none = F.array().cast("array<string>")
+        either = F.array_distinct(F.transform(F.array_union(F.coalesce("days.t", none), F.coalesce("_listed", none)), iso_day))
+        keys, keys_folder = _staged(now.select("city", F.explode(either).alias("date")).where("date IS NOT NULL").distinct(), "stream-keys")
+        first, last = keys.agg(F.min("date"), F.max("date")).first()
+        if first is not None:
+            others = known.where((F.col("last") >= F.lit(first)) & (F.col("first") <= F.lit(last))).join(now, list(SNAPSHOT_KEY), "left_anti")
+            compete = others.unionByName(now.select(*_LINES.names))
+            spread = by_city(compete, known.count() + now.count()).select(*SNAPSHOT_KEY, *GEO_COLUMNS, F.inline("days"))
+            # Of days outside the batch's keys only some of the lines are here; the join drops them.
+            best = merge_runs(typed_days(spread, SNAPSHOT_KEY).where("date IS NOT NULL")).select(*LAKE_COLUMNS).join(keys, ["date", "city"], "left_semi")
+            best, best_folder = _staged(best, "stream-best")
             if base is not None:
                 rest = conform(base, LAKE).join(keys, ["date", "city"], "left_semi")
                 best = best.unionByName(rest.join(best, ["date", "city"], "left_anti"))
             best, folder = _staged(best, "stream-rows")
             replace_keys(spark, lake_root, best, keys=keys)
             hadoop.delete(spark, folder)
+            hadoop.delete(spark, best_folder)
         # Last, so that after a stop before this point the old lines' dates are still known.
-        _upsert(now.select(*_HEADS.names), heads_root, "run_date", SNAPSHOT_KEY)
-        for folder in (rows_folder, now_folder, keys_folder):
+        _replace(now.select(*_LINES.names), known_root, "run_date", SNAPSHOT_KEY)
+        for folder in (now_folder, keys_folder):
             hadoop.delete(spark, folder)
 
     _follow(lines, checkpoint, "raw_to_lake", load)

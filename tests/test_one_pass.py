@@ -10,6 +10,8 @@ import pytest
 from brume.operators import forecast, snapshots
 from brume.operators.unnest import unnest
 from brume.schemas import RAW
+from brume.sources import landing
+from brume.streaming import landing as streams
 
 DAY = dt.date(2024, 3, 1)
 
@@ -44,3 +46,17 @@ def test_archive_revisions_shuffle_lines_not_days(raw):
     found = forecast.archive_revisions(unnest(snapshots.documents_by_city(raw)))
     assert _shuffles_after_unnesting(found) == 0
     assert {(r["city"], r["date"], r["measure"], r["runs"], r["last_value"]) for r in found.collect()} == {(c, DAY, "temperature_2m_max", 4, 11.0) for c in ("a", "b")}
+
+
+def test_lake_stream_keeps_one_row_for_each_line(spark, raw, tmp_path):
+    root, lake, progress = (str(tmp_path / name) for name in ("landing", "lake", "progress"))
+    landing.land(raw, root)
+    streams.raw_to_lake(spark, root, lake, progress)
+    # Made up: the last run is fetched again and lists one day only, so the run before it gives the others.
+    again = _line(3, "a", "archive", [9.0])
+    landing.land(spark.createDataFrame([(*again[:3], again[3] + dt.timedelta(hours=1), again[4])], RAW), root)
+    rows = streams.raw_to_lake(spark, root, lake, progress).where("city = 'a'").collect()
+    assert {(r["date"], r["source"], r["temperature_2m_max"]) for r in rows} == {
+        (DAY, "archive", 9.0), (DAY + dt.timedelta(1), "forecast", None), (DAY + dt.timedelta(2), "forecast", 12.5)
+    }
+    assert spark.read.parquet(f"{progress}/counting-lines").count() == 16
