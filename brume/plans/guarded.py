@@ -7,11 +7,11 @@ quarantine with their run date and the rules they break.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brume.operators.merge import merge_runs
-from brume.operators.snapshots import UNNESTED_DAYS_SQL, current_snapshots, documents
+from brume.operators.merge import checked_date, latest_run_first
+from brume.operators.snapshots import UNNESTED_DAYS_SQL, documents_by_city
 from brume.operators.unnest import unnest
 from brume.schemas import LAKE_COLUMNS, MEASURES
 from brume.sources import hadoop
@@ -28,6 +28,16 @@ def broken_rules() -> dict[str, Column]:
     }
 
 
+def checked_days(raw: DataFrame, rules: dict[str, Column]) -> DataFrame:
+    """The daily rows of all runs that a guarded load writes, with ``reasons`` and ``sound``: every
+    row that breaks one of ``rules``, and of the others the one that wins its (date, city)."""
+    reasons = F.array_compact(F.array(*[F.when(breaks, F.lit(name)) for name, breaks in sorted(rules.items())]))
+    days = unnest(documents_by_city(raw)).withColumn("reasons", reasons).withColumn("sound", F.size("reasons") == 0)
+    days = days.withColumn("date", F.when(F.col("sound"), checked_date()).otherwise(F.col("date")))
+    place = F.row_number().over(Window.partitionBy("date", "city", "sound").orderBy(*latest_run_first()))
+    return days.withColumn("place", place).where("NOT sound OR place = 1").drop("place")
+
+
 def load_sound_rows(spark: SparkSession, raw: DataFrame, lake_root: str, quarantine_root: str, rules: dict[str, Column] | None = None) -> None:
     """Load every run of ``raw`` onto the lake in ascending order, sound rows only.
 
@@ -36,17 +46,13 @@ def load_sound_rows(spark: SparkSession, raw: DataFrame, lake_root: str, quarant
     ``quarantine_root``, partitioned by run date, with ``reasons`` in ascending order; loading
     the runs again replaces theirs.
     """
-    rules = rules or broken_rules()
-    reasons = F.array_compact(F.array(*[F.when(breaks, F.lit(name)) for name, breaks in sorted(rules.items())]))
-    stage, merged = new_folder(spark, "checked-days"), new_folder(spark, "sound-days")
-    unnest(documents(current_snapshots(raw))).withColumn("reasons", reasons).write.parquet(stage)
+    stage = new_folder(spark, "checked-days")
+    checked_days(raw, rules or broken_rules()).write.parquet(stage)
     days = spark.read.parquet(stage)
-    unsound = days.where(F.size("reasons") > 0).hint("rebalance", "run_date")
+    unsound = days.where("NOT sound").drop("sound").hint("rebalance", "run_date")
     unsound.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(quarantine_root)
-    merge_runs(days.where(F.size("reasons") == 0)).select(*LAKE_COLUMNS).write.parquet(merged)
-    replace_keys(spark, lake_root, spark.read.parquet(merged))
+    replace_keys(spark, lake_root, days.where("sound").select(*LAKE_COLUMNS))
     hadoop.delete(spark, stage)
-    hadoop.delete(spark, merged)
 
 
 # Reference SQL (DuckDB): the lake and the quarantine after loading every run's sound rows.

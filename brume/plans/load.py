@@ -26,7 +26,7 @@ from brume.operators.merge import (
     merge_batch,
     merge_runs,
 )
-from brume.operators.snapshots import current_snapshots, documents, measure_presence, rejected
+from brume.operators.snapshots import current_snapshots, documents, documents_by_city, measure_presence, rejected
 from brume.operators.unnest import unnest
 from brume.schemas import LAKE, LAKE_COLUMNS, LOAD_RUNS, MEASURES
 from brume.sources import hadoop, landing
@@ -201,7 +201,7 @@ def replay_runs(
     if until is not None:
         lines = lines.where(F.col("run_date") <= F.lit(until))
     stage = new_folder(spark, "replay")
-    docs = documents(current_snapshots(lines)).persist(StorageLevel.MEMORY_AND_DISK)
+    docs = documents_by_city(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         runs = measure_presence(docs, "run_date").orderBy("run_date").collect()  # one row per run
         for run in runs:

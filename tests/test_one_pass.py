@@ -7,8 +7,9 @@ import json
 
 import pytest
 
-from brume.operators import forecast, snapshots
+from brume.operators import forecast, merge, snapshots
 from brume.operators.unnest import unnest
+from brume.plans import guarded
 from brume.schemas import RAW
 from brume.sources import landing
 from brume.streaming import landing as streams
@@ -48,6 +49,13 @@ def test_archive_revisions_shuffle_lines_not_days(raw):
     assert {(r["city"], r["date"], r["measure"], r["runs"], r["last_value"]) for r in found.collect()} == {(c, DAY, "temperature_2m_max", 4, 11.0) for c in ("a", "b")}
 
 
+def test_all_variables_and_guarded_rows_compete_without_a_shuffle(raw):
+    assert _shuffles_after_unnesting(merge.merge_runs(unnest(snapshots.documents_by_city(raw)))) == 0
+    days = guarded.checked_days(raw, guarded.broken_rules())
+    assert _shuffles_after_unnesting(days) == 0
+    assert days.where("sound").count() == 6 and days.where("NOT sound").count() == 0
+
+
 def test_lake_stream_keeps_one_row_for_each_line(spark, raw, tmp_path):
     root, lake, progress = (str(tmp_path / name) for name in ("landing", "lake", "progress"))
     landing.land(raw, root)
