@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from brume.functions.payload import daily_keys
 from brume.operators.merge import merge_runs
-from brume.operators.snapshots import current_snapshots, documents
+from brume.operators.snapshots import documents_by_city
 from brume.operators.unnest import unnest
 from brume.schemas import GEO_COLUMNS, LAKE, MEASURES
 from brume.sources import hadoop
@@ -54,7 +54,7 @@ def load_runs(spark: SparkSession, raw: DataFrame, lake_root: str, variables_roo
     are new to the lake, each with the run that brought it, and adds them to the table at
     ``variables_root``.  A variable named like one of the lake's other columns is an error.
     """
-    docs = documents(current_snapshots(raw))
+    docs = documents_by_city(raw)
     sent = docs.select("run_date", F.explode(daily_keys(F.col("doc.daily"))).alias("variable")).groupBy("variable").agg(F.min("run_date").alias("run_date"))
     sent = {r["variable"]: r["run_date"] for r in sent.collect()}  # one row for each variable
     taken = {c.lower() for c in (*_FIXED, *GEO_COLUMNS, "run_date", "position", "fetched_at")} & {v.lower() for v in sent}
