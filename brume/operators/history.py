@@ -24,6 +24,9 @@ def version_history(days: DataFrame, lake: DataFrame) -> DataFrame:
     """
     best = pick_first(days, ["run_date", *KEY], [feed_priority("source"), F.col("position")])
     loaded = best.select(*KEY, "run_date", F.struct(*VALUES).alias("held"))
+    # A run that repeats the one before opens no version whatever the lake held: such rows need not meet the lake's.
+    repeats = F.lag("held").over(Window.partitionBy(*KEY).orderBy("run_date")).eqNullSafe(F.col("held"))
+    loaded = loaded.withColumn("repeats", repeats).where("NOT repeats").drop("repeats")
     # Several rows of a key differ from any single one that a run brings.
     before = lake.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.first(F.struct(*VALUES)).alias("held"))
     before = before.select(*KEY, F.lit(None).cast("date").alias("run_date"), F.when(F.col("n") == 1, F.col("held")).alias("held"))

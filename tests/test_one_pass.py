@@ -6,11 +6,12 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
-from brume.operators import forecast, merge, snapshots
+from brume.operators import forecast, history, merge, snapshots
 from brume.operators.unnest import unnest
 from brume.plans import guarded
-from brume.schemas import RAW
+from brume.schemas import LAKE, RAW
 from brume.sources import landing
 from brume.streaming import landing as streams
 
@@ -56,6 +57,15 @@ def test_all_variables_and_guarded_rows_compete_without_a_shuffle(raw):
     assert days.where("sound").count() == 6 and days.where("NOT sound").count() == 0
 
 
+def test_versions_leave_out_repeats_before_the_shuffle(spark, raw):
+    lake = spark.createDataFrame([(DAY, "a", "archive", 10.0, 0.5, 0.0, None, 1.0, 2.0, 3.0)], LAKE)
+    found = history.version_history(unnest(snapshots.documents_by_city(raw)), lake)
+    assert any("lag(" in part.rpartition("Exchange")[2] for part in _plan(found).split("Generate inline")[:-1])
+    runs = [DAY + dt.timedelta(r) for r in range(4)]
+    versions = {(r["temperature_2m_max"], r["valid_from"], r["valid_to"]) for r in found.where(F.col("date") == DAY).where("city = 'a'").collect()}
+    assert versions == {(10.0, None, runs[2]), (11.0, runs[2], None)}
+
+
 def test_lake_stream_keeps_one_row_for_each_line(spark, raw, tmp_path):
     root, lake, progress = (str(tmp_path / name) for name in ("landing", "lake", "progress"))
     landing.land(raw, root)
