@@ -8,7 +8,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from brume.operators import forecast, history, merge, snapshots
+from brume.operators import forecast, history, learn, merge, snapshots
 from brume.operators.unnest import unnest
 from brume.plans import guarded
 from brume.schemas import LAKE, RAW
@@ -66,6 +66,13 @@ def test_versions_leave_out_repeats_before_the_shuffle(spark, raw):
     assert versions == {(10.0, None, runs[2]), (11.0, runs[2], None)}
 
 
+def test_next_day_features_keep_what_the_documents_gave(spark, raw):
+    features = learn.next_day_features(unnest(snapshots.documents_by_city(raw)), spark.createDataFrame([], LAKE))
+    assert "Generate inline" not in _plan(features)
+    row = features.where(F.col("date") == DAY + dt.timedelta(2)).where("city = 'a'").first()
+    assert (row["max_lag1"], row["max_lag2"], row["label"], row["forecast_max"]) == (None, 11.0, 12.5, 12.5)
+
+
 def test_lake_stream_keeps_one_row_for_each_line(spark, raw, tmp_path):
     root, lake, progress = (str(tmp_path / name) for name in ("landing", "lake", "progress"))
     landing.land(raw, root)
