lake_version_history: find all versions in one pass

Symptom: the job shuffled eleven times as much as it read, and parsed and compared every landed line twice.
Evidence: on 421,000 landed lines (0.05 GB) the plan had 10 exchanges and two branches that unnest the documents; one gave the versions that runs wrote, the other only the end of the lake's own rows.
Fix: the lake's rows are dealt out by city like the documents and join the runs' rows in one window, so the join with the second branch is gone and no daily row is shuffled. Lake rows of a city now meet in one task, as its days did before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1944 -> 1352 s, shuffle 5.71 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.50 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 1376 -> 482 MB; at 6 GB of input CPU 12636 -> 6674 s, shuffle 35.33 -> 11.94 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 2.99 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 2630 -> 1358 s, shuffle 5.71 -> 1.95 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.50 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 1376 -> 482 MB.

@@ -42,9 +42,9 @@ def _days(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unnest(_docs(spark, tables_dir))
 
 
-def _days_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _days_by_city(spark: SparkSession, tables_dir: str, lines: int | None = None) -> DataFrame:
     """The daily rows for jobs that compare those of a city's days."""
-    return unnest(snap.documents_by_city(_t(spark, tables_dir, "raw_payloads")))
+    return unnest(snap.documents_by_city(_t(spark, tables_dir, "raw_payloads"), lines))
 
 
 def _seed_lake(spark: SparkSession, tables_dir: str) -> str:
@@ -220,7 +220,9 @@ def guarded_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lake_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version that each lake day had from run to run, so that past reports can be reproduced."""
-    return history.version_history(_days_by_city(spark, tables_dir), _t(spark, tables_dir, "weather_lake"))
+    lines = _t(spark, tables_dir, "raw_payloads").count()
+    lake = snap.by_city(_t(spark, tables_dir, "weather_lake"), lines)  # dealt out like the days, so that they meet in place
+    return history.version_history(_days_by_city(spark, tables_dir, lines), lake)
 
 
 def backfill_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,22 +21,26 @@ def version_history(days: DataFrame, lake: DataFrame) -> DataFrame:
     ``valid_to`` the run that replaced it (NULL while current).  A run that brings what
     the key's only row already holds opens no version.  The report of any past run
     reads the versions with ``valid_from`` up to it and ``valid_to`` after it.
+
+    Where both inputs lie by city in equally many partitions (see ``by_city``), no daily row
+    is shuffled.  Lake rows without a date or city are left out.
     """
-    best = pick_first(days, ["run_date", *KEY], [feed_priority("source"), F.col("position")])
+    in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("run_date"))
+    best = pick_first(days.where("run_date IS NOT NULL"), [*KEY, "run_date"], [feed_priority("source"), F.col("position")])
     loaded = best.select(*KEY, "run_date", F.struct(*VALUES).alias("held"))
     # A run that repeats the one before opens no version whatever the lake held: such rows need not meet the lake's.
-    repeats = F.lag("held").over(Window.partitionBy(*KEY).orderBy("run_date")).eqNullSafe(F.col("held"))
+    repeats = F.lag("held").over(in_order).eqNullSafe(F.col("held"))
     loaded = loaded.withColumn("repeats", repeats).where("NOT repeats").drop("repeats")
+    own = lake.select(*KEY, F.lit(None).cast("date").alias("run_date"), F.struct(*VALUES).alias("held"))
+    steps = own.unionByName(loaded).withColumns(
+        {"n_own": F.count_if(F.col("run_date").isNull()).over(in_order), "before": F.lag("held").over(in_order)}
+    )
     # Several rows of a key differ from any single one that a run brings.
-    before = lake.groupBy(*KEY).agg(F.count(F.lit(1)).alias("n"), F.first(F.struct(*VALUES)).alias("held"))
-    before = before.select(*KEY, F.lit(None).cast("date").alias("run_date"), F.when(F.col("n") == 1, F.col("held")).alias("held"))
-    in_order = Window.partitionBy(*KEY).orderBy(F.asc_nulls_first("run_date"))
-    steps = before.unionByName(loaded).withColumn("same", F.lag("held").over(in_order).eqNullSafe(F.col("held")))
-    versions = steps.where(F.col("run_date").isNull() | ~F.col("same")).withColumn("valid_to", F.lead("run_date").over(in_order))
-    replaced = versions.where("run_date IS NULL").select(*KEY, "valid_to")
-    own = lake.join(replaced, KEY).select(*KEY, *VALUES, F.lit(None).cast("date").alias("valid_from"), "valid_to")
-    written = versions.where("run_date IS NOT NULL")
-    return own.unionByName(written.select(*KEY, "held.*", F.col("run_date").alias("valid_from"), "valid_to"))
+    versions = steps.where("run_date IS NULL OR n_own > 1 OR NOT before <=> held")
+    first_run = F.min("run_date").over(Window.partitionBy(*KEY))
+    valid_to = F.when(F.col("run_date").isNull(), first_run).otherwise(F.lead("run_date").over(in_order))
+    versions = versions.select(*KEY, "held.*", F.col("run_date").alias("valid_from"), valid_to.alias("valid_to"))
+    return versions.where("valid_from IS NOT NULL OR (date IS NOT NULL AND city IS NOT NULL)")
 
 
 def backfill_requests(locations: DataFrame, lake: DataFrame) -> DataFrame:

@@ -50,9 +50,12 @@ def by_city(snapshots: DataFrame, lines: int) -> DataFrame:
     return snapshots.repartition(lines // LINES_PER_TASK + 1, "city")
 
 
-def documents_by_city(raw: DataFrame) -> DataFrame:
-    """The parsed current snapshots of ``raw``, those of a city in one task."""
-    return documents(by_city(current_snapshots(raw), raw.count()))
+def documents_by_city(raw: DataFrame, lines: int | None = None) -> DataFrame:
+    """The parsed current snapshots of ``raw``, those of a city in one task.
+
+    ``lines`` is the number of rows of ``raw``, for callers that know it.
+    """
+    return documents(by_city(current_snapshots(raw), raw.count() if lines is None else lines))
 
 
 def documents(snapshots: DataFrame) -> DataFrame:

@@ -66,6 +66,21 @@ def test_versions_leave_out_repeats_before_the_shuffle(spark, raw):
     assert versions == {(10.0, None, runs[2]), (11.0, runs[2], None)}
 
 
+def test_versions_meet_the_lake_without_shuffling_days(spark, raw):
+    # Made up: city a's day is in the lake as the first run brings it, city b's twice, city c's has no run, and one row has no city.
+    rows = [(DAY, c, "archive", 10.0, 0.5, 0.0, None, 1.0, 2.0, 3.0) for c in ("a", "b", "b", "c", None)]
+    lines = raw.count()
+    lake = snapshots.by_city(spark.createDataFrame(rows, LAKE), lines)
+    found = history.version_history(unnest(snapshots.documents_by_city(raw, lines)), lake)
+    assert _plan(found).count("Generate inline") == 1
+    assert "Exchange" not in _plan(found).split("Union")[0] and _shuffles_after_unnesting(found) == 1  # the lake's own
+    first, third = DAY, DAY + dt.timedelta(2)
+    versions = sorted((r["city"], r["temperature_2m_max"], str(r["valid_from"]), str(r["valid_to"])) for r in found.where(F.col("date") == DAY).collect())
+    a = [("a", 10.0, "None", str(third)), ("a", 11.0, str(third), "None")]
+    b = [("b", 10.0, str(first), str(third)), *[("b", 10.0, "None", str(first))] * 2, ("b", 11.0, str(third), "None")]
+    assert versions == [*a, *b, ("c", 10.0, "None", "None")]
+
+
 def test_next_day_features_keep_what_the_documents_gave(spark, raw):
     features = learn.next_day_features(unnest(snapshots.documents_by_city(raw)), spark.createDataFrame([], LAKE))
     assert "Generate inline" not in _plan(features)
