@@ -51,21 +51,22 @@ def _staged(df: DataFrame, purpose: str) -> tuple[DataFrame, str]:
 
 
 def _stored(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(root).select(*schema.names) if hadoop.exists(spark, root) else spark.createDataFrame([], schema)
+    if hadoop.exists(spark, root):
+        return spark.read.schema(schema).parquet(root).select(*schema.names)
+    return spark.createDataFrame([], schema).limit(0)  # with the limit Spark knows that it is empty and leaves out joins with it
 
 
 def _upsert(rows: DataFrame, root: str, partition: str, keys: Sequence[str]) -> None:
     """Replace the rows of the same ``keys`` in the table at ``root``; they lie in the same ``partition``."""
     rows, folder = _staged(rows, "upsert")
-    _replace(rows, root, partition, keys)
+    touched = [r[0] for r in rows.select(partition).distinct().collect()]  # days or runs of one micro-batch
+    _replace(rows, root, partition, keys, touched)
     hadoop.delete(rows.sparkSession, folder)
 
 
-def _replace(rows: DataFrame, root: str, partition: str, keys: Sequence[str]) -> None:
-    """``_upsert`` for ``rows`` that are staged already."""
-    spark = rows.sparkSession
-    touched = [r[0] for r in rows.select(partition).distinct().collect()]  # days or runs of one micro-batch
-    old = _stored(spark, root, rows.schema).where(F.col(partition).isin(touched))
+def _replace(rows: DataFrame, root: str, partition: str, keys: Sequence[str], touched: list) -> None:
+    """``_upsert`` for ``rows`` that are staged already and lie in the partitions ``touched``."""
+    old = _stored(rows.sparkSession, root, rows.schema).where(F.col(partition).isin(touched))
     new = old.join(rows, list(keys), "left_anti").unionByName(rows)
     new.hint("rebalance", partition).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(root)
 
@@ -188,8 +189,8 @@ def raw_to_lake(
 
     def load(batch: DataFrame) -> None:
         known = _stored(spark, known_root, _LINES)
-        runs = [r[0] for r in batch.select("run_date").distinct().collect()]
-        before = known.where(F.col("run_date").isin(runs)).select(*SNAPSHOT_KEY, F.col("fetched_at").alias("_known"), F.col("days.t").alias("_listed"))
+        runs = dict(batch.groupBy("run_date").count().collect())  # lines of each run in this micro-batch
+        before = known.where(F.col("run_date").isin(list(runs))).select(*SNAPSHOT_KEY, F.col("fetched_at").alias("_known"), F.col("days.t").alias("_listed"))
         newer = current_snapshots(batch).join(before, list(SNAPSHOT_KEY), "left").where("_known IS NULL OR fetched_at >= _known")
         parsed = documents(newer).select(*SNAPSHOT_KEY, "fetched_at", "_listed", *geography(), day_cells().alias("days"))
         dates = F.transform("days.t", iso_day)
@@ -198,24 +199,25 @@ def raw_to_lake(
         none = F.array().cast("array<string>")
         either = F.array_distinct(F.transform(F.array_union(F.coalesce("days.t", none), F.coalesce("_listed", none)), iso_day))
         keys, keys_folder = _staged(now.select("city", F.explode(either).alias("date")).where("date IS NOT NULL").distinct(), "stream-keys")
-        first, last = keys.agg(F.min("date"), F.max("date")).first()
+        first, last, n_keys = keys.agg(F.min("date"), F.max("date"), F.count(F.lit(1))).first()
+        folders = [now_folder, keys_folder]
         if first is not None:
             others = known.where((F.col("last") >= F.lit(first)) & (F.col("first") <= F.lit(last))).join(now, list(SNAPSHOT_KEY), "left_anti")
             compete = others.unionByName(now.select(*_LINES.names))
-            spread = by_city(compete, known.count() + now.count()).select(*SNAPSHOT_KEY, *GEO_COLUMNS, F.inline("days"))
+            spread = by_city(compete, known.count() + sum(runs.values())).select(*SNAPSHOT_KEY, *GEO_COLUMNS, F.inline("days"))
             # Of days outside the batch's keys only some of the lines are here; the join drops them.
             best = merge_runs(typed_days(spread, SNAPSHOT_KEY).where("date IS NOT NULL")).select(*LAKE_COLUMNS).join(keys, ["date", "city"], "left_semi")
             best, best_folder = _staged(best, "stream-best")
-            if base is not None:
-                rest = conform(base, LAKE).join(keys, ["date", "city"], "left_semi")
-                best = best.unionByName(rest.join(best, ["date", "city"], "left_anti"))
-            best, folder = _staged(best, "stream-rows")
+            folders.append(best_folder)
+            if base is not None and best.count() < n_keys:  # some days are in no landed run any more
+                lost = keys.join(best, ["date", "city"], "left_anti")
+                rest, rest_folder = _staged(conform(base, LAKE).join(lost, ["date", "city"], "left_semi"), "stream-rest")
+                folders.append(rest_folder)
+                best = best.unionByName(rest)
             replace_keys(spark, lake_root, best, keys=keys)
-            hadoop.delete(spark, folder)
-            hadoop.delete(spark, best_folder)
         # Last, so that after a stop before this point the old lines' dates are still known.
-        _replace(now.select(*_LINES.names), known_root, "run_date", SNAPSHOT_KEY)
-        for folder in (now_folder, keys_folder):
+        _replace(now.select(*_LINES.names), known_root, "run_date", SNAPSHOT_KEY, list(runs))
+        for folder in folders:
             hadoop.delete(spark, folder)
 
     _follow(lines, checkpoint, "raw_to_lake", load)

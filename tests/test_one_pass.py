@@ -12,7 +12,7 @@ from brume.operators import forecast, history, learn, merge, snapshots
 from brume.operators.unnest import unnest
 from brume.plans import guarded
 from brume.schemas import LAKE, RAW
-from brume.sources import landing
+from brume.sources import lake, landing
 from brume.streaming import landing as streams
 
 DAY = dt.date(2024, 3, 1)
@@ -100,3 +100,27 @@ def test_lake_stream_keeps_one_row_for_each_line(spark, raw, tmp_path):
         (DAY, "archive", 9.0), (DAY + dt.timedelta(1), "forecast", None), (DAY + dt.timedelta(2), "forecast", 12.5)
     }
     assert spark.read.parquet(f"{progress}/counting-lines").count() == 16
+
+
+def test_lake_stream_reads_the_old_lake_only_for_days_that_no_run_lists_any_more(spark, raw, tmp_path):
+    root, lake, progress = (str(tmp_path / name) for name in ("landing", "lake", "progress"))
+    landing.land(raw, root)
+    old = [(DAY + dt.timedelta(i), "a", "archive", 7.0, 0.5, 0.0, None, 1.0, 2.0, 3.0) for i in range(3)]
+    base = spark.createDataFrame(old, LAKE)
+    unread = base.withColumn("city", F.when(F.col("temperature_2m_max") > 0, F.raise_error(F.lit("read"))).otherwise(F.col("city")))
+    assert streams.raw_to_lake(spark, root, lake, progress, base=unread).count() == 6
+    # Made up: every line of city a is fetched again, now with the first day only, and every one of city b without days.
+    again = [_line(r, c, s, [9.0] if c == "a" else []) for r in range(4) for c in ("a", "b") for s in ("archive", "forecast")]
+    landing.land(spark.createDataFrame([(*x[:3], x[3] + dt.timedelta(hours=1), x[4]) for x in again], RAW), root)
+    rows = streams.raw_to_lake(spark, root, lake, progress, base=base).collect()
+    assert sorted((r["date"], r["city"], r["temperature_2m_max"]) for r in rows) == [(DAY + dt.timedelta(i), "a", 7.0 if i else 9.0) for i in range(3)]
+
+
+def test_dates_that_keep_no_row_are_emptied(spark, tmp_path):
+    root, days = str(tmp_path / "lake"), [DAY + dt.timedelta(i) for i in range(4)]
+    lake.create_lake(spark.createDataFrame([(d, c, "archive", 1.0, 0.5, 0.0, None, 1.0, 2.0, 3.0) for d in days for c in ("a", "b")], LAKE), root)
+    keys = spark.createDataFrame([(days[0], "a"), (days[1], "a"), (days[1], "b"), (days[2], "a"), (days[2], "b")], "date date, city string")
+    batch = spark.createDataFrame([(days[2], "a", "forecast", 2.0, 0.5, 0.0, None, 1.0, 2.0, 3.0)], LAKE)
+    assert lake.replace_keys(spark, root, batch, keys=keys) == 1
+    left = sorted((r["date"], r["city"], r["source"]) for r in lake.read_lake(spark, root).collect())
+    assert left == [(days[0], "b", "archive"), (days[2], "a", "forecast"), (days[3], "a", "archive"), (days[3], "b", "archive")]
