@@ -28,6 +28,11 @@ def daily_keys(daily: Column) -> Column:
     return F.array_sort(F.array_remove(keys, "time"))
 
 
+def sent_variables(payload: Column | str) -> Column:
+    """``daily_keys`` of a response that is still text, without its cells; empty for a malformed one."""
+    return daily_keys(F.from_json(payload, "daily map<string, string>")["daily"])
+
+
 def to_measure(cell: Column) -> Column:
     """The number in a JSON cell; NULL for null, text (``"7.5"`` too), true, false and anything nested."""
     value = F.try_variant_get(cell, "$", "double")

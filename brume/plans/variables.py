@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from brume.functions.payload import daily_keys
+from brume.functions.payload import sent_variables
 from brume.operators.merge import merge_runs
-from brume.operators.snapshots import documents_by_city
+from brume.operators.snapshots import current_snapshots, documents_by_city
 from brume.operators.unnest import unnest
 from brume.schemas import GEO_COLUMNS, LAKE, MEASURES
 from brume.sources import hadoop
@@ -46,6 +46,16 @@ def read_all_variables(spark: SparkSession, lake_root: str, variables_root: str)
     return read_table_at(spark, lake_root, _schema(_names(spark, variables_root)))
 
 
+def brought_variables(raw: DataFrame) -> DataFrame:
+    """Each variable that the current snapshots of ``raw`` carry, with the first run that does.
+
+    Names are read before the lines are compared, so no document is shuffled for them.  A
+    malformed document has none here; loading it is what fails.
+    """
+    named = current_snapshots(raw.withColumn("payload", sent_variables("payload")))
+    return named.select("run_date", F.explode("payload").alias("variable")).groupBy("variable").agg(F.min("run_date").alias("run_date"))
+
+
 def load_runs(spark: SparkSession, raw: DataFrame, lake_root: str, variables_root: str) -> list[tuple[str, dt.date]]:
     """Load every run of ``raw`` onto the lake at ``lake_root``, in ascending order, with all variables.
 
@@ -54,9 +64,7 @@ def load_runs(spark: SparkSession, raw: DataFrame, lake_root: str, variables_roo
     are new to the lake, each with the run that brought it, and adds them to the table at
     ``variables_root``.  A variable named like one of the lake's other columns is an error.
     """
-    docs = documents_by_city(raw)
-    sent = docs.select("run_date", F.explode(daily_keys(F.col("doc.daily"))).alias("variable")).groupBy("variable").agg(F.min("run_date").alias("run_date"))
-    sent = {r["variable"]: r["run_date"] for r in sent.collect()}  # one row for each variable
+    sent = {r["variable"]: r["run_date"] for r in brought_variables(raw).collect()}  # one row for each variable
     taken = {c.lower() for c in (*_FIXED, *GEO_COLUMNS, "run_date", "position", "fetched_at")} & {v.lower() for v in sent}
     if taken:
         raise ValueError("daily variables named like other columns of the lake: " + ", ".join(sorted(taken)))
@@ -65,7 +73,7 @@ def load_runs(spark: SparkSession, raw: DataFrame, lake_root: str, variables_roo
     names = [*known, *(v for v, _ in new)]
     schema = _schema(names)
     stage = new_folder(spark, "all-variables")
-    merge_runs(unnest(docs, measures=names), schema.names).drop("run_date").write.parquet(stage)
+    merge_runs(unnest(documents_by_city(raw), measures=names), schema.names).drop("run_date").write.parquet(stage)
     if new:  # before the lake: a column without values does no harm, values without a column would be lost
         spark.createDataFrame(new, VARIABLES).coalesce(1).write.mode("append").parquet(variables_root)
     replace_keys(spark, lake_root, spark.read.schema(schema).parquet(stage), schema=schema)

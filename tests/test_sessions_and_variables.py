@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -72,6 +73,27 @@ def test_a_new_variable_becomes_a_column(spark):
     assert got == [*old, ("2024-02-28", "temperature_2m_max", 1.0), ("2024-02-28", "wind", 3.0), ("2024-02-29", "snow.sum", 4.0)]
 
 
+def test_variables_are_found_without_shuffling_documents(spark):
+    # Made up: a newer line takes the place of a broken one and of one with another variable; the last documents have no daily data.
+    later = T0 + dt.timedelta(hours=1)
+    lines = [
+        ("archive", RUN, "x", T0, '{"daily": {"time": ["2024-02-28"], "half'), ("archive", RUN, "x", later, line("2024-02-28", wind=1.0)),
+        ("archive", RUN, "y", T0, line("2024-02-28", gone=1.0)), ("archive", RUN, "y", later, line("2024-02-28", temperature_2m_max=1.0)),
+        ("archive", d("2024-03-02"), "x", T0, line("2024-02-29", snow_dot_sum=None, wind=2.0)),
+        *(("forecast", RUN, str(i), T0, text) for i, text in enumerate(["{}", '{"daily": null}', '{"daily": {}}'])),
+    ]
+    raw = raw_df(spark, lines)
+    found = variables.brought_variables(raw)
+    assert "from_json" in found._jdf.queryExecution().executedPlan().toString().rpartition("Exchange")[2]
+    assert {r["variable"]: r["run_date"] for r in found.collect()} == {"wind": RUN, "temperature_2m_max": RUN, "snow.sum": d("2024-03-02")}
+    lake_root, variables_root = new_folder(spark, "test-lake"), new_folder(spark, "test-variables")
+    assert variables.load_runs(spark, raw, lake_root, variables_root) == [("snow.sum", d("2024-03-02")), ("wind", RUN)]
+    broken = raw_df(spark, [("archive", RUN, "z", T0, '{"daily": {"time": ["2024-02-28"], "rain": [1.0], "half')])
+    with pytest.raises(Exception, match="(?i)malformed"):
+        variables.load_runs(spark, broken, lake_root, variables_root)
+    assert {r["variable"] for r in variables.known_variables(spark, variables_root).collect()} == {"wind", "snow.sum"}
+
+
 def test_a_variable_named_like_a_column_is_an_error(spark):
     raw = raw_df(spark, [("archive", RUN, "x", T0, line("2024-02-28", City=1.0))])
     with pytest.raises(ValueError, match="city"):
