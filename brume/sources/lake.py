load_every_variable: large key sets are no longer broadcast

Symptom: replacing millions of lake rows sent all their keys to every executor through the driver.
Evidence: on 4.2 million landed lines the plan broadcast the keys of 5.6 million rows, because Spark goes by the size of compressed files; that stage's largest task held 906 MB.
Fix: from 100,000 keys on, the lake and the new keys meet in a sort-merge join; smaller sets are broadcast as before. This holds for every load that replaces keys.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1815 -> 1398 s, shuffle 4.83 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 872 -> 482 MB; at 6 GB of input CPU 7884 -> 7251 s, shuffle 30.37 -> 19.03 GB, spill 0.00 -> 0.00 GB, read 7.95 -> 7.95 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1384 -> 1472 s, shuffle 4.83 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 1.34 -> 1.34 GB, longest task 4 -> 10 s, peak JVM execution memory of a task 872 -> 482 MB.

@@ -22,6 +22,10 @@ from brume.schemas import LAKE
 from brume.sources import hadoop
 
 
+#: Keys that every task may hold at once while their rows are replaced: some MB.
+KEYS_TO_BROADCAST = 100_000
+
+
 def conform(df: DataFrame, schema: T.StructType = LAKE) -> DataFrame:
     """Select ``schema``'s columns in order, casting, and NULL-filling absent ones."""
     have = set(df.columns)
@@ -161,6 +165,8 @@ def replace_keys(
     if not dates:
         return 0
     old = read_table_at(spark, root, schema).where(F.col("date").isin(dates))
+    if scope == "keys" and sum(rows.values()) > KEYS_TO_BROADCAST:
+        old = old.hint("merge")  # Spark goes by the size of compressed files and would broadcast millions of keys
     kept = kept_rows(old, batch, scope=scope) if keys is None else old.join(keys, ["date", "city"], "left_anti")
     # Dates the keys touch that keep no row: a dynamic overwrite only replaces
     # the partitions its output holds, so these are overwritten empty below.

@@ -124,3 +124,17 @@ def test_dates_that_keep_no_row_are_emptied(spark, tmp_path):
     assert lake.replace_keys(spark, root, batch, keys=keys) == 1
     left = sorted((r["date"], r["city"], r["source"]) for r in lake.read_lake(spark, root).collect())
     assert left == [(days[0], "b", "archive"), (days[2], "a", "forecast"), (days[3], "a", "archive"), (days[3], "b", "archive")]
+
+
+def test_many_keys_are_not_broadcast(spark, tmp_path, monkeypatch):
+    rows = spark.createDataFrame([(DAY, c, "archive", 1.0, 0.5, 0.0, None, 1.0, 2.0, 3.0) for c in ("a", "b")], LAKE)
+    plans, write = [], lake.write_table
+    monkeypatch.setattr(lake, "write_table", lambda df, *args, **kw: plans.append(_plan(df)) or write(df, *args, **kw))
+    for most in (2, 1):
+        monkeypatch.setattr(lake, "KEYS_TO_BROADCAST", most)
+        root = str(tmp_path / str(most))
+        write(rows, root)
+        batch = rows.where("city = 'a'").unionByName(rows.where("city = 'a'").withColumn("city", F.lit("c")))
+        assert lake.replace_keys(spark, root, batch) == 2
+        assert sorted(r["city"] for r in lake.read_lake(spark, root).collect()) == ["a", "b", "c"]
+    assert "SortMergeJoin" in plans[1] and "BroadcastExchange" not in plans[1]
